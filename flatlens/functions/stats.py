@@ -1,14 +1,20 @@
-"""Order-independent means.
+"""Exact, order-independent means that stay cheap at any scale.
 
 A floating-point ``avg`` depends on the order in which partial sums meet, so
 the same data split differently across tasks can give means that differ in
-the last bits -- enough to break rank ties and make reruns disagree. These
-helpers sum values as DECIMAL(38, 6): each value is rounded half-up to six
-decimals, the sum is exact whatever the partitioning, and the mean is that
-sum over the count of non-NULL values. Sums stay on Spark's compact decimal
-path while below 10^12, and partial aggregation still happens map-side.
-
-Values whose magnitude reaches 10^32 cannot be represented and are skipped.
+the last bits -- enough to break rank ties and make reruns disagree. Here
+each value is first fixed to a whole number of millionths,
+``q = floor(x * 10^6 + 0.5)``, and the ``q`` are summed exactly, so the mean
+is the same whatever the partitioning.
+
+The exact sum uses plain ``bigint`` aggregation (fast, whole-stage
+compiled, map-side combined): ``q`` is split into three 21-bit limbs whose
+separate sums cannot overflow below about 4 * 10^12 rows per group (ANSI
+mode would raise, not wrap, past that). The limbs are recombined once per
+group as a DECIMAL(38, 0) and divided by 10^6 and by the count.
+
+Values whose magnitude reaches 9 * 10^12 (so that ``q`` would not fit a
+bigint) and NaN are left out of the mean.
 """
 
 from __future__ import annotations
@@ -19,19 +25,37 @@ from pyspark.sql.types import DecimalType
 
 from flatlens.functions.parsing import _col
 
-MEAN_DECIMAL = DecimalType(38, 6)
+SCALE = 1_000_000.0
+LIMB_BITS = 21
+_MASK = (1 << LIMB_BITS) - 1
+_WIDE = DecimalType(38, 0)
+
+
+def fixed_point(c: Column | str) -> Column:
+    """The value in whole millionths, rounded half up, as BIGINT (NULL if out of range)."""
+    v = _col(c).cast("double") * F.lit(SCALE)
+    return F.when(F.abs(v) < F.lit(9.0e18), F.floor(v + F.lit(0.5)))
+
+
+def exact_sum(q: Column) -> Column:
+    """Aggregate: the exact sum of BIGINT ``q`` as DECIMAL(38, 0), via three limb sums."""
+    high = F.sum(F.shiftright(q, 2 * LIMB_BITS)).cast(_WIDE)
+    mid = F.sum(F.shiftright(q, LIMB_BITS).bitwiseAND(F.lit(_MASK))).cast(_WIDE)
+    low = F.sum(q.bitwiseAND(F.lit(_MASK))).cast(_WIDE)
+    return high * F.lit(1 << (2 * LIMB_BITS)) + mid * F.lit(1 << LIMB_BITS) + low
 
 
-def _fixed(c: Column) -> Column:
-    return c.try_cast(MEAN_DECIMAL)
+def from_fixed(total: Column, count: Column) -> Column:
+    """Mean from an exact sum of millionths and a count; NULL when the count is 0."""
+    return F.try_divide(total.cast("double") / F.lit(SCALE), count)
 
 
 def mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values as DOUBLE; NULL when there are none."""
-    d = _fixed(_col(c))
-    return F.try_divide(F.sum(d).cast("double"), F.count(d))
+    """Aggregate: the mean of the non-NULL values as DOUBLE; NULL when there are none."""
+    q = fixed_point(c)
+    return from_fixed(exact_sum(q), F.count(q))
 
 
 def mean_if(cond: Column, c: Column | str) -> Column:
-    """Mean of the values on rows where ``cond`` holds; NULL when there are none."""
+    """Aggregate: the mean of the values on rows where ``cond`` holds."""
     return mean(F.when(cond, _col(c)))

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from flatlens.functions import mean, month_start, safe_ratio
-from flatlens.functions.stats import MEAN_DECIMAL
+from flatlens.functions.stats import exact_sum, fixed_point, from_fixed
 from flatlens.operators.reports import rank_neighborhoods
 from flatlens.operators.staging import filter_located, filter_rooms
 
@@ -89,26 +88,23 @@ def affordability_index(staged: DataFrame, low: int = 1, high: int = 5) -> DataF
     cities (not a mean of city means); the index is that over the city's own
     mean price, so higher means more affordable and a city alone in its room
     count and month scores exactly 1. The pooled figure is built from each
-    city's exact decimal sum and count, summed over a window of one row per
+    city's exact sum and count, summed over a window of one row per
     city -- no second pass over the listings.
     """
-    price = F.col("price").try_cast(MEAN_DECIMAL)
+    q = fixed_point("price")
     per_city = (
         filter_rooms(staged, low, high)
         .withColumn("date", month_start("date"))
         .groupBy("city", "rooms", "date")
-        .agg(F.sum(price).alias("_sum"), F.count(price).alias("_n"))
+        .agg(exact_sum(q).alias("_sum"), F.count(q).alias("_n"))
     )
     pooled = Window.partitionBy("rooms", "date")
     return per_city.select(
         "city",
         "rooms",
         "date",
-        F.try_divide(F.col("_sum").cast("double"), F.col("_n")).alias("avg_price"),
-        F.try_divide(
-            F.sum("_sum").over(pooled).cast(DecimalType(38, 6)).cast("double"),
-            F.sum("_n").over(pooled),
-        ).alias("all_city_avg_price"),
+        from_fixed(F.col("_sum"), F.col("_n")).alias("avg_price"),
+        from_fixed(F.sum("_sum").over(pooled), F.sum("_n").over(pooled)).alias("all_city_avg_price"),
     ).withColumn("affordability_index", safe_ratio("all_city_avg_price", "avg_price"))
 
 

@@ -13,13 +13,12 @@ WITH staged AS (
 ), monthly AS (
   SELECT * REPLACE (CAST(date_trunc('month', date) AS DATE) AS date) FROM staged
 ), agg AS (
-  SELECT city, rooms, date, SUM(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 6))) AS s, COUNT(TRY_CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 6))) AS n
+  SELECT city, rooms, date, SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS s, COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS n
   FROM monthly WHERE rooms BETWEEN 1 AND 5 GROUP BY city, rooms, date
 ), pooled AS (
   SELECT city, rooms, date,
-    CAST(CAST(s AS VARCHAR) AS DOUBLE) / NULLIF(n, 0) AS avg_price,
-    CAST(CAST(SUM(s) OVER (PARTITION BY rooms, date) AS VARCHAR) AS DOUBLE)
-      / NULLIF(SUM(n) OVER (PARTITION BY rooms, date), 0) AS all_city_avg_price
+    CAST(CAST(s AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(n, 0) AS avg_price,
+    CAST(CAST(SUM(s) OVER (PARTITION BY rooms, date) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(SUM(n) OVER (PARTITION BY rooms, date), 0) AS all_city_avg_price
   FROM agg
 )
 SELECT *, all_city_avg_price / NULLIF(avg_price, 0) AS affordability_index FROM pooled

@@ -14,8 +14,8 @@ WITH staged AS (
   SELECT * REPLACE (CAST(date_trunc('month', date) AS DATE) AS date) FROM staged
 ), p AS (
 SELECT city, country, date,
-  CAST(CAST(SUM(TRY_CAST(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS VARCHAR) AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / NULLIF(COUNT(TRY_CAST(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS VARCHAR) AS DECIMAL(38, 6))), 0) AS new_avg_price_per_sqm,
-  CAST(CAST(SUM(TRY_CAST(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS VARCHAR) AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / NULLIF(COUNT(TRY_CAST(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS VARCHAR) AS DECIMAL(38, 6))), 0) AS old_avg_price_per_sqm
+  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS new_avg_price_per_sqm,
+  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS old_avg_price_per_sqm
 FROM monthly
 GROUP BY city, country, date
 )

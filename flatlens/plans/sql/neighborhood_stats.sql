@@ -1,6 +1,6 @@
 -- Neighborhoods with at least five listings and their mean price per m2.
 SELECT city, neighborhood,
-  CAST(CAST(SUM(TRY_CAST(CAST(price_per_sqm AS VARCHAR) AS DECIMAL(38, 6))) AS VARCHAR) AS DOUBLE) / NULLIF(COUNT(TRY_CAST(CAST(price_per_sqm AS VARCHAR) AS DECIMAL(38, 6))), 0) AS avg_price_per_sqm,
+  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm,
   COUNT(*) AS listing_count
 FROM apartment_prices
 WHERE neighborhood IS NOT NULL
