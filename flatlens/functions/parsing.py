@@ -20,7 +20,8 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Texts the feeds use for "no value" (besides empty text).
 MISSING_TOKENS = ("N/A", "NaN", "nan")
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around values: space, tab, newline, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +29,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs and newlines included).
+
+    A character-set trim, several times cheaper per value than a regular
+    expression.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column | str) -> Column:

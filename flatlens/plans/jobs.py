@@ -24,10 +24,10 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from flatlens.functions import month_start
 from flatlens.operators.cleaning import FEEDS, clean_all, clean_feed
+from flatlens.operators.cube import MARTS_FROM_CUBE, monthly_cube
 from flatlens.operators.marts import (
     PRICE_ANALYSIS_COLUMNS,
     building_type_analysis,
-    monthly_prices,
     previous_month_price,
     price_analysis,
     room_price_comparison,
@@ -237,14 +237,18 @@ def backfill_history(
 def build_marts(spark: SparkSession, history_path: str, marts_root: str) -> DataFrame:
     """Rebuild staging and the four monthly marts from the whole history.
 
-    Each mart replaces its previous build, partitioned by month and clustered
-    by its keys. Returns one row per mart with the number of rows written.
+    The history is scanned and shuffled once: staged rows are aggregated into
+    the monthly cube of exact partial sums, checkpointed to the shared
+    checkpoint folder, and each mart is rolled up from it. Each mart replaces
+    its previous build, partitioned by month and clustered by its keys.
+    Returns one row per mart with the number of rows written.
     """
     staged = stage_listings(read_listings(spark, history_path))
+    cube = monthly_cube(staged).checkpoint(eager=True)
     paths = {}
-    for name, build in MART_BUILDERS.items():
+    for name, build in MARTS_FROM_CUBE.items():
         path = join_path(marts_root, name)
-        write_mart(build(staged), path, MART_CLUSTER_KEYS[name])
+        write_mart(build(cube), path, MART_CLUSTER_KEYS[name])
         paths[name] = path
     return _count_rows(spark, paths, "mart")
 
@@ -268,7 +272,8 @@ def refresh_marts(
     """Bring the four marts up to date after some batch dates changed.
 
     Only the months of ``dates`` are recomputed from the history (partition
-    pruning reads just those dates' folders), and only month partitions
+    pruning reads just those dates' folders, aggregated once into the
+    monthly cube that all four marts roll up from), and only month partitions
     whose rows change are rewritten. For ``price_analysis`` a changed month
     can also change the previous-month figures of a later month: the series
     are re-lagged over the mart's own monthly rows, compared with what is
@@ -284,15 +289,15 @@ def refresh_marts(
     history = read_listings(spark, history_path, start=months[0], end=_month_end(months[-1])).where(
         month_start("date").isin(month_values)
     )
-    staged = stage_listings(history)
+    cube = monthly_cube(stage_listings(history)).checkpoint(eager=True)
 
     for name in ("time_series", "room_price_comparison", "building_type_analysis"):
-        write_mart(MART_BUILDERS[name](staged), paths[name], MART_CLUSTER_KEYS[name], months=True)
+        write_mart(MARTS_FROM_CUBE[name](cube), paths[name], MART_CLUSTER_KEYS[name], months=True)
 
     stored = spark.read.parquet(paths["price_analysis"]).select(*PRICE_ANALYSIS_COLUMNS)
     monthly_cols = [c for c in PRICE_ANALYSIS_COLUMNS if c not in ("prev_month_avg_price", "price_change_pct")]
     kept = stored.where(~F.col("date").isin(month_values)).select(*monthly_cols)
-    fresh = monthly_prices(staged).select(*monthly_cols)
+    fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*monthly_cols)
     relagged = previous_month_price(kept.unionByName(fresh)).select(*PRICE_ANALYSIS_COLUMNS)
     keys = ["city", "neighborhood", "country", "building_type", "date"]
     old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in ("prev_month_avg_price", "price_change_pct")])

@@ -13,8 +13,8 @@ SELECT 'baku' AS feed, column_name, value FROM (
 ) UNPIVOT INCLUDE NULLS (value FOR column_name IN ("price", "square", rooms, floor))
 )
 SELECT feed, column_name, COUNT(*) AS rows,
-  COUNT(*) FILTER (WHERE (value IS NULL OR regexp_replace(value, '^\s+|\s+$', '', 'g') = '' OR regexp_replace(value, '^\s+|\s+$', '', 'g') IN ('N/A', 'NaN', 'nan'))) AS missing,
-  COUNT(*) FILTER (WHERE NOT (value IS NULL OR regexp_replace(value, '^\s+|\s+$', '', 'g') = '' OR regexp_replace(value, '^\s+|\s+$', '', 'g') IN ('N/A', 'NaN', 'nan')) AND (CASE WHEN regexp_matches(regexp_replace(value, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) END) IS NULL) AS unreadable,
-  COUNT(*) - COUNT(*) FILTER (WHERE (value IS NULL OR regexp_replace(value, '^\s+|\s+$', '', 'g') = '' OR regexp_replace(value, '^\s+|\s+$', '', 'g') IN ('N/A', 'NaN', 'nan')))
-    - COUNT(*) FILTER (WHERE NOT (value IS NULL OR regexp_replace(value, '^\s+|\s+$', '', 'g') = '' OR regexp_replace(value, '^\s+|\s+$', '', 'g') IN ('N/A', 'NaN', 'nan')) AND (CASE WHEN regexp_matches(regexp_replace(value, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(value, '^\s+|\s+$', '', 'g') AS DOUBLE) END) IS NULL) AS readable
+  COUNT(*) FILTER (WHERE (value IS NULL OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) IN ('N/A', 'NaN', 'nan'))) AS missing,
+  COUNT(*) FILTER (WHERE NOT (value IS NULL OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) IN ('N/A', 'NaN', 'nan')) AND (CASE WHEN regexp_matches(trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END) IS NULL) AS unreadable,
+  COUNT(*) - COUNT(*) FILTER (WHERE (value IS NULL OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) IN ('N/A', 'NaN', 'nan')))
+    - COUNT(*) FILTER (WHERE NOT (value IS NULL OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' OR trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) IN ('N/A', 'NaN', 'nan')) AND (CASE WHEN regexp_matches(trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(trim(value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS DOUBLE) END) IS NULL) AS readable
 FROM v GROUP BY feed, column_name
