@@ -1,0 +1,108 @@
+"""DataFrame-level forms of the column derivations.
+
+Each adds or replaces columns on a whole table with one projection; they are
+the building blocks :func:`flatlens.operators.cleaning.clean_feed` and
+:func:`flatlens.operators.staging.stage_listings` combine, exposed for
+pipelines that clean or enrich tables step by step.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flatlens import functions as C
+
+
+def generate_ids(df: DataFrame, column: str = "id") -> DataFrame:
+    """Give every row, repeated rows included, a fresh random UUID4 id."""
+    return df.withColumn(column, F.expr("uuid()"))
+
+
+def source_ids(df: DataFrame, column: str, name: str = "id") -> DataFrame:
+    """Use a feed column, as text, for the id."""
+    return df.withColumn(name, F.col(column).cast("string"))
+
+
+def parse_measures(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read text columns as DOUBLE; anything but a plain decimal number becomes NULL."""
+    return df.withColumns({c: C.parse_number(F.col(c).cast("string")) for c in columns})
+
+
+def parse_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read text columns as BIGINT counts, fractions truncated toward zero."""
+    return df.withColumns({c: C.parse_count(F.col(c).cast("string")) for c in columns})
+
+
+def tag_feed(
+    df: DataFrame, city: str, currency: str, renames: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Stamp the city and currency on every row (feed values ignored) and copy
+    feed columns to canonical names (``renames`` maps feed name to canonical name)."""
+    out = df.withColumns({"city": F.lit(city), "original_currency": F.lit(currency)})
+    if renames:
+        out = out.withColumns({new: F.col(old) for old, new in renames.items()})
+    return out
+
+
+# Fixed rates to US dollars for each feed currency.
+DEFAULT_RATES = {"GEL": 0.37, "USD": 1.0, "AZM": 0.59}
+
+
+def convert_currency(df: DataFrame, rates: Mapping[str, float] = DEFAULT_RATES) -> DataFrame:
+    """``price`` in US dollars from ``original_price`` at the rate of ``original_currency``.
+
+    The original price is kept; an unknown currency gives a NULL price.
+    """
+    rate = None
+    for code, r in rates.items():
+        cond = F.col("original_currency") == code
+        rate = F.when(cond, F.lit(float(r))) if rate is None else rate.when(cond, F.lit(float(r)))
+    return df.withColumn("price", F.col("original_price") * rate)
+
+
+def price_per_sqm(df: DataFrame) -> DataFrame:
+    """``price_per_sqm``: price over area rounded half-up to 2 places; NULL for a 0 or NULL area."""
+    return df.withColumn("price_per_sqm", C.price_per_sqm("price", "area"))
+
+
+def parse_floor(df: DataFrame, column: str, name: str = "floor") -> DataFrame:
+    """The floor before the first slash of "floor/height" text, as a count."""
+    return df.withColumn(name, C.parse_count(F.split_part(F.col(column), F.lit("/"), F.lit(1))))
+
+
+def classify_status(df: DataFrame, column: str, name: str = "building_type") -> DataFrame:
+    """Building type from a free-text status (substring rules, first match wins)."""
+    return df.withColumn(name, C.classify_status(column))
+
+
+def classify_flag(df: DataFrame, column: str, name: str = "building_type") -> DataFrame:
+    """Building type from a new-building flag: the number 1 is new, anything else old."""
+    return df.withColumn(name, C.classify_flag(column))
+
+
+def add_country(df: DataFrame) -> DataFrame:
+    """``country`` from ``city``; NULL for a city outside the supported three."""
+    return df.withColumn("country", C.country_of("city"))
+
+
+def size_category(df: DataFrame) -> DataFrame:
+    """``size_category`` from ``area``: Small, Medium, Large or Very Large."""
+    return df.withColumn("size_category", C.size_category("area"))
+
+
+def floor_position(df: DataFrame) -> DataFrame:
+    """``floor_position`` from ``floor``: Ground, Middle, High floor or Unknown."""
+    return df.withColumn("floor_position", C.floor_position("floor"))
+
+
+def month_start(df: DataFrame, column: str = "date") -> DataFrame:
+    """Replace a date column with the first day of its month."""
+    return df.withColumn(column, C.month_start(column))
+
+
+def safe_ratio(df: DataFrame, numerator: str, denominator: str, name: str) -> DataFrame:
+    """Add ``name`` = numerator / denominator, NULL when the denominator is 0 or NULL."""
+    return df.withColumn(name, C.safe_ratio(numerator, denominator))

@@ -54,16 +54,17 @@ def previous_month_price(
     """Add ``prev_month_avg_price`` and ``price_change_pct`` along each series.
 
     The previous value is that of the series' latest earlier month with data:
-    empty months are skipped, not filled. The change is a percentage, NULL
-    on a series' first month or when the previous value is 0. The lag is
-    computed once and reused by both columns.
+    empty months are skipped, not filled. The lag is computed once, in one
+    window over one row per series and month, and reused by the change.
     """
     w = Window.partitionBy(*series).orderBy("date")
-    return monthly.withColumn("prev_month_avg_price", F.lag(value).over(w)).withColumn(
-        "price_change_pct",
-        safe_ratio(F.col(value) - F.col("prev_month_avg_price"), F.col("prev_month_avg_price"))
-        * 100,
-    )
+    return price_change_pct(monthly.withColumn("prev_month_avg_price", F.lag(value).over(w)), value)
+
+
+def price_change_pct(monthly: DataFrame, value: str = "avg_price") -> DataFrame:
+    """(current - previous) / previous x 100; NULL on a first month or a previous value of 0."""
+    prev = F.col("prev_month_avg_price")
+    return monthly.withColumn("price_change_pct", safe_ratio(F.col(value) - prev, prev) * 100)
 
 
 PRICE_ANALYSIS_COLUMNS = [
@@ -96,8 +97,11 @@ def room_price_comparison(staged: DataFrame, low: int = 1, high: int = 5) -> Dat
     )
 
 
-def price_by_room_band() -> list[Column]:
-    """Mean price for 1, 2 and 3 rooms and for more than 3 (no upper bound)."""
+TIME_SERIES_KEYS = ("city", "country", "building_type", "date")
+
+
+def room_band_means() -> list[Column]:
+    """Aggregates: mean price for 1, 2 and 3 rooms and for more than 3 (no upper bound)."""
     rooms = F.col("rooms")
     return [
         mean_if(rooms == 1, "price").alias("avg_price_1_room"),
@@ -107,8 +111,9 @@ def price_by_room_band() -> list[Column]:
     ]
 
 
-def price_by_floor_band() -> list[Column]:
-    """Mean price per m2 (not price, despite the names) for ground, middle and high floors."""
+def floor_band_means() -> list[Column]:
+    """Aggregates: mean price per m2 (not price, despite the names) for ground, middle
+    and high floors."""
     pos = F.col("floor_position")
     return [
         mean_if(pos == "Ground floor", "price_per_sqm").alias("avg_price_ground_floor"),
@@ -124,17 +129,30 @@ def time_series(staged: DataFrame) -> DataFrame:
     """
     return (
         _monthly(staged)
-        .groupBy("city", "country", "building_type", "date")
+        .groupBy(*TIME_SERIES_KEYS)
         .agg(
             mean("price").alias("avg_price"),
             mean("price_per_sqm").alias("avg_price_per_sqm"),
             _count(),
-            *price_by_room_band(),
-            *price_by_floor_band(),
+            *room_band_means(),
+            *floor_band_means(),
         )
     )
 
 
+def price_by_room_band(staged: DataFrame) -> DataFrame:
+    """Per city, country, building type and month: mean price by room band.
+
+    0-room and NULL-room rows belong to no band; an empty band is NULL.
+    """
+    return _monthly(staged).groupBy(*TIME_SERIES_KEYS).agg(*room_band_means())
+
+
+def price_by_floor_band(staged: DataFrame) -> DataFrame:
+    """Per city, country, building type and month: mean price per m2 by floor band."""
+    return _monthly(staged).groupBy(*TIME_SERIES_KEYS).agg(*floor_band_means())
+
+
 def construction_premium(staged: DataFrame, by: list[str] | tuple[str, ...]) -> DataFrame:
     """Per group, mean price per m2 of new construction, of old, and their ratio.
 

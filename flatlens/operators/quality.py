@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from flatlens.functions import is_missing_text, parse_number, strip_space
 from flatlens.operators.cleaning import FEEDS, FeedSpec
@@ -114,37 +113,49 @@ def feed_parse_failures(feeds: dict[str, DataFrame]) -> DataFrame:
 
     Missing is NULL, empty after trimming, or a missing-value token; unreadable
     is any other text that is not a plain number. For "floor/height" text only
-    the part before the slash is judged. Each feed is scanned once: its four
-    columns are unpivoted into (column, text) pairs before one aggregation.
+    the part before the slash is judged. Each feed is scanned once into a
+    single row of conditional counts (a global aggregation: partial counts per
+    task, one tiny final merge), which is then unpivoted to one row per column.
     """
     parts = []
     for name, df in feeds.items():
-        spec = FEEDS[name]
-        cols = _source_columns(spec)
-        pairs = F.explode(
+        cols = _source_columns(FEEDS[name])
+        # One status per value (0 readable, 1 missing, 2 unreadable), computed
+        # once per row before the counts.
+        status = df.select(
+            *[
+                F.when(is_missing_text(value), 1)
+                .when(parse_number(value).isNull(), 2)
+                .otherwise(0)
+                .alias(f"s{i}")
+                for i, (_, value) in enumerate(cols)
+            ]
+        )
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i in range(len(cols)):
+            aggs += [
+                F.count_if(F.col(f"s{i}") == 1).alias(f"m{i}"),
+                F.count_if(F.col(f"s{i}") == 2).alias(f"u{i}"),
+            ]
+        unpivot = F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), v.alias("value"))
-                    for c, v in cols
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col(f"m{i}").alias("missing"),
+                        F.col(f"u{i}").alias("unreadable"),
+                    )
+                    for i, (c, _) in enumerate(cols)
                 ]
             )
         ).alias("p")
         parts.append(
-            df.select(F.lit(name).alias("feed"), pairs).select(
-                "feed", "p.column_name", F.col("p.value").cast(StringType()).alias("value")
+            status.agg(*aggs).select(F.lit(name).alias("feed"), "rows", unpivot).select(
+                "feed", "p.column_name", "rows", "p.missing", "p.unreadable"
             )
         )
-    values = reduce(DataFrame.unionByName, parts)
-    missing = is_missing_text("value")
-    readable = parse_number("value").isNotNull()
-    return (
-        values.groupBy("feed", "column_name")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            _count_if(missing).alias("missing"),
-            _count_if(~missing & ~readable).alias("unreadable"),
-        )
-        .withColumn("readable", F.col("rows") - F.col("missing") - F.col("unreadable"))
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "readable", F.col("rows") - F.col("missing") - F.col("unreadable")
     )
 
 

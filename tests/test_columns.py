@@ -1,0 +1,43 @@
+"""DataFrame-level column steps compose into the same result as the feed cleaner."""
+
+from pyspark.sql import functions as F
+
+from flatlens.operators import columns as K
+from flatlens.operators import marts
+from flatlens.operators.cleaning import clean_baku
+from flatlens.operators.staging import stage_listings
+from flatlens.plans import catalog
+from tests.conftest import as_multiset, data_dir
+
+
+def test_steps_rebuild_the_baku_cleaner(spark):
+    feed = catalog.feed(spark, data_dir("sf0.001"), "baku")
+    steps = K.source_ids(feed, "unnamed_0")
+    steps = K.tag_feed(steps, "Baku", "AZM", {"price": "original_price", "square": "area", "location": "neighborhood"})
+    steps = K.parse_measures(steps, ["original_price", "area"])
+    steps = K.parse_counts(steps, ["rooms"])
+    steps = K.convert_currency(steps)
+    steps = K.price_per_sqm(steps)
+    steps = K.parse_floor(steps, "floor")
+    steps = K.classify_flag(steps, "new_building")
+    steps = steps.withColumn("date", F.col("data_date"))
+    want = clean_baku(feed)
+    got = steps.select(*want.columns)
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+
+
+def test_staging_steps_and_bands(spark):
+    history = catalog.history(spark, data_dir("sf0.001"))
+    staged = stage_listings(history)
+    steps = K.floor_position(K.size_category(K.add_country(history.where("price > 0 AND area > 0"))))
+    assert as_multiset(steps.collect()) == as_multiset(staged.collect())
+    ts = marts.time_series(staged)
+    rooms = marts.price_by_room_band(staged)
+    floors = marts.price_by_floor_band(staged)
+    keys = ["city", "country", "building_type", "date"]
+    joined = rooms.join(floors, [rooms[k].eqNullSafe(floors[k]) for k in keys]).select(
+        *[rooms[k] for k in keys], *[c for c in rooms.columns if c not in keys], *[floors[c] for c in floors.columns if c not in keys]
+    )
+    assert as_multiset(joined.collect()) == as_multiset(ts.select(*joined.columns).collect())
+    ratio = K.safe_ratio(K.month_start(staged), "price", "area", "ppa").where(F.col("ppa").isNull()).count()
+    assert ratio == 0
