@@ -59,3 +59,31 @@ def mean(c: Column | str) -> Column:
 def mean_if(cond: Column, c: Column | str) -> Column:
     """Aggregate: the mean of the values on rows where ``cond`` holds."""
     return mean(F.when(cond, _col(c)))
+
+
+def partial_sums(c: Column | str, name: str) -> list[Column]:
+    """Aggregates: the three limb sums and the count of ``c`` as ``name__high``,
+    ``name__mid``, ``name__low`` and ``name__n``, to be merged later by
+    :func:`merged_mean` -- exactly, whatever the grouping in between."""
+    q = fixed_point(c)
+    return [
+        F.sum(F.shiftright(q, 2 * LIMB_BITS)).alias(f"{name}__high"),
+        F.sum(F.shiftright(q, LIMB_BITS).bitwiseAND(F.lit(_MASK))).alias(f"{name}__mid"),
+        F.sum(q.bitwiseAND(F.lit(_MASK))).alias(f"{name}__low"),
+        F.count(q).alias(f"{name}__n"),
+    ]
+
+
+def merged_mean(name: str, cond: Column | None = None) -> Column:
+    """Aggregate over rows of :func:`partial_sums`: the exact mean (where ``cond`` holds)."""
+
+    def part(suffix: str) -> Column:
+        c = F.col(f"{name}__{suffix}")
+        return F.sum(c if cond is None else F.when(cond, c))
+
+    total = (
+        part("high").cast(_WIDE) * F.lit(1 << (2 * LIMB_BITS))
+        + part("mid").cast(_WIDE) * F.lit(1 << LIMB_BITS)
+        + part("low").cast(_WIDE)
+    )
+    return from_fixed(total, part("n"))

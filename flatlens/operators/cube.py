@@ -17,43 +17,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.functions import month_start, safe_ratio
-from flatlens.functions.stats import LIMB_BITS, fixed_point, from_fixed
+from flatlens.functions.stats import merged_mean, partial_sums
 from flatlens.operators.marts import NEW, OLD, PRICE_ANALYSIS_COLUMNS, previous_month_price
 
 MEASURES = ("price", "price_per_sqm", "area", "rooms", "floor")
 CUBE_KEYS = ("city", "neighborhood", "country", "building_type", "date", "rooms", "floor_position")
 
-_MASK = (1 << LIMB_BITS) - 1
-_WIDE = "decimal(38,0)"
-
 
 def monthly_cube(staged: DataFrame) -> DataFrame:
     """Staged listings summed per month and every key any mart groups or filters on."""
     aggs = [F.count(F.lit(1)).alias("listing_count")]
     for m in MEASURES:
-        q = fixed_point(m)
-        aggs += [
-            F.sum(F.shiftright(q, 2 * LIMB_BITS)).alias(f"{m}__high"),
-            F.sum(F.shiftright(q, LIMB_BITS).bitwiseAND(F.lit(_MASK))).alias(f"{m}__mid"),
-            F.sum(q.bitwiseAND(F.lit(_MASK))).alias(f"{m}__low"),
-            F.count(q).alias(f"{m}__n"),
-        ]
+        aggs += partial_sums(m, m)
     return staged.withColumn("date", month_start("date")).groupBy(*CUBE_KEYS).agg(*aggs)
 
 
 def cube_mean(measure: str, cond: Column | None = None) -> Column:
     """Aggregate over cube rows: the exact mean of ``measure`` (on rows where ``cond`` holds)."""
-
-    def part(suffix: str) -> Column:
-        c = F.col(f"{measure}__{suffix}")
-        return F.sum(c if cond is None else F.when(cond, c))
-
-    total = (
-        part("high").cast(_WIDE) * F.lit(1 << (2 * LIMB_BITS))
-        + part("mid").cast(_WIDE) * F.lit(1 << LIMB_BITS)
-        + part("low").cast(_WIDE)
-    )
-    return from_fixed(total, part("n"))
+    return merged_mean(measure, cond)
 
 
 def _count() -> Column:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from flatlens.functions.stats import merged_mean, partial_sums
+from flatlens.operators.staging import filter_located
+
 
 # Ship this module's code with the UDF, so executors need not have flatlens installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,3 +48,30 @@ def neighborhood_name_variants(listings: DataFrame) -> DataFrame:
         .where(F.col("_spellings") >= 2)
         .select("city", "canonical_name", "neighborhood", "listing_count")
     )
+
+
+def canonical_neighborhood_prices(staged: DataFrame) -> DataFrame:
+    """Valid-listing prices per city and canonical neighborhood name.
+
+    Spelling variants of one neighborhood (case, padding, Unicode form) are
+    counted together. Listings are first reduced to exact partial sums per
+    (city, stored name), the names are canonicalised once each, and the
+    partial sums are merged per canonical name -- no join and no second pass
+    over the listings, and the means equal those computed row by row.
+    """
+    per_name = (
+        filter_located(staged)
+        .groupBy("city", "neighborhood")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *partial_sums("price", "price"),
+            *partial_sums("price_per_sqm", "price_per_sqm"),
+        )
+        .withColumn("canonical_name", canonical_name("neighborhood"))
+    )
+    return per_name.groupBy("city", "canonical_name").agg(
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("_rows").alias("listing_count"),
+        merged_mean("price").alias("avg_price"),
+        merged_mean("price_per_sqm").alias("avg_price_per_sqm"),
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import approx, cleaning, insights, marts, models, names, quality, reports
+from flatlens.operators import approx, cleaning, insights, marts, models, names, outliers, quality, reports
 from flatlens.operators.staging import invalid_listings as _invalid
 from flatlens.operators.staging import slice_listings as _slice
 from flatlens.operators.staging import stage_listings as _stage
@@ -262,6 +262,14 @@ def neighborhood_name_variants(spark: SparkSession, root: str) -> DataFrame:
     return names.neighborhood_name_variants(history(spark, root))
 
 
+def canonical_neighborhood_prices(spark: SparkSession, root: str) -> DataFrame:
+    return names.canonical_neighborhood_prices(staged(spark, root))
+
+
+def listing_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.listing_price_outliers(staged(spark, root))
+
+
 # --- audits -------------------------------------------------------------------------------
 
 
