@@ -46,7 +46,7 @@ from flatlens.sources.tables import (
     write_processed,
     write_reports,
 )
-from flatlens.storage import join_path
+from flatlens.storage import checkpoint_root, join_path
 
 CITIES = ("tbilisi", "yerevan", "baku")
 
@@ -243,6 +243,7 @@ def build_marts(spark: SparkSession, history_path: str, marts_root: str) -> Data
     its previous build, partitioned by month and clustered by its keys.
     Returns one row per mart with the number of rows written.
     """
+    checkpoint_root(spark)
     staged = stage_listings(read_listings(spark, history_path))
     cube = monthly_cube(staged).checkpoint(eager=True)
     paths = {}
@@ -289,6 +290,7 @@ def refresh_marts(
     history = read_listings(spark, history_path, start=months[0], end=_month_end(months[-1])).where(
         month_start("date").isin(month_values)
     )
+    checkpoint_root(spark)
     cube = monthly_cube(stage_listings(history)).checkpoint(eager=True)
 
     for name in ("time_series", "room_price_comparison", "building_type_analysis"):
@@ -333,6 +335,7 @@ def compact_history(spark: SparkSession, source_path: str, target_path: str) ->
     """
     rows = read_listings(spark, source_path)
     if source_path.rstrip("/") == target_path.rstrip("/"):
+        checkpoint_root(spark)
         rows = rows.checkpoint(eager=True)
     write_clustered(
         rows,

@@ -79,8 +79,13 @@ def batch_path(raw_root: str, city: str, data_date: Date | str) -> str:
 
 
 def read_batch(spark: SparkSession, raw_root: str, city: str, data_date: Date | str) -> DataFrame:
-    """Read one city's landed feed for one batch date; a missing feed is an error."""
-    return read_feed(spark, batch_path(raw_root, city, data_date))
+    """Read one city's landed feed for one batch date; a missing feed is an error.
+
+    Quoted fields may span lines (free-text descriptions), so the file is read
+    in multi-line mode; a landed feed is a folder of parts, so it is still
+    read in parallel, one task per part.
+    """
+    return read_feed(spark, batch_path(raw_root, city, data_date), multi_line=True)
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
