@@ -390,31 +390,71 @@ def land_raw_feeds(
     )
 
 
+def _feed_args(parser: argparse.ArgumentParser) -> None:
+    for name in CITIES:
+        parser.add_argument(f"--{name}", required=True, help=f"Parquet table of the raw {name} feed")
+
+
+def _feeds(spark: SparkSession, args) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(getattr(args, name)) for name in CITIES}
+
+
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``python -m flatlens.plans.jobs <job> ...`` for spark-submit."""
+    """Command line for spark-submit: ``jobs.py <job> --option value ...``."""
     parser = argparse.ArgumentParser(prog="flatlens")
     sub = parser.add_subparsers(dest="job", required=True)
-    c = sub.add_parser("clean", help="landed CSV feeds of one date -> processed batch")
-    c.add_argument("--data_date", required=True)
-    c.add_argument("--input_path", required=True)
-    c.add_argument("--output_path", required=True)
-    r = sub.add_parser("reports", help="processed listings -> three reports")
-    r.add_argument("--input_path", required=True)
-    r.add_argument("--output_path", required=True)
-    m = sub.add_parser("marts", help="listing history -> four monthly marts")
-    m.add_argument("--history_path", required=True)
-    m.add_argument("--marts_path", required=True)
-    k = sub.add_parser("compact", help="rewrite the history clustered by date, city, neighborhood")
-    k.add_argument("--source_path", required=True)
-    k.add_argument("--target_path", required=True)
+    p = sub.add_parser("land", help="land every feed date as headed CSV under raw/<date>/")
+    _feed_args(p)
+    p.add_argument("--raw_path", required=True)
+    p = sub.add_parser("clean", help="landed CSV feeds of one date -> processed batch")
+    p.add_argument("--data_date", required=True)
+    p.add_argument("--input_path", required=True)
+    p.add_argument("--output_path", required=True)
+    p = sub.add_parser("load", help="land, clean and load one date into the history")
+    _feed_args(p)
+    p.add_argument("--data_date", required=True)
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--raw_path", required=True)
+    p.add_argument("--mode", choices=("append", "replace"), default="append")
+    p = sub.add_parser("backfill", help="load every feed date into the history, resumably")
+    _feed_args(p)
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--progress_path", required=True)
+    p.add_argument("--dates_per_job", type=int, default=8)
+    p = sub.add_parser("reports", help="processed listings -> three reports")
+    p.add_argument("--input_path", required=True)
+    p.add_argument("--output_path", required=True)
+    p = sub.add_parser("marts", help="listing history -> four monthly marts")
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--marts_path", required=True)
+    p = sub.add_parser("refresh", help="update the marts for changed batch dates")
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--marts_path", required=True)
+    p.add_argument("--dates", required=True, help="comma-separated YYYY-MM-DD batch dates")
+    p = sub.add_parser("compact", help="rewrite the history clustered by date, city, neighborhood")
+    p.add_argument("--source_path", required=True)
+    p.add_argument("--target_path", required=True)
     args = parser.parse_args(argv)
+
     spark = SparkSession.builder.appName(f"flatlens {args.job}").getOrCreate()
-    if args.job == "clean":
+    if args.job == "land":
+        land_raw_feeds(spark, _feeds(spark, args), args.raw_path).show()
+    elif args.job == "clean":
         run_cleaning(spark, args.data_date, args.input_path, args.output_path)
+    elif args.job == "load":
+        run_load(spark, _feeds(spark, args), args.history_path, args.raw_path, args.data_date, args.mode)
+    elif args.job == "backfill":
+        loaded = backfill_history(
+            spark, _feeds(spark, args), args.history_path, args.progress_path, args.dates_per_job
+        )
+        print(f"loaded {len(loaded)} batch dates")
     elif args.job == "reports":
         run_reports(spark, args.input_path, args.output_path).show()
     elif args.job == "marts":
         build_marts(spark, args.history_path, args.marts_path).show()
+    elif args.job == "refresh":
+        dates = [d.strip() for d in args.dates.split(",") if d.strip()]
+        refresh_marts(spark, args.history_path, args.marts_path, dates).show()
     else:
         compact_history(spark, args.source_path, args.target_path)
 
