@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 
 from flatlens.functions import month_start, safe_ratio
 from flatlens.functions.stats import merged_mean, partial_sums
-from flatlens.operators.marts import NEW, OLD, PRICE_ANALYSIS_COLUMNS, previous_month_price
+from flatlens.operators.marts import (
+    MONTHLY_PRICE_KEYS,
+    NEW,
+    OLD,
+    PRICE_ANALYSIS_COLUMNS,
+    TIME_SERIES_KEYS,
+    group_by,
+    previous_month_price,
+)
 
 MEASURES = ("price", "price_per_sqm", "area", "rooms", "floor")
-CUBE_KEYS = ("city", "neighborhood", "country", "building_type", "date", "rooms", "floor_position")
+# Country is left out: it is a fixed function of city, added back by the roll-ups.
+CUBE_KEYS = ("city", "neighborhood", "building_type", "date", "rooms", "floor_position")
 
 
 def monthly_cube(staged: DataFrame) -> DataFrame:
@@ -42,7 +51,9 @@ def _count() -> Column:
 
 
 def price_analysis_from_cube(cube: DataFrame) -> DataFrame:
-    monthly = cube.groupBy("city", "neighborhood", "country", "building_type", "date").agg(
+    monthly = group_by(
+        cube,
+        MONTHLY_PRICE_KEYS,
         _count(),
         cube_mean("price").alias("avg_price"),
         cube_mean("price_per_sqm").alias("avg_price_per_sqm"),
@@ -55,7 +66,9 @@ def price_analysis_from_cube(cube: DataFrame) -> DataFrame:
 
 def time_series_from_cube(cube: DataFrame) -> DataFrame:
     rooms, pos = F.col("rooms"), F.col("floor_position")
-    return cube.groupBy("city", "country", "building_type", "date").agg(
+    return group_by(
+        cube,
+        TIME_SERIES_KEYS,
         cube_mean("price").alias("avg_price"),
         cube_mean("price_per_sqm").alias("avg_price_per_sqm"),
         _count(),
@@ -85,8 +98,9 @@ def room_price_comparison_from_cube(cube: DataFrame, low: int = 1, high: int = 5
 def building_type_analysis_from_cube(cube: DataFrame) -> DataFrame:
     bt = F.col("building_type")
     return (
-        cube.groupBy("city", "country", "building_type", "date")
-        .agg(
+        group_by(
+            cube,
+            TIME_SERIES_KEYS,
             _count(),
             cube_mean("price").alias("avg_price"),
             cube_mean("price_per_sqm").alias("avg_price_per_sqm"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flatlens.functions import mean, month_start, safe_ratio
 from flatlens.functions.stats import exact_sum, fixed_point, from_fixed
+from flatlens.operators.marts import group_by
 from flatlens.operators.reports import rank_neighborhoods
 from flatlens.operators.staging import filter_located, filter_rooms
 
@@ -52,17 +53,14 @@ def room_floor_distribution(staged: DataFrame) -> DataFrame:
 
 def room_price_detail(staged: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
     """Monthly room-count prices split by country, building type and original currency."""
-    return (
-        filter_rooms(staged, low, high)
-        .withColumn("date", month_start("date"))
-        .groupBy("city", "country", "building_type", "original_currency", "rooms", "date")
-        .agg(
-            _count(),
-            mean("price").alias("avg_price"),
-            mean("price_per_sqm").alias("avg_price_per_sqm"),
-            mean("area").alias("avg_area"),
-            mean("original_price").alias("avg_original_price"),
-        )
+    return group_by(
+        filter_rooms(staged, low, high).withColumn("date", month_start("date")),
+        ("city", "country", "building_type", "original_currency", "rooms", "date"),
+        _count(),
+        mean("price").alias("avg_price"),
+        mean("price_per_sqm").alias("avg_price_per_sqm"),
+        mean("area").alias("avg_area"),
+        mean("original_price").alias("avg_original_price"),
     )
 
 

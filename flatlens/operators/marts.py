@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatlens.functions import mean, mean_if, month_start, safe_ratio
+from flatlens.functions import country_of, mean, mean_if, month_start, safe_ratio
 from flatlens.operators.staging import filter_rooms
 
 NEW = "New construction"
@@ -27,22 +27,35 @@ def _count() -> Column:
     return F.count(F.lit(1)).alias("listing_count")
 
 
+def group_by(df: DataFrame, keys: tuple[str, ...] | list[str], *aggs: Column) -> DataFrame:
+    """``df.groupBy(*keys).agg(*aggs)``, except that ``country`` -- a fixed function
+    of ``city`` -- is derived after aggregating instead of being hashed and
+    shuffled as a key. Output columns are the keys in order, then the aggregates.
+    """
+    if "country" not in keys:
+        return df.groupBy(*keys).agg(*aggs)
+    inner = [k for k in keys if k != "country"]
+    out = df.groupBy(*inner).agg(*aggs).withColumn("country", country_of("city"))
+    return out.select(*keys, *[c for c in out.columns if c not in keys])
+
+
+MONTHLY_PRICE_KEYS = ("city", "neighborhood", "country", "building_type", "date")
+
+
 def monthly_prices(staged: DataFrame) -> DataFrame:
     """Per city, neighborhood, country, building type and month: count and means.
 
     NULL keys form their own groups and text keys compare as stored.
     """
-    return (
-        _monthly(staged)
-        .groupBy("city", "neighborhood", "country", "building_type", "date")
-        .agg(
-            _count(),
-            mean("price").alias("avg_price"),
-            mean("price_per_sqm").alias("avg_price_per_sqm"),
-            mean("area").alias("avg_area"),
-            mean("rooms").alias("avg_rooms"),
-            mean("floor").alias("avg_floor"),
-        )
+    return group_by(
+        _monthly(staged),
+        MONTHLY_PRICE_KEYS,
+        _count(),
+        mean("price").alias("avg_price"),
+        mean("price_per_sqm").alias("avg_price_per_sqm"),
+        mean("area").alias("avg_area"),
+        mean("rooms").alias("avg_rooms"),
+        mean("floor").alias("avg_floor"),
     )
 
 
@@ -127,16 +140,14 @@ def time_series(staged: DataFrame) -> DataFrame:
 
     0-room and NULL-room rows count only in the totals; an empty band is NULL.
     """
-    return (
-        _monthly(staged)
-        .groupBy(*TIME_SERIES_KEYS)
-        .agg(
-            mean("price").alias("avg_price"),
-            mean("price_per_sqm").alias("avg_price_per_sqm"),
-            _count(),
-            *room_band_means(),
-            *floor_band_means(),
-        )
+    return group_by(
+        _monthly(staged),
+        TIME_SERIES_KEYS,
+        mean("price").alias("avg_price"),
+        mean("price_per_sqm").alias("avg_price_per_sqm"),
+        _count(),
+        *room_band_means(),
+        *floor_band_means(),
     )
 
 
@@ -145,12 +156,12 @@ def price_by_room_band(staged: DataFrame) -> DataFrame:
 
     0-room and NULL-room rows belong to no band; an empty band is NULL.
     """
-    return _monthly(staged).groupBy(*TIME_SERIES_KEYS).agg(*room_band_means())
+    return group_by(_monthly(staged), TIME_SERIES_KEYS, *room_band_means())
 
 
 def price_by_floor_band(staged: DataFrame) -> DataFrame:
     """Per city, country, building type and month: mean price per m2 by floor band."""
-    return _monthly(staged).groupBy(*TIME_SERIES_KEYS).agg(*floor_band_means())
+    return group_by(_monthly(staged), TIME_SERIES_KEYS, *floor_band_means())
 
 
 def construction_premium(staged: DataFrame, by: list[str] | tuple[str, ...]) -> DataFrame:
@@ -161,8 +172,9 @@ def construction_premium(staged: DataFrame, by: list[str] | tuple[str, ...]) ->
     """
     bt = F.col("building_type")
     return (
-        staged.groupBy(*by)
-        .agg(
+        group_by(
+            staged,
+            list(by),
             mean_if(bt == NEW, "price_per_sqm").alias("new_avg_price_per_sqm"),
             mean_if(bt == OLD, "price_per_sqm").alias("old_avg_price_per_sqm"),
         )
@@ -182,9 +194,9 @@ def building_type_analysis(staged: DataFrame) -> DataFrame:
     """
     bt = F.col("building_type")
     return (
-        _monthly(staged)
-        .groupBy("city", "country", "building_type", "date")
-        .agg(
+        group_by(
+            _monthly(staged),
+            TIME_SERIES_KEYS,
             _count(),
             mean("price").alias("avg_price"),
             mean("price_per_sqm").alias("avg_price_per_sqm"),
