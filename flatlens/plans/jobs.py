@@ -46,7 +46,7 @@ from flatlens.sources.tables import (
     write_processed,
     write_reports,
 )
-from flatlens.storage import checkpoint_root, join_path
+from flatlens.storage import checkpoint_root, join_path, work_path
 
 CITIES = ("tbilisi", "yerevan", "baku")
 
@@ -356,20 +356,28 @@ def land_raw_feeds(
 ) -> DataFrame:
     """Land every city's feed for every batch date as raw/<date>/<city>_apartments_<date>.csv.
 
-    One write per city and date (submitted concurrently); each replaces an
-    earlier landing of the same date. Returns one row per city and date
-    with the number of data rows written, counted from the landed files.
+    Each feed is read once and restaged, partitioned by batch date, in the
+    shared checkpoint folder; each landing then reads only its own date's
+    partition. Total I/O is two passes over the feeds however many dates
+    there are, instead of one pass per date. Landings are submitted
+    concurrently; each replaces an earlier landing of the same date. Returns
+    one row per city and date with the number of data rows written, counted
+    from the landed files.
     """
+    staging = work_path(spark, "landing")
     work = []
     for name in CITIES:
         if name not in feeds:
             continue
-        for r in feeds[name].select("data_date").distinct().collect():
-            work.append((name, r["data_date"]))
+        path = join_path(staging, name)
+        feeds[name].write.mode("overwrite").partitionBy("data_date").parquet(path)
+        staged = spark.read.parquet(path)
+        for r in staged.select("data_date").distinct().collect():
+            work.append((name, staged, r["data_date"]))
 
     def land(item):
-        name, d = item
-        land_raw(feeds[name].where(F.col("data_date") == _date(d)), raw_root, FEEDS[name].city, d)
+        name, staged, d = item
+        land_raw(staged.where(F.col("data_date") == _date(d)), raw_root, FEEDS[name].city, d)
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         list(pool.map(land, work))
