@@ -200,6 +200,8 @@ def backfill_history(
 ) -> list:
     """Load every batch date found in the feeds into the history, in replace mode.
 
+    The feeds are first restaged once, partitioned by batch date, in the
+    shared checkpoint folder, so each group reads only its own dates' rows.
     Dates go in groups of ``dates_per_job``; each group is one job that swaps
     in its date partitions at commit, after which the group's dates are
     appended to the progress table at ``progress_path``. A restart skips
@@ -209,8 +211,14 @@ def backfill_history(
     dates that no feed carries are left untouched. Returns the dates loaded
     by this run.
     """
+    staging = work_path(spark, "backfill")
+    staged = {}
+    for name, df in feeds.items():
+        path = join_path(staging, name)
+        df.write.mode("overwrite").partitionBy("data_date").parquet(path)
+        staged[name] = spark.read.parquet(path)
     all_dates = reduce(
-        DataFrame.unionByName, [feeds[n].select("data_date") for n in feeds]
+        DataFrame.unionByName, [df.select("data_date") for df in staged.values()]
     ).distinct()
     try:
         done = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path)
@@ -222,7 +230,7 @@ def backfill_history(
         group = pending[i : i + dates_per_job]
         chosen = {
             name: df.where(F.col("data_date").isin([_date(d) for d in group]))
-            for name, df in feeds.items()
+            for name, df in staged.items()
         }
         load_listings(clean_all(chosen), history_path, mode="replace")
         spark.createDataFrame([(d,) for d in group], _PROGRESS_SCHEMA).write.mode("append").parquet(
