@@ -47,7 +47,7 @@ def feed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def feed_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {
-        name: streams.feed_stream(spark, table_path(root, f"{name}_feed"), files_per_trigger=1)
+        name: streams.feed_stream(spark, table_path(root, f"{name}_feed"))
         for name in jobs.CITIES
     }
 
