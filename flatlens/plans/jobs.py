@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date as Date
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -223,7 +224,7 @@ def backfill_history(
     try:
         done = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path)
         todo = all_dates.join(done, all_dates["data_date"] == done["date"], "left_anti")
-    except Exception:  # no progress recorded yet
+    except AnalysisException:  # no progress recorded yet: the table does not exist
         todo = all_dates
     pending = sorted(r["data_date"] for r in todo.collect())
     for i in range(0, len(pending), dates_per_job):

@@ -23,6 +23,7 @@ import os
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -48,21 +49,18 @@ def feed_stream(
     folder is watched for that name only). The schema is taken from the
     files already there, as file streams need a fixed schema.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    existing = spark.read.parquet(path)
+    reader = spark.readStream.schema(existing.schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.rstrip("/").endswith(".parquet") and not _is_folder_of_parts(spark, path):
-        folder, name = os.path.split(path.rstrip("/"))
+    target = path.rstrip("/")
+    files = existing.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(target.split("://")[-1]):
+        folder, name = os.path.split(target)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_folder_of_parts(spark: SparkSession, path: str) -> bool:
-    files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
-    return any(not r["path"].rstrip("/").endswith(path.rstrip("/")) for r in files)
-
-
 def _cleaned(streams: Mapping[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
     return reduce(
         DataFrame.unionByName,
@@ -173,7 +171,7 @@ def _append_once(spark: SparkSession, history_path: str, markers: str):
             seen = spark.read.schema(_MARKER_SCHEMA).parquet(markers)
             if seen.where(F.col("batch_id") == batch_id).limit(1).collect():
                 return
-        except Exception:  # no batch committed yet
+        except AnalysisException:  # no batch committed yet: the marker table does not exist
             pass
         load_listings(batch, history_path, mode="append")
         spark.createDataFrame([(batch_id,)], _MARKER_SCHEMA).write.mode("append").parquet(markers)
