@@ -48,3 +48,26 @@ def test_price_analysis_uses_one_window_after_aggregating(spark, root):
     p = plan(price_analysis(catalog.staged(spark, root)))
     assert p.count("Window [") == 1
     assert "HashAggregate" in p
+
+
+READ_ONLY_QUERIES = [
+    "city_stats", "room_stats", "neighborhood_stats", "top_neighborhoods", "stage_listings",
+    "invalid_listings", "monthly_prices", "city_price_change", "floor_position_prices",
+    "price_change_extremes", "room_price_detail", "price_per_room", "affordability_index",
+    "price_by_city", "price_by_size_category", "price_by_building_type", "room_floor_distribution",
+    "neighborhood_grid", "best_value_neighborhoods", "neighborhood_name_variants",
+    "canonical_neighborhood_prices", "listing_price_outliers", "batch_row_counts",
+    "duplicate_load_audit", "listing_quality_profile", "building_type_vocabulary", "repeated_ids",
+    "feed_parse_failures", "late_rows_report", "feed_batch_coverage", "approx_median_price_by_city",
+    "approx_price_quartiles_by_neighborhood", "approx_distinct_ids_by_batch", "price_model_by_city",
+    "price_prediction", "union_feeds", "monthly_premium", "construction_premium_by_city",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_QUERIES)
+def test_no_window_gathers_everything_into_one_task(spark, root, name):
+    p = plan(getattr(catalog, name)(spark, root))
+    for line in p.splitlines():
+        if "Window [" in line and "WindowGroupLimit" not in line:
+            assert "], [], [" not in line, line
+    assert "SinglePartition" not in p or name == "feed_parse_failures"
