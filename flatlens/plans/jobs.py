@@ -451,6 +451,10 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("compact", help="rewrite the history clustered by date, city, neighborhood")
     p.add_argument("--source_path", required=True)
     p.add_argument("--target_path", required=True)
+    p = sub.add_parser("query", help="run a named query over a tables folder and write its result")
+    p.add_argument("--name", required=True, help="a function of flatlens.plans.catalog, e.g. city_stats")
+    p.add_argument("--tables_path", required=True, help="folder holding <table>.parquet")
+    p.add_argument("--output_path", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"flatlens {args.job}").getOrCreate()
@@ -472,6 +476,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "refresh":
         dates = [d.strip() for d in args.dates.split(",") if d.strip()]
         refresh_marts(spark, args.history_path, args.marts_path, dates).show()
+    elif args.job == "query":
+        from flatlens.plans import catalog
+
+        run_query = getattr(catalog, args.name, None)
+        if run_query is None or args.name.startswith("_"):
+            raise SystemExit(f"no query named {args.name!r}")
+        run_query(spark, args.tables_path).write.mode("overwrite").parquet(args.output_path)
     else:
         compact_history(spark, args.source_path, args.target_path)
 
