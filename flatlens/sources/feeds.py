@@ -61,6 +61,8 @@ def read_feed(
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", infer_schema)
         .option("multiLine", multi_line)
         .csv(path)
@@ -106,7 +108,8 @@ def land_raw(df: DataFrame, raw_root: str, city: str, data_date: Date | str) ->
     The landed file is a folder of CSV parts named like the single file a
     downloader would write. Missing-value tokens are written as empty fields
     and the landing columns (``data_date``, ``landed_at``) are left out.
-    Returns the landed path.
+    Other text is written exactly, surrounding spaces included (Spark's CSV
+    writer would trim them by default). Returns the landed path.
     """
     out = normalize_feed(default_city(df, city))
     out = out.select(*[c for c in out.columns if c not in LANDING_COLUMNS])
@@ -115,6 +118,8 @@ def land_raw(df: DataFrame, raw_root: str, city: str, data_date: Date | str) ->
         out.write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path

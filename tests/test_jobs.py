@@ -71,7 +71,10 @@ def test_missing_feed_fails_cleaning_before_writing(spark, feeds, day, scratch):
     assert not os.path.exists(f"{scratch}/processed")
 
 
-def test_cleaning_from_landed_csv_equals_cleaning_the_tables(spark, feeds, day, scratch):
+def test_cleaning_from_landed_csv_equals_cleaning_the_tables(spark, feeds, scratch):
+    padded = F.col("city_part") != F.trim("city_part")
+    day = feeds["tbilisi"].where(padded).agg(F.max("data_date")).first()[0]
+    assert day is not None
     counts = jobs.land_raw_feeds(spark, feeds, f"{scratch}/raw")
     want_counts = {
         (jobs.FEEDS[n].city, r["data_date"]): r["count"]

@@ -73,7 +73,7 @@ def test_original_feeds_clean_to_hand_worked_values(spark, scratch):
 def test_landing_round_trip_keeps_quotes_newlines_and_blanks_tokens(spark, scratch):
     # Made-up feed rows: a quoted description with a comma, a quote and a line break.
     rows = [
-        ("150000", "71", "2", "Vake", "5", "Old Building", 'big, "sunny"\nflat', "Tbilisi"),
+        ("150000", "71", "2", " Vake  ", "5", " Old Building", 'big, "sunny"\nflat', "Tbilisi"),
         ("N/A", "NaN", "nan", None, "", "", "plain", None),
     ]
     cols = ["price_gel", "area", "rooms", "city_part", "floor", "status", "description", "city"]
@@ -84,5 +84,6 @@ def test_landing_round_trip_keeps_quotes_newlines_and_blanks_tokens(spark, scrat
     assert back.columns == cols
     got = back.collect()
     assert got[0].description == 'big, "sunny"\nflat'
+    assert (got[0].city_part, got[0].status) == (" Vake  ", " Old Building")
     assert [got[1][c] for c in ["price_gel", "area", "rooms", "city_part", "floor", "status", "city"]] == [None] * 7
     assert normalize_feed(df).where(F.col("price_gel").isNull()).count() == 1
