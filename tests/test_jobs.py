@@ -35,7 +35,8 @@ def batch_size(feeds, day):
     return sum(df.where(F.col("data_date") == F.lit(day)).count() for df in feeds.values())
 
 
-def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, day, scratch):
+def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, scratch):
+    day = feeds["tbilisi"].where(F.col("city_part") != F.trim("city_part")).agg(F.max("data_date")).first()[0]
     n = batch_size(feeds, day)
     appended, replaced = f"{scratch}/appended", f"{scratch}/replaced"
     for _ in range(2):
@@ -43,6 +44,8 @@ def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, day, scra
         jobs.run_load(spark, feeds, replaced, f"{scratch}/raw", day, "replace")
     assert read_listings(spark, appended).count() == 2 * n
     assert read_listings(spark, replaced).count() == n
+    want = jobs.clean_batch(feeds, day).collect()
+    assert as_multiset(read_listings(spark, replaced).collect(), [ID]) == as_multiset(want, [ID])
     assert os.path.isdir(f"{scratch}/raw/{day}/{feed_file_name('Baku', day)}")
     assert os.listdir(f"{scratch}/replaced") and all(
         d.startswith("date=") for d in os.listdir(f"{scratch}/replaced") if not d.startswith(("_", "."))
