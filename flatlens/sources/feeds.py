@@ -26,6 +26,11 @@ _BLANK_HEADER = re.compile(r"^_c(\d+)$")
 # Columns that describe the landing of a row, not the listing itself.
 LANDING_COLUMNS = ("data_date", "landed_at")
 
+# Read-side null marker: a bare empty CSV field (no quotes) reads as NULL,
+# while a quoted empty field ("") reads as empty text. The marker itself is a
+# character that never occurs in feed text.
+_BARE_EMPTY = "\u0000"
+
 
 def snake_case(name: str) -> str:
     """'PRICE (GEL)' -> 'price_gel', 'CityPart' -> 'city_part', 'Unnamed: 0' -> 'unnamed_0'."""
@@ -38,15 +43,16 @@ def snake_case(name: str) -> str:
 def normalize_feed(df: DataFrame) -> DataFrame:
     """Normalise header names and turn missing-value tokens into NULL.
 
-    Text columns whose value is empty after trimming, or one of the tokens
-    N/A, NaN and nan, become NULL; other values are left as written.
+    Text values that are one of the tokens N/A, NaN and nan (surrounding white
+    space aside) become NULL. Empty text stays empty text, so a label that a
+    feed left empty on purpose survives a CSV round trip (it is written as a
+    quoted empty field); every other value is left exactly as written.
     """
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, StringType):
-            t = strip_space(c)
-            c = F.when((t == "") | t.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+            c = F.when(strip_space(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
         cols.append(c.alias(snake_case(field.name)))
     return df.select(*cols)
 
@@ -57,10 +63,15 @@ def read_feed(
     infer_schema: bool = False,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed CSV feed (a file or a folder of parts) with normalised names."""
+    """Read a headed CSV feed (a file or a folder of parts) with normalised names.
+
+    A bare empty field reads as NULL and a quoted empty field as empty text;
+    white space around values is kept.
+    """
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", _BARE_EMPTY)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("inferSchema", infer_schema)
@@ -106,8 +117,9 @@ def land_raw(df: DataFrame, raw_root: str, city: str, data_date: Date | str) ->
     """Land one city's feed rows for one batch date as a headed CSV, replacing any earlier one.
 
     The landed file is a folder of CSV parts named like the single file a
-    downloader would write. Missing-value tokens are written as empty fields
-    and the landing columns (``data_date``, ``landed_at``) are left out.
+    downloader would write. Missing values (NULL and the tokens N/A, NaN,
+    nan) are written as bare empty fields and empty text as a quoted empty
+    field; the landing columns (``data_date``, ``landed_at``) are left out.
     Other text is written exactly, surrounding spaces included (Spark's CSV
     writer would trim them by default). Returns the landed path.
     """

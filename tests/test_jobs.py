@@ -36,7 +36,8 @@ def batch_size(feeds, day):
 
 
 def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, scratch):
-    day = feeds["tbilisi"].where(F.col("city_part") != F.trim("city_part")).agg(F.max("data_date")).first()[0]
+    # A date whose Yerevan rows include empty building-type labels, kept as empty text.
+    day = feeds["yerevan"].where(F.col("building_type") == "").agg(F.max("data_date")).first()[0]
     n = batch_size(feeds, day)
     appended, replaced = f"{scratch}/appended", f"{scratch}/replaced"
     for _ in range(2):

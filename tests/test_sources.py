@@ -85,5 +85,6 @@ def test_landing_round_trip_keeps_quotes_newlines_and_blanks_tokens(spark, scrat
     got = back.collect()
     assert got[0].description == 'big, "sunny"\nflat'
     assert (got[0].city_part, got[0].status) == (" Vake  ", " Old Building")
-    assert [got[1][c] for c in ["price_gel", "area", "rooms", "city_part", "floor", "status", "city"]] == [None] * 7
+    assert [got[1][c] for c in ["price_gel", "area", "rooms", "city_part", "city"]] == [None] * 5
+    assert (got[1].floor, got[1].status) == ("", "")
     assert normalize_feed(df).where(F.col("price_gel").isNull()).count() == 1
