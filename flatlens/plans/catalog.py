@@ -166,7 +166,7 @@ def analysis_reports(spark: SparkSession, root: str) -> DataFrame:
 def _written_mart(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     path = join_path(work_path(spark, name), name)
     write_mart(df, path, jobs.MART_CLUSTER_KEYS[name])
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def monthly_prices(spark: SparkSession, root: str) -> DataFrame:

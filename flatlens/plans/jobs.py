@@ -305,7 +305,11 @@ def refresh_marts(
     for name in ("time_series", "room_price_comparison", "building_type_analysis"):
         write_mart(MARTS_FROM_CUBE[name](cube), paths[name], MART_CLUSTER_KEYS[name], months=True)
 
-    stored = spark.read.parquet(paths["price_analysis"]).select(*PRICE_ANALYSIS_COLUMNS)
+    stored = (
+        spark.read.parquet(paths["price_analysis"])
+        .withColumn("date", F.col("date").cast("date"))
+        .select(*PRICE_ANALYSIS_COLUMNS)
+    )
     monthly_cols = [c for c in PRICE_ANALYSIS_COLUMNS if c not in ("prev_month_avg_price", "price_change_pct")]
     kept = stored.where(~F.col("date").isin(month_values)).select(*monthly_cols)
     fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*monthly_cols)

@@ -159,7 +159,8 @@ def stream_quarantine_invalid(
         .start(quarantine_path)
     )
     _run(query)
-    return spark.read.parquet(quarantine_path).select(*LISTING_COLUMNS, "reason")
+    stored = spark.read.parquet(quarantine_path).withColumn("date", F.col("date").cast("date"))
+    return stored.select(*LISTING_COLUMNS, "reason")
 
 
 _MARKER_SCHEMA = StructType([StructField("batch_id", LongType())])
