@@ -5,6 +5,7 @@ from flatlens.sources.feeds import (
     discover_feed,
     feed_file_name,
     land_raw,
+    landed_feed_stream,
     normalize_feed,
     read_batch,
     read_feed,
@@ -27,6 +28,7 @@ __all__ = [
     "discover_feed",
     "feed_file_name",
     "land_raw",
+    "landed_feed_stream",
     "normalize_feed",
     "read_batch",
     "read_feed",

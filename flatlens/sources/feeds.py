@@ -14,7 +14,7 @@ from datetime import date as Date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flatlens.functions import MISSING_TOKENS, strip_space
 from flatlens.storage import join_path
@@ -57,6 +57,30 @@ def normalize_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def landed_feed_stream(spark: SparkSession, raw_root: str, city: str, columns: list[str]) -> DataFrame:
+    """Stream one city's landed CSV feed files as they arrive under ``raw_root``/<date>/.
+
+    ``columns`` are the feed's own column names as landed (its header). Every
+    file's batch date is taken from its folder name, so a file that lands
+    days late still belongs to its batch date. Values are read like
+    :func:`read_feed` reads them.
+    """
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    pattern = join_path(raw_root, "*", f"{city.lower()}_apartments_*.csv")
+    raw = (
+        spark.readStream.schema(schema)
+        .option("header", True)
+        .option("escape", '"')
+        .option("nullValue", _BARE_EMPTY)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", True)
+        .csv(pattern)
+    )
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"_apartments_(\d{4}-\d{2}-\d{2})\.csv/", 1)
+    return normalize_feed(raw).withColumn("data_date", batch.cast("date"))
+
+
 def read_feed(
     spark: SparkSession,
     path: str,

@@ -7,6 +7,7 @@ from flatlens.operators.cleaning import clean_all
 from flatlens.operators.reports import city_stats
 from flatlens.plans import catalog, jobs
 from flatlens.schema import LISTING_COLUMNS
+from flatlens.sources.feeds import LANDING_COLUMNS, land_raw, landed_feed_stream
 from flatlens.sources.tables import read_listings
 from flatlens.streaming import feeds as streams
 from tests.conftest import as_multiset, data_dir
@@ -82,3 +83,31 @@ def test_quarantine_is_written_once(spark, root, scratch):
     cleaned = clean_all(tables)
     invalid = cleaned.where(~F.coalesce((F.col("price") > 0) & (F.col("area") > 0), F.lit(False))).count()
     assert first == second == invalid
+
+
+def test_history_loads_from_landed_csv_files_as_they_arrive(spark, root, scratch):
+    tables = catalog.feed_tables(spark, root)
+    dates = sorted(r["data_date"] for r in tables["tbilisi"].select("data_date").distinct().collect())[:3]
+    raw, history, ckpt = f"{scratch}/raw", f"{scratch}/history", f"{scratch}/ckpt"
+
+    def land(day):
+        for name, df in tables.items():
+            land_raw(df.where(F.col("data_date") == F.lit(day)), raw, jobs.FEEDS[name].city, day)
+
+    def live():
+        return {
+            name: landed_feed_stream(
+                spark, raw, jobs.FEEDS[name].city, [c for c in df.columns if c not in LANDING_COLUMNS]
+            )
+            for name, df in tables.items()
+        }
+
+    land(dates[0])
+    land(dates[1])
+    streams.stream_feed_load(spark, live(), history, ckpt)
+    land(dates[2])
+    streams.stream_feed_load(spark, live(), history, ckpt)
+    streams.stream_feed_load(spark, live(), history, ckpt)
+    got = read_listings(spark, history).collect()
+    chosen = {n: df.where(F.col("data_date").isin(dates)) for n, df in tables.items()}
+    assert as_multiset(got, [ID]) == as_multiset(clean_all(chosen).collect(), [ID])
