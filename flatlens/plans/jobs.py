@@ -455,6 +455,11 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("compact", help="rewrite the history clustered by date, city, neighborhood")
     p.add_argument("--source_path", required=True)
     p.add_argument("--target_path", required=True)
+    p = sub.add_parser("stream-load", help="append landed CSV feed rows to the history as they arrive")
+    p.add_argument("--raw_path", required=True)
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--checkpoint_path", required=True)
+    p.add_argument("--every", default=None, help='keep running, e.g. "5 minutes"; default: drain and stop')
     p = sub.add_parser("query", help="run a named query over a tables folder and write its result")
     p.add_argument("--name", required=True, help="a function of flatlens.plans.catalog, e.g. city_stats")
     p.add_argument("--tables_path", required=True, help="folder holding <table>.parquet")
@@ -480,6 +485,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "refresh":
         dates = [d.strip() for d in args.dates.split(",") if d.strip()]
         refresh_marts(spark, args.history_path, args.marts_path, dates).show()
+    elif args.job == "stream-load":
+        from flatlens.sources.feeds import landed_columns, landed_feed_stream
+        from flatlens.streaming.feeds import stream_feed_load
+
+        live = {}
+        for name in CITIES:
+            city = FEEDS[name].city
+            columns = landed_columns(spark, args.raw_path, city)
+            live[name] = landed_feed_stream(spark, args.raw_path, city, columns)
+        stream_feed_load(spark, live, args.history_path, args.checkpoint_path, args.every)
     elif args.job == "query":
         from flatlens.plans import catalog
 

@@ -57,6 +57,13 @@ def normalize_feed(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def landed_columns(spark: SparkSession, raw_root: str, city: str) -> list[str]:
+    """The normalised header of a city's landed feed files (read from the header line only)."""
+    pattern = join_path(raw_root, "*", f"{city.lower()}_apartments_*.csv")
+    header = spark.read.option("header", True).option("escape", '"').csv(pattern).columns
+    return [snake_case(c) for c in header]
+
+
 def landed_feed_stream(spark: SparkSession, raw_root: str, city: str, columns: list[str]) -> DataFrame:
     """Stream one city's landed CSV feed files as they arrive under ``raw_root``/<date>/.
 

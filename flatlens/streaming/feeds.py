@@ -75,6 +75,11 @@ def _overwrite_each_batch(path: str):
     return write
 
 
+def _trigger(writer, every: str | None):
+    """Process what is available now and stop, or run every ``every`` (e.g. "5 minutes")."""
+    return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -185,18 +190,19 @@ def stream_feed_load(
     streams: Mapping[str, DataFrame],
     history_path: str,
     checkpoint: str,
+    every: str | None = None,
 ) -> None:
     """Clean feed rows as they land and append them to the date-partitioned history.
 
     Late rows are appended to their batch date like any other. Progress is
     kept in ``checkpoint``; each micro-batch is appended once even if the
-    query stops and restarts mid-batch.
+    query stops and restarts mid-batch. By default the rows available now
+    are processed and the call returns; with ``every`` (a processing-time
+    interval such as "5 minutes") the loader keeps running.
     """
-    query = (
+    writer = (
         _cleaned(streams)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_append_once(spark, history_path, join_path(checkpoint, "appended")))
-        .trigger(availableNow=True)
-        .start()
     )
-    _run(query)
+    _run(_trigger(writer, every).start())
