@@ -2,8 +2,9 @@
 
 Building the four marts straight from staged listings scans and shuffles the
 whole history four times. Instead, the history is aggregated once to one row
-per (city, neighborhood, country, building type, month, rooms, floor
-position) holding, for each measure, the three limb sums and the count that
+per (city, neighborhood, building type, month, rooms, floor position) --
+country follows from city and is added back by the roll-ups -- holding, for
+each measure, the three limb sums and the count that
 :mod:`flatlens.functions.stats` uses. Limb sums add up exactly, so a mart
 rolled up from the cube is identical, bit for bit, to the mart computed from
 the rows -- at the cost of one scan and one shuffle of partial aggregates.
