@@ -169,3 +169,12 @@ def test_discover_prefers_a_name_else_takes_the_first(spark, feeds, day, scratch
     os.makedirs(f"{scratch}/empty/sub")
     with pytest.raises(FileNotFoundError):
         discover_feed(spark, f"{scratch}/empty")
+
+
+def test_compaction_in_place_keeps_rows(spark, root, scratch):
+    path = f"{scratch}/history"
+    load_listings(catalog.history(spark, root), path)
+    before = read_listings(spark, path).collect()
+    jobs.compact_history(spark, path, path)
+    after = read_listings(spark, path).collect()
+    assert as_multiset(before) == as_multiset(after)
