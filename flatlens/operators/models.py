@@ -94,3 +94,13 @@ def predict_prices(model: DataFrame, listings: DataFrame) -> DataFrame:
     return out.withColumn("predicted_price", F.col("area") * ref_col).withColumn(
         "predicted_level", level_col
     ).drop(*[c for c, _ in picks])
+
+
+def prediction_accuracy(predicted: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per city and segment level: held-out listings, median and mean absolute
+    percentage error of :func:`predict_prices` output (``abs_pct_error`` column)."""
+    return predicted.groupBy("city", "predicted_level").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx("abs_pct_error", 0.5, accuracy).alias("median_abs_pct_error"),
+        F.avg("abs_pct_error").alias("mean_abs_pct_error"),
+    )

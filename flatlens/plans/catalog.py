@@ -341,6 +341,11 @@ def price_prediction(spark: SparkSession, root: str, holdout_dates: int = 4) ->
     )
 
 
+def price_prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well :func:`price_prediction` does on its held-out batches, per city and level."""
+    return models.prediction_accuracy(price_prediction(spark, root))
+
+
 # --- streaming ----------------------------------------------------------------------------
 
 

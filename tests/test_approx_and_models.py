@@ -77,3 +77,16 @@ def test_price_prediction_beats_city_mean(spark, root):
     model_err = (pred["predicted_price"] - pred["price"]).abs() / pred["price"]
     naive_err = (naive - pred["price"]).abs() / pred["price"]
     assert model_err.median() < naive_err.median()
+
+
+def test_prediction_accuracy_summarises_the_held_out_errors(spark, root):
+    pred = catalog.price_prediction(spark, root).toPandas()
+    got = {(r.city, r.predicted_level): r for r in catalog.price_prediction_accuracy(spark, root).collect()}
+    for (city, level), g in pred.groupby(["city", "predicted_level"]):
+        r = got[(city, level)]
+        errors = np.sort(g["abs_pct_error"].to_numpy())
+        exact_median = errors[max(int(np.ceil(0.5 * len(errors))) - 1, 0)]
+        assert r.listings == len(g)
+        assert r.mean_abs_pct_error == pytest.approx(errors.mean(), rel=1e-9)
+        assert abs(r.median_abs_pct_error - exact_median) <= 0.01 * exact_median
+    assert sum(r.listings for r in got.values()) == len(pred)
