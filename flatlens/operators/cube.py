@@ -122,3 +122,56 @@ MARTS_FROM_CUBE = {
     "room_price_comparison": room_price_comparison_from_cube,
     "building_type_analysis": building_type_analysis_from_cube,
 }
+
+
+# --- the three reports ------------------------------------------------------------
+
+REPORT_MEASURES = ("price", "price_per_sqm", "area", "rooms")
+REPORT_KEYS = ("city", "neighborhood", "rooms")
+
+
+def report_cube(listings: DataFrame) -> DataFrame:
+    """Unfiltered listings summed per (city, neighborhood, rooms): the grain all
+    three reports roll up from, with exact partial sums and price extremes."""
+    aggs = [
+        F.count(F.lit(1)).alias("listing_count"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    ]
+    for m in REPORT_MEASURES:
+        aggs += partial_sums(m, m)
+    return listings.groupBy(*REPORT_KEYS).agg(*aggs)
+
+
+def city_stats_from_cube(cube: DataFrame) -> DataFrame:
+    return cube.groupBy("city").agg(
+        _count(),
+        cube_mean("price").alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        cube_mean("price_per_sqm").alias("avg_price_per_sqm"),
+        cube_mean("area").alias("avg_area"),
+        cube_mean("rooms").alias("avg_rooms"),
+    )
+
+
+def room_stats_from_cube(cube: DataFrame, low: int = 1, high: int = 5) -> DataFrame:
+    return (
+        cube.where(F.col("rooms").between(low, high))
+        .groupBy("city", "rooms")
+        .agg(
+            _count(),
+            cube_mean("price").alias("avg_price"),
+            cube_mean("price_per_sqm").alias("avg_price_per_sqm"),
+            cube_mean("area").alias("avg_area"),
+        )
+    )
+
+
+def neighborhood_stats_from_cube(cube: DataFrame, min_listings: int = 5) -> DataFrame:
+    return (
+        cube.where(F.col("neighborhood").isNotNull())
+        .groupBy("city", "neighborhood")
+        .agg(cube_mean("price_per_sqm").alias("avg_price_per_sqm"), _count())
+        .where(F.col("listing_count") >= min_listings)
+    )

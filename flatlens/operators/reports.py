@@ -74,7 +74,13 @@ def top_neighborhoods(listings: DataFrame, k: int = 10, min_listings: int = 5) -
     Ties at the cut are all kept, so a city can return more than k rows. Rows
     come ordered by city, then rank; the rank itself is not output.
     """
-    ranked = rank_neighborhoods(neighborhood_stats(listings, min_listings))
+    return top_of(neighborhood_stats(listings, min_listings), k)
+
+
+def top_of(stats: DataFrame, k: int = 10) -> DataFrame:
+    """The k highest mean prices per m2 per city from neighborhood statistics, ties kept,
+    ordered by city then rank."""
+    ranked = rank_neighborhoods(stats)
     return (
         ranked.where(F.col("rank") <= k)
         .orderBy(F.col("city").asc_nulls_first(), "rank")

@@ -25,7 +25,14 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from flatlens.functions import month_start
 from flatlens.operators.cleaning import FEEDS, clean_all, clean_feed
-from flatlens.operators.cube import MARTS_FROM_CUBE, monthly_cube
+from flatlens.operators.cube import (
+    MARTS_FROM_CUBE,
+    city_stats_from_cube,
+    monthly_cube,
+    neighborhood_stats_from_cube,
+    report_cube,
+    room_stats_from_cube,
+)
 from flatlens.operators.marts import (
     PRICE_ANALYSIS_COLUMNS,
     building_type_analysis,
@@ -34,7 +41,7 @@ from flatlens.operators.marts import (
     room_price_comparison,
     time_series,
 )
-from flatlens.operators.reports import city_stats, order_report, room_stats, top_neighborhoods
+from flatlens.operators.reports import city_stats, order_report, room_stats, top_neighborhoods, top_of
 from flatlens.operators.staging import stage_listings
 from flatlens.schema import LISTING_COLUMNS
 from flatlens.sources.feeds import land_raw, read_batch
@@ -149,14 +156,28 @@ def build_reports(listings: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def reports_from_cube(cube: DataFrame) -> dict[str, DataFrame]:
+    """The three reports rolled up from :func:`report_cube` output, in their output order."""
+    return {
+        "city_stats": city_stats_from_cube(cube),
+        "room_stats": order_report(room_stats_from_cube(cube), "city", "rooms"),
+        "top_neighborhoods": top_of(neighborhood_stats_from_cube(cube)),
+    }
+
+
 def run_reports(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write city_stats, room_stats and top_neighborhoods from processed listings.
 
-    Each report replaces its earlier output under ``output_path``. Returns
-    one row per report with the number of rows written.
+    The listings are scanned once: they are aggregated into the report cube
+    (per city, neighborhood and room count, exact partial sums), checkpointed,
+    and the three reports roll up from it with the same values as computed
+    row by row. Each report replaces its earlier output under
+    ``output_path``. Returns one row per report with the number of rows
+    written.
     """
+    checkpoint_root(spark)
     listings = read_processed(spark, input_path).select(*LISTING_COLUMNS)
-    reports = build_reports(listings)
+    reports = reports_from_cube(report_cube(listings).checkpoint(eager=True))
     write_reports(reports, output_path)
     return _count_rows(spark, {n: join_path(output_path, n) for n in reports}, "report")
 
