@@ -1,4 +1,4 @@
-"""A monthly cube of exact partial sums that every mart rolls up from.
+"""Cubes of exact partial sums that the marts and the reports roll up from.
 
 Building the four marts straight from staged listings scans and shuffles the
 whole history four times. Instead, the history is aggregated once to one row
@@ -9,7 +9,8 @@ each measure, the three limb sums and the count that
 rolled up from the cube is identical, bit for bit, to the mart computed from
 the rows -- at the cost of one scan and one shuffle of partial aggregates.
 The cube is far smaller than the history (months x neighborhoods x labels,
-not listings), so the four roll-ups are cheap.
+not listings), so the four roll-ups are cheap. The three reports work the
+same way from a cube per (city, neighborhood, rooms).
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Marts rolled up from the monthly cube equal marts computed from the rows, exactly."""
+"""Marts and reports rolled up from their cubes equal those computed from the rows, exactly."""
 
 import pytest
 
