@@ -124,7 +124,10 @@ def run_cleaning(spark: SparkSession, data_date: Date | str, input_path: str, ou
     A missing feed fails the job before anything is written; the output
     replaces earlier output for the batch.
     """
-    parts = [clean_feed(read_batch(spark, input_path, FEEDS[c].city, data_date), FEEDS[c], data_date) for c in CITIES]
+    parts = [
+        clean_feed(read_batch(spark, input_path, FEEDS[c].city, data_date), FEEDS[c], data_date)
+        for c in CITIES
+    ]
     write_processed(reduce(DataFrame.unionByName, parts), output_path)
 
 
@@ -331,12 +334,13 @@ def refresh_marts(
         .withColumn("date", F.col("date").cast("date"))
         .select(*PRICE_ANALYSIS_COLUMNS)
     )
-    monthly_cols = [c for c in PRICE_ANALYSIS_COLUMNS if c not in ("prev_month_avg_price", "price_change_pct")]
+    lagged_cols = ("prev_month_avg_price", "price_change_pct")
+    monthly_cols = [c for c in PRICE_ANALYSIS_COLUMNS if c not in lagged_cols]
     kept = stored.where(~F.col("date").isin(month_values)).select(*monthly_cols)
     fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*monthly_cols)
     relagged = previous_month_price(kept.unionByName(fresh)).select(*PRICE_ANALYSIS_COLUMNS)
     keys = ["city", "neighborhood", "country", "building_type", "date"]
-    old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in ("prev_month_avg_price", "price_change_pct")])
+    old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in lagged_cols])
     cond = [relagged[k].eqNullSafe(old[k]) for k in keys]
     diff = (
         relagged.join(old, cond, "left")
