@@ -60,7 +60,8 @@ READ_ONLY_QUERIES = [
     "duplicate_load_audit", "listing_quality_profile", "building_type_vocabulary", "repeated_ids",
     "feed_parse_failures", "late_rows_report", "feed_batch_coverage", "approx_median_price_by_city",
     "approx_price_quartiles_by_neighborhood", "approx_distinct_ids_by_batch", "price_model_by_city",
-    "price_prediction", "union_feeds", "monthly_premium", "construction_premium_by_city",
+    "price_prediction", "price_prediction_accuracy", "union_feeds", "monthly_premium",
+    "construction_premium_by_city",
 ]
 
 
