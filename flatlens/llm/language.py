@@ -29,76 +29,102 @@ LONGEST_PIECE = 8
 LETTERS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_RUN)
 
 
-def vocabulary(path: str) -> dict[str, int]:
-    """Pieces of letters from a public sentencepiece model file, numbered from 1."""
+def codes(text: str, length: int) -> np.ndarray:
+    """A 64-bit code of each run of ``length`` characters, the last ones padded."""
+    letters = np.frombuffer(text.encode("utf-32-le") + bytes(4 * length), "<u4").astype(np.uint64)
+    total = np.zeros(len(text), np.uint64)
+    for k in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + letters[k : k + len(text)]
+    return total
+
+
+class Pieces:
+    """Pieces numbered from 1, found by the code of their letters."""
+
+    def __init__(self, pieces: list[str]):
+        self.size, self.tables = len(pieces) + 1, []
+        for length in range(1, LONGEST_PIECE + 1):
+            number = np.array([i + 1 for i, p in enumerate(pieces) if len(p) == length] or [-1])
+            code = np.array([codes(p, length)[0] for p in pieces if len(p) == length] or [0], np.uint64)
+            order = np.argsort(code)
+            self.tables.append((code[order], number[order]))
+
+    def find(self, text: str, length: int) -> np.ndarray:
+        """The piece of ``length`` characters at each place of the text, -1 for none."""
+        known, number = self.tables[length - 1]
+        wanted = codes(text, length)
+        place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        return np.where(known[place] == wanted, number[place], -1)
+
+
+def vocabulary(path: str) -> Pieces:
+    """Pieces of letters from a public sentencepiece model file."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
     letters = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and re.fullmatch(rf"{WORD_START}?[^\W\d_]*", p) and p)
-    return {p: i + 1 for i, p in enumerate(letters)}
+    return Pieces(letters)
 
 
 class Lattice:
-    """All segmentations of some words: ``piece[w, e, k]`` ends word w's first e characters with k.
+    """All ways to cut some words into pieces.
 
-    Number 0 stands for a single character outside the vocabulary, the last one for no piece.
+    ``steps`` goes through the words from left to right: for each end and begin,
+    the words that have a piece between them, and the pieces. Number 0 stands for any
+    single character outside the vocabulary.
     """
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        marked = [WORD_START + w for w in words]
-        self.length = np.array([len(w) for w in marked])
-        self.none, longest = len(pieces) + 1, max(map(len, marked))
-        self.piece = np.full((len(words), longest + 1, LONGEST_PIECE + 1), self.none)
-        get, rows = pieces.get, []
-        for n, w in enumerate(marked):
-            for e in range(1, len(w) + 1):
-                for k in range(1, min(e, LONGEST_PIECE) + 1):
-                    found = get(w[e - k : e], 0 if k == 1 else None)
-                    if found is not None:
-                        rows.append((n, e, k, found))
-        n, e, k, found = np.array(rows).T
-        self.piece[n, e, k] = found
+    def __init__(self, words: list[str], pieces: Pieces):
+        self.length, self.words = np.array([len(w) + 1 for w in words]), np.arange(len(words))
+        text = "".join([f"{WORD_START}{w} " for w in words])
+        word = np.repeat(self.words, self.length + 1)
+        begin = np.arange(len(text)) - np.repeat(np.cumsum(self.length + 1) - self.length - 1, self.length + 1)
+        steps = []
+        for k in range(1, LONGEST_PIECE + 1):
+            piece = pieces.find(text, k)
+            if k == 1:
+                piece[(piece < 0) & (begin < self.length[word])] = 0
+            at = np.nonzero(piece >= 0)[0]
+            steps.append(np.stack([begin[at] + k, begin[at], word[at], piece[at]]))
+        steps = np.concatenate(steps, axis=1)
+        steps = steps[:, np.lexsort(steps[1::-1])]
+        cuts = np.nonzero(np.any(np.diff(steps[:2]), axis=0))[0] + 1
+        self.steps = [(s[0, 0], s[1, 0], s[2], s[3]) for s in np.split(steps, cuts, axis=1)]
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
-        """``[w, e, language]``: probability of each word's first e characters."""
-        words, ends, _ = self.piece.shape
-        total = np.zeros((words, ends, chance.shape[1]))
-        total[:, 0] = 1
-        for e in range(1, ends):
-            for k in range(1, min(e, LONGEST_PIECE) + 1):
-                total[:, e] += total[:, e - k] * chance[self.piece[:, e, k]]
+        """``[end, word, language]``: probability of each word's first characters."""
+        total = np.zeros((self.length.max() + 1, len(self.words), chance.shape[1]))
+        total[0] = 1
+        for end, begin, word, piece in self.steps:
+            total[end, word] += total[begin, word] * chance[piece]
         return total
 
     def score(self, chance: np.ndarray) -> np.ndarray:
-        """``[w, language]``: log-probability of each word."""
-        return np.log(self.forward(chance)[np.arange(len(self.length)), self.length])
+        """``[word, language]``: log-probability of each word."""
+        return np.log(self.forward(chance)[self.length, self.words])
 
     def expected(self, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``[piece, language]``: expected uses of each piece, with word w seen ``counts[w]`` times."""
+        """``[piece, language]``: expected uses of each piece, each word being seen ``counts`` times."""
         ahead = self.forward(chance)
-        words, ends, languages = ahead.shape
-        rows = np.arange(words)
         behind = np.zeros_like(ahead)
-        behind[rows, self.length] = counts / ahead[rows, self.length]
-        used = np.zeros_like(chance)
-        for e in range(ends - 1, 0, -1):
-            for k in range(1, min(e, LONGEST_PIECE) + 1):
-                piece = self.piece[:, e, k]
-                step = behind[:, e] * chance[piece]
-                np.add.at(used, piece, ahead[:, e - k] * step)
-                behind[:, e - k] += step
-        return used
+        behind[self.length, self.words] = counts / ahead[self.length, self.words]
+        pieces, uses = [], []
+        for end, begin, word, piece in reversed(self.steps):
+            step = behind[end, word] * chance[piece]
+            behind[begin, word] += step
+            pieces.append(piece)
+            uses.append(ahead[begin, word] * step)
+        pieces, uses = np.concatenate(pieces), np.concatenate(uses)
+        return np.stack([np.bincount(pieces, u, len(chance)) for u in uses.T], axis=1)
 
 
 def _normalised(used: np.ndarray) -> np.ndarray:
-    """Probabilities from counts, with a tenth of a use added to each piece; the last row is no piece."""
-    chance = used + 0.1
-    chance[-1] = 0
-    return chance / chance.sum(0)
+    """Probabilities from counts, with a tenth of a use added to each piece."""
+    return (used + 0.1) / (used + 0.1).sum(0)
 
 
 def fit(
     labelled: DataFrame,
-    pieces: dict[str, int],
+    pieces: Pieces,
     text_col: str = "text",
     lang_col: str = "lang",
     id_col: str = "doc_id",
@@ -113,7 +139,7 @@ def fit(
     labelled = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
     languages = sorted(sizes)
-    chance = np.ones((len(pieces) + 2, len(languages)))
+    chance = np.ones((pieces.size, len(languages)))
     if not languages:
         return languages, chance
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, texts_per_language / sizes[k])])
@@ -150,7 +176,7 @@ def fit(
     return languages, chance
 
 
-def word_scores(words: list[str], pieces: dict[str, int], chance: np.ndarray) -> np.ndarray:
+def word_scores(words: list[str], pieces: Pieces, chance: np.ndarray) -> np.ndarray:
     """``[word, language]`` log-probabilities, and the number of letter runs in the last column."""
     runs = [LETTERS.findall(w) for w in words]
     distinct = sorted({r for found in runs for r in found}, key=len)
@@ -163,7 +189,7 @@ def word_scores(words: list[str], pieces: dict[str, int], chance: np.ndarray) ->
     return rows
 
 
-def detect(text: Column, languages: list[str], pieces: dict[str, int], chance: np.ndarray, session) -> Column:
+def detect(text: Column, languages: list[str], pieces: Pieces, chance: np.ndarray, session) -> Column:
     """A struct of ``lang_pred`` and ``score`` for each whole text.
 
     ``und`` with score 0 for texts that are NULL or have no letter. Of equally

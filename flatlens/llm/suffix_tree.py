@@ -1,6 +1,7 @@
 """Language-model scores of texts from a probabilistic suffix tree.
 
-The tree predicts a word letter by letter (in UTF-8 bytes), its closing space
+A word's probability mixes how often it was seen with what the tree expects. The
+tree predicts a word letter by letter (in UTF-8 bytes), its closing space
 included, from the longest known suffix of what stands before it in the word. It
 is grown level by level: a context is looked at only if it is frequent enough,
 and kept only if what follows it diverges from what follows its own suffix.
@@ -26,8 +27,8 @@ from flatlens.llm.words import WordMemory
 END = b"\n"
 SPACE = b" "
 SYMBOLS = 256
-#: A context and the symbol after it are packed into 64 bits.
-DEEPEST = 7
+#: Longest context. With the symbol after it, it has to fit into 64 bits.
+DEEPEST = 5
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -111,11 +112,11 @@ class SuffixTree:
         self.following[context] = {s: math.log((n + extra * math.exp(before[s])) / (total + extra)) for s, n in counts.items()}
         self.weight[context] = math.log(extra / (total + extra))
 
-    def word_score(self, word: bytes) -> float:
-        """Log10-probability of a word and its closing space, or of the end token."""
+    def word_chance(self, word: bytes) -> float:
+        """Probability of a word and its closing space, or of the end token."""
         spelled = SPACE + word + (b"" if word == END else SPACE)
         chances = (self.log_chance(spelled[max(0, i - DEEPEST) : i], spelled[i]) for i in range(1, len(spelled)))
-        return sum(chances) / math.log(10)
+        return math.exp(sum(chances))
 
 
 def grow(words: DataFrame, least_share: float = 1e-5, least_gain: float = 20.0, depth: int = DEEPEST) -> SuffixTree:
@@ -152,13 +153,17 @@ def score_texts(
     text_col: str = "text",
     common_share: float = 1e-6,
 ) -> DataFrame:
-    """One row per document with the tree's score and that of single words.
-
-    ``score`` is the tree's log10-probability of the text. ``base_score`` sums
-    log10((c + 0.5) / (N + 0.5 (V + 1))) over the tokens, where c is a token's
-    count, N (``train_tokens``) the number of tokens and V of different ones in
-    the rows where ``training`` holds. ``n_tokens`` and ``n_known`` count the
-    text's tokens, all and those with c > 0; the end of a text is a token.
+    """One row per document with the model's score and that of single words.
+
+    ``score`` is the model's log10-probability of the text: the sum over its tokens
+    of log10((c + S t) / (N + S)), where c is a token's count and N
+    (``train_tokens``) the number of tokens in the rows where ``training`` holds, S
+    the number of words seen once there, and t the tree's probability of the token.
+    All words never seen are one symbol with c = 0, whose t is what the tree leaves
+    to them. ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
+    the same symbols, with V different tokens.
+    ``n_tokens`` and ``n_known`` count the text's tokens, all and those with
+    c > 0; the end of a text is a token.
 
     Words with more than ``common_share`` of all tokens, at most 1 /
     ``common_share`` of them, are sent to every task with their counts; rarer
@@ -167,55 +172,65 @@ def score_texts(
     """
     spark = docs.sparkSession
     counts = saved(count_words(docs.where(training), text_col), "word_counts")
-    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    tokens, room = sizes["n"], sizes["n"] + 0.5 * (sizes["v"] + 1)
-    common = {bytes(r["word"]): r["n"] for r in counts.where(F.col("n") > common_share * tokens).toLocalIterator()}
-    model = spark.sparkContext.broadcast((grow(counts), common))
+    sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
+    tokens, different, once = sizes.first()
+    room, once = tokens + 0.5 * (different + 1), max(once, 1)
+    tree = spark.sparkContext.broadcast(grow(counts))
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = pa.array([tree.value.word_chance(w) for w in batch.column(0).to_pylist()], pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, chance], ["word", "n", "chance"])
+
+    chances = saved(counts.mapInArrow(expect, "word binary, n bigint, chance double"), "word_chances")
+    left = max(1e-12, 1 - (chances.agg(F.sum("chance")).first()[0] or 0))
+    unknown = math.log10(once * left / (tokens + once)), math.log10(0.5 / room)
+    known = chances.select(
+        "word",
+        "n",
+        F.log10((F.col("n") + once * F.col("chance")) / (tokens + once)).alias("word_score"),
+        F.log10((F.col("n") + 0.5) / room).alias("word_base"),
+    )
+    often = known.where(F.col("n") > common_share * tokens).toLocalIterator()
+    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["word_score"], r["word_base"], 1) for r in often})
     kind = docs.schema[id_col].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, often = model.value
-        base = lambda w: (math.log10((often[w] + 0.5) / room), 1) if w in often else (0, 0)
-        memory = WordMemory(lambda words: np.array([(tree.word_score(w), *base(w)) for w in words]).reshape(-1, 3))
+        memory = WordMemory(lambda words: np.array([common.value.get(w, (0, 0, 0)) for w in words], float).reshape(-1, 3))
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             texts = [words_of(t.as_py()) for t in batch.column(1)]
-            sums, rare = [], []
-            for words, rows in zip(texts, memory.rows(texts)):
-                sums.append(rows.sum(0))
-                rare.append(Counter(words[i] for i in np.nonzero(rows[:, 2] == 0)[0].tolist()))
-            sums = np.array(sums).reshape(-1, 3)
+            sums, rare = np.zeros((len(texts), 3)), []
+            for n, (words, rows) in enumerate(zip(texts, memory.rows(texts))):
+                sums[n] = rows.sum(0)
+                rare.append(Counter([words[i] for i in np.nonzero(rows[:, 2] == 0)[0].tolist()]))
             columns = [
                 pa.array(range(row, row + len(texts)), pa.int64()),
                 batch.column(0),
                 pa.array([len(t) for t in texts], pa.int64()),
-                pa.array(sums[:, 0]),
-                pa.array(sums[:, 1]),
-                pa.array(sums[:, 2].astype(np.int64)),
+                *map(pa.array, sums.T),
                 pa.array([list(r) for r in rare], pa.list_(pa.binary())),
-                pa.array([list(r.values()) for r in rare], pa.list_(pa.int64())),
+                pa.array([list(r.values()) for r in rare], pa.list_(pa.int32())),
             ]
             row += len(texts)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "score", "base", "known", "words", "times"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "score", "base", "known", "word", "times"])
 
-    schema = f"row bigint, id {kind}, n_tokens bigint, score double, base double, known bigint, words array<binary>, times array<bigint>"
+    schema = f"row bigint, id {kind}, n_tokens bigint, score double, base double, known double, word array<binary>, times array<int>"
     scored = saved(docs.select(id_col, text_col).mapInArrow(score, schema), "text_scores")
-    rare = scored.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times")
-    seen = counts.where(F.col("n") <= common_share * tokens).withColumnRenamed("word", "words")
-    n = F.coalesce("n", F.lit(0))
-    rare = (
-        rare.join(seen, "words", "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.log10((n + 0.5) / room)).alias("rare_base"),
-            F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        )
+    rare = scored.select("row", F.inline(F.arrays_zip("word", "times")))
+    rare = rare.join(known.where(F.col("n") <= common_share * tokens), "word", "left")
+    total = lambda value: F.sum(F.col("times") * value)
+    rare = rare.groupBy("row").agg(
+        total(F.coalesce("word_score", F.lit(unknown[0]))).alias("rare_score"),
+        total(F.coalesce("word_base", F.lit(unknown[1]))).alias("rare_base"),
+        total(F.col("n").isNotNull().cast("int")).alias("rare_known"),
     )
-    return scored.drop("words", "times").join(rare, "row", "left").select(
+    both = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    return scored.select("row", "id", "n_tokens", "score", "base", "known").join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        both("known", "rare_known").cast("bigint").alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
-        "score",
+        both("base", "rare_base").alias("base_score"),
+        both("score", "rare_score").alias("score"),
     )
