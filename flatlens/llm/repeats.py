@@ -131,10 +131,11 @@ def repeated_spans(docs: DataFrame, window: int, id_col: str = "doc_id", text_co
 
     place = F.xxhash64("id", "text_hash", "start")
     folded = paths.groupBy("minimizer", "path").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-    paths = saved(paths.join(folded, ["minimizer", "path"]), "counted_paths")
-    whole = paths.where("n > 1").select("id", "text_hash", "start", F.size("edges").alias("length"))
-    single = paths.where((F.col("n") == 1) | (F.col("first") == place))
-    single = single.select("id", "text_hash", "minimizer", "n", "start", F.posexplode("edges").alias("i", "edge"))
+    counted = paths.select("*", F.size("edges").alias("length")).join(folded, ["minimizer", "path"])
+    counted = counted.withColumn("edges", F.when((F.col("n") == 1) | (F.col("first") == place), F.col("edges")))
+    counted = saved(counted.drop("path", "first"), "counted_paths")
+    whole = counted.where("n > 1").select("id", "text_hash", "start", "length")
+    single = counted.select("id", "text_hash", "minimizer", "n", "start", F.posexplode("edges").alias("i", "edge"))
     shared = single.groupBy("minimizer", "edge").agg(F.count("*").alias("times")).where("times > 1").drop("times")
     branches = single.where("n = 1").join(shared, ["minimizer", "edge"])
     branches = branches.select("id", "text_hash", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("length"))

@@ -119,7 +119,7 @@ class SuffixTree:
         return math.exp(sum(chances))
 
 
-def grow(words: DataFrame, least_share: float = 1e-5, least_gain: float = 20.0, depth: int = DEEPEST) -> SuffixTree:
+def grow(words: DataFrame, least_share: float = 1e-4, least_gain: float = 20.0, depth: int = DEEPEST) -> SuffixTree:
     """The tree of a table of ``word`` and ``n``.
 
     Contexts that precede less than ``least_share`` of all symbols are not looked
