@@ -1,59 +1,61 @@
-"""Exact, order-independent means that stay cheap at any scale.
+"""Means that keep every value and do not depend on how rows are partitioned.
 
 A floating-point ``avg`` depends on the order in which partial sums meet, so
 the same data split differently across tasks can give means that differ in
 the last bits -- enough to break rank ties and make reruns disagree. Here
-each value is first fixed to a whole number of millionths,
-``q = floor(x * 10^6 + 0.5)``, and the ``q`` are summed exactly, so the mean
-is the same whatever the partitioning.
-
-The exact sum uses plain ``bigint`` aggregation (fast, whole-stage
-compiled, map-side combined): ``q`` is split into three 21-bit limbs whose
-separate sums cannot overflow below about 4 * 10^12 rows per group (ANSI
-mode would raise, not wrap, past that). The limbs are recombined once per
-group as a DECIMAL(38, 0) and divided by 10^6 and by the count.
-
-Values whose magnitude reaches 9 * 10^12 (so that ``q`` would not fit a
-bigint) and NaN are left out of the mean.
+each value is cut at 2^-20 into a whole number of such units and a rest. The
+units are summed exactly, in three 21-bit limbs that plain ``bigint``
+aggregation handles fast and combines before the shuffle, below about
+4 * 10^12 rows per group. The rests are summed as doubles; they are so small
+that the order of their sum does not reach the last bits of the mean.
+
+Values from 2^42 on, infinities and NaN go into the sum of doubles whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flatlens.functions.parsing import _col
 
-SCALE = 1_000_000.0
+UNITS = float(1 << 20)
 LIMB_BITS = 21
 _MASK = (1 << LIMB_BITS) - 1
 _WIDE = DecimalType(38, 0)
 
 
-def fixed_point(c: Column | str) -> Column:
-    """The value in whole millionths, rounded half up, as BIGINT (NULL if out of range)."""
-    v = _col(c).cast("double") * F.lit(SCALE)
-    return F.when(F.abs(v) < F.lit(9.0e18), F.floor(v + F.lit(0.5)))
-
-
-def exact_sum(q: Column) -> Column:
-    """Aggregate: the exact sum of BIGINT ``q`` as DECIMAL(38, 0), via three limb sums."""
-    high = F.sum(F.shiftright(q, 2 * LIMB_BITS)).cast(_WIDE)
-    mid = F.sum(F.shiftright(q, LIMB_BITS).bitwiseAND(F.lit(_MASK))).cast(_WIDE)
-    low = F.sum(q.bitwiseAND(F.lit(_MASK))).cast(_WIDE)
-    return high * F.lit(1 << (2 * LIMB_BITS)) + mid * F.lit(1 << LIMB_BITS) + low
+def _parts(c: Column | str) -> dict[str, Column]:
+    """The summands of a value: three limbs of its units, the rest, and 1 if it is there."""
+    v = _col(c).cast("double")
+    units = F.when(F.abs(v) < F.lit(float(1 << 42)), F.floor(v * F.lit(UNITS)))
+    return {
+        "high": F.shiftright(units, 2 * LIMB_BITS),
+        "mid": F.shiftright(units, LIMB_BITS).bitwiseAND(F.lit(_MASK)),
+        "low": units.bitwiseAND(F.lit(_MASK)),
+        "rest": v - F.coalesce(units.cast("double") / F.lit(UNITS), F.lit(0.0)),
+        "n": F.when(v.isNotNull(), 1),
+    }
 
 
-def from_fixed(total: Column, count: Column) -> Column:
-    """Mean from an exact sum of millionths and a count; NULL when the count is 0."""
-    return F.try_divide(total.cast("double") / F.lit(SCALE), count)
+def _mean(part: Callable[[str], Column]) -> Column:
+    """The mean from the total of each part; NULL when no value was there."""
+    units = (
+        part("high").cast(_WIDE) * F.lit(1 << (2 * LIMB_BITS))
+        + part("mid").cast(_WIDE) * F.lit(1 << LIMB_BITS)
+        + part("low").cast(_WIDE)
+    )
+    total = F.coalesce(units.cast("double") / F.lit(UNITS), F.lit(0.0)) + part("rest")
+    return F.try_divide(total, part("n"))
 
 
 def mean(c: Column | str) -> Column:
     """Aggregate: the mean of the non-NULL values as DOUBLE; NULL when there are none."""
-    q = fixed_point(c)
-    return from_fixed(exact_sum(q), F.count(q))
+    parts = _parts(c)
+    return _mean(lambda name: F.sum(parts[name]))
 
 
 def mean_if(cond: Column, c: Column | str) -> Column:
@@ -62,28 +64,22 @@ def mean_if(cond: Column, c: Column | str) -> Column:
 
 
 def partial_sums(c: Column | str, name: str) -> list[Column]:
-    """Aggregates: the three limb sums and the count of ``c`` as ``name__high``,
-    ``name__mid``, ``name__low`` and ``name__n``, to be merged later by
-    :func:`merged_mean` -- exactly, whatever the grouping in between."""
-    q = fixed_point(c)
-    return [
-        F.sum(F.shiftright(q, 2 * LIMB_BITS)).alias(f"{name}__high"),
-        F.sum(F.shiftright(q, LIMB_BITS).bitwiseAND(F.lit(_MASK))).alias(f"{name}__mid"),
-        F.sum(q.bitwiseAND(F.lit(_MASK))).alias(f"{name}__low"),
-        F.count(q).alias(f"{name}__n"),
-    ]
+    """Aggregates: the totals of the parts of ``c`` as ``name__high`` and so on, to
+    be merged later by :func:`merged_mean`, whatever the grouping in between."""
+    return [F.sum(part).alias(f"{name}__{suffix}") for suffix, part in _parts(c).items()]
+
 
+def merged_mean(
+    name: str, cond: Column | None = None, total: Callable[[Column], Column] = F.sum
+) -> Column:
+    """The mean over rows of :func:`partial_sums` (where ``cond`` holds).
 
-def merged_mean(name: str, cond: Column | None = None) -> Column:
-    """Aggregate over rows of :func:`partial_sums`: the exact mean (where ``cond`` holds)."""
+    ``total`` adds up a column: an aggregate, a window sum, or nothing for the
+    mean of a single row.
+    """
 
     def part(suffix: str) -> Column:
         c = F.col(f"{name}__{suffix}")
-        return F.sum(c if cond is None else F.when(cond, c))
+        return total(c if cond is None else F.when(cond, c))
 
-    total = (
-        part("high").cast(_WIDE) * F.lit(1 << (2 * LIMB_BITS))
-        + part("mid").cast(_WIDE) * F.lit(1 << LIMB_BITS)
-        + part("low").cast(_WIDE)
-    )
-    return from_fixed(total, part("n"))
+    return _mean(part)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.functions import mean, month_start, safe_ratio
-from flatlens.functions.stats import exact_sum, fixed_point, from_fixed
+from flatlens.functions.stats import merged_mean, partial_sums
 from flatlens.operators.marts import group_by
 from flatlens.operators.reports import rank_neighborhoods
 from flatlens.operators.staging import filter_located, filter_rooms
@@ -89,20 +89,19 @@ def affordability_index(staged: DataFrame, low: int = 1, high: int = 5) -> DataF
     city's exact sum and count, summed over a window of one row per
     city -- no second pass over the listings.
     """
-    q = fixed_point("price")
     per_city = (
         filter_rooms(staged, low, high)
         .withColumn("date", month_start("date"))
         .groupBy("city", "rooms", "date")
-        .agg(exact_sum(q).alias("_sum"), F.count(q).alias("_n"))
+        .agg(*partial_sums("price", "price"))
     )
     pooled = Window.partitionBy("rooms", "date")
     return per_city.select(
         "city",
         "rooms",
         "date",
-        from_fixed(F.col("_sum"), F.col("_n")).alias("avg_price"),
-        from_fixed(F.sum("_sum").over(pooled), F.sum("_n").over(pooled)).alias("all_city_avg_price"),
+        merged_mean("price", total=lambda c: c).alias("avg_price"),
+        merged_mean("price", total=lambda c: F.sum(c).over(pooled)).alias("all_city_avg_price"),
     ).withColumn("affordability_index", safe_ratio("all_city_avg_price", "avg_price"))
 
 

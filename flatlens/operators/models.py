@@ -15,25 +15,27 @@ def price_model_by_city(staged: DataFrame) -> DataFrame:
     """Per city, ordinary least squares of price on area with an intercept.
 
     slope = cov(area, price) / var(area); intercept = mean(price) - slope x
-    mean(area); r2 = corr(area, price)^2. All three are NULL for a city with
-    fewer than two rows or a single distinct area.
+    mean(area); r2 = cov^2 / (var(area) x var(price)). All three are NULL for a
+    city with fewer than two rows or a single distinct area; r2 also when all
+    prices are equal.
     """
     fitted = staged.groupBy("city").agg(
         F.count(F.lit(1)).alias("rows"),
         F.covar_pop("area", "price").alias("_cov"),
         F.var_pop("area").alias("_var"),
-        F.corr("area", "price").alias("_corr"),
+        F.var_pop("price").alias("_var_price"),
         F.avg("price").alias("_mean_price"),
         F.avg("area").alias("_mean_area"),
     )
     ok = (F.col("rows") >= 2) & (F.col("_var") > 0)
-    slope = F.col("_cov") / F.col("_var")
+    slope = F.try_divide(F.col("_cov"), F.col("_var"))
+    r2 = F.try_divide(F.col("_cov") * F.col("_cov"), F.col("_var") * F.col("_var_price"))
     return fitted.select(
         "city",
         "rows",
         F.when(ok, slope).alias("slope"),
         F.when(ok, F.col("_mean_price") - slope * F.col("_mean_area")).alias("intercept"),
-        F.when(ok, F.col("_corr") * F.col("_corr")).alias("r2"),
+        F.when(ok, r2).alias("r2"),
     )
 
 

@@ -3,8 +3,7 @@
 Each ``sql/<name>.sql`` states the result of the query of that name in
 DuckDB's dialect over the tables registered as views under their names
 (``apartment_prices``, ``tbilisi_feed``, ``yerevan_feed``, ``baku_feed``).
-They are independent restatements used to check the Spark plans; means are
-written the same order-independent way as :mod:`flatlens.functions.stats`.
+They are independent restatements used to check the Spark plans.
 """
 
 from __future__ import annotations

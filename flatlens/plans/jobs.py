@@ -85,7 +85,7 @@ def _date(d: Date | str):
 def _count_rows(spark: SparkSession, paths: Mapping[str, str], label: str) -> DataFrame:
     """One row per written table: its name and its row count, read back from storage."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        spark.read.schema("city string").parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias(label), "rows"
         )
         for name, path in paths.items()
@@ -423,6 +423,7 @@ def land_raw_feeds(
     landed = (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
         .schema(StructType([StructField("_any", StringType())]))
         .csv(join_path(raw_root, "*", "*_apartments_*.csv"))
         .select(F.input_file_name().alias("_file"))

@@ -12,13 +12,11 @@ WITH staged AS (
   WHERE price > 0 AND area > 0
 ), monthly AS (
   SELECT * REPLACE (CAST(date_trunc('month', date) AS DATE) AS date) FROM staged
-), agg AS (
-  SELECT city, rooms, date, SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS s, COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS n
-  FROM monthly WHERE rooms BETWEEN 1 AND 5 GROUP BY city, rooms, date
+), priced AS (
+  SELECT * FROM monthly WHERE rooms BETWEEN 1 AND 5
 ), pooled AS (
-  SELECT city, rooms, date,
-    CAST(CAST(s AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(n, 0) AS avg_price,
-    CAST(CAST(SUM(s) OVER (PARTITION BY rooms, date) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(SUM(n) OVER (PARTITION BY rooms, date), 0) AS all_city_avg_price
-  FROM agg
+  SELECT c.city, c.rooms, c.date, c.avg_price, a.all_city_avg_price
+  FROM (SELECT city, rooms, date, FAVG(price) AS avg_price FROM priced GROUP BY ALL) c
+  JOIN (SELECT rooms, date, FAVG(price) AS all_city_avg_price FROM priced GROUP BY ALL) a USING (rooms, date)
 )
 SELECT *, all_city_avg_price / NULLIF(avg_price, 0) AS affordability_index FROM pooled

@@ -1,7 +1,7 @@
 -- Row counts of the three written reports.
 WITH stats AS (
 SELECT city, neighborhood,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm,
+  FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm,
   COUNT(*) AS listing_count
 FROM apartment_prices
 WHERE neighborhood IS NOT NULL

@@ -11,7 +11,7 @@ WITH staged AS (
   FROM apartment_prices
   WHERE price > 0 AND area > 0
 ), g AS (
-  SELECT city, neighborhood, CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm, COUNT(*) AS listing_count
+  SELECT city, neighborhood, FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm, COUNT(*) AS listing_count
   FROM staged WHERE neighborhood IS NOT NULL GROUP BY city, neighborhood HAVING COUNT(*) >= 5
 ), ranked AS (
   SELECT *, CAST(RANK() OVER (PARTITION BY city ORDER BY avg_price_per_sqm ASC NULLS LAST) AS INTEGER) AS value_rank

@@ -15,12 +15,12 @@ WITH staged AS (
 )
 SELECT city, country, building_type, date,
   COUNT(*) AS listing_count,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(area AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(area AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(area AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(area AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_area,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(rooms AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(rooms AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(rooms AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(rooms AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_rooms,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(floor AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(floor AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(floor AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(floor AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_floor,
-  (CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0))
-    / NULLIF(CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0), 0) AS new_vs_old_premium
+  FAVG(CAST(price AS DOUBLE)) AS avg_price,
+  FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm,
+  FAVG(CAST(area AS DOUBLE)) AS avg_area,
+  FAVG(CAST(rooms AS DOUBLE)) AS avg_rooms,
+  FAVG(CAST(floor AS DOUBLE)) AS avg_floor,
+  (FAVG(CAST(CASE WHEN building_type = 'New construction' THEN price_per_sqm END AS DOUBLE)))
+    / NULLIF(FAVG(CAST(CASE WHEN building_type = 'Old construction' THEN price_per_sqm END AS DOUBLE)), 0) AS new_vs_old_premium
 FROM monthly
 GROUP BY city, country, building_type, date

@@ -17,6 +17,6 @@ WITH staged AS (
   FROM staged WHERE neighborhood IS NOT NULL
 )
 SELECT city, canonical_name, COUNT(DISTINCT neighborhood) AS spellings, COUNT(*) AS listing_count,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm
+  FAVG(CAST(price AS DOUBLE)) AS avg_price,
+  FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm
 FROM n GROUP BY city, canonical_name

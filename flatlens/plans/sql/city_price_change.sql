@@ -14,8 +14,8 @@ WITH staged AS (
   SELECT * REPLACE (CAST(date_trunc('month', date) AS DATE) AS date) FROM staged
 ), agg AS (
   SELECT city, date, COUNT(*) AS listing_count,
-    CAST(CAST(SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price,
-    CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm
+    FAVG(CAST(price AS DOUBLE)) AS avg_price,
+    FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm
   FROM monthly GROUP BY city, date
 ), lagged AS (
   SELECT *, LAG(avg_price) OVER (PARTITION BY city ORDER BY date) AS prev_month_avg_price FROM agg

@@ -1,11 +1,11 @@
 -- Per-city report over unfiltered listings.
 SELECT city,
   COUNT(*) AS listing_count,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price,
+  FAVG(CAST(price AS DOUBLE)) AS avg_price,
   MIN(price) AS min_price,
   MAX(price) AS max_price,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(area AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(area AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(area AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(area AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_area,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(rooms AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(rooms AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(rooms AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(rooms AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_rooms
+  FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm,
+  FAVG(CAST(area AS DOUBLE)) AS avg_area,
+  FAVG(CAST(rooms AS DOUBLE)) AS avg_rooms
 FROM apartment_prices
 GROUP BY city

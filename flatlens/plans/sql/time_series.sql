@@ -14,15 +14,15 @@ WITH staged AS (
   SELECT * REPLACE (CAST(date_trunc('month', date) AS DATE) AS date) FROM staged
 )
 SELECT city, country, building_type, date,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(price_per_sqm AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(price_per_sqm AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_per_sqm,
+  FAVG(CAST(price AS DOUBLE)) AS avg_price,
+  FAVG(CAST(price_per_sqm AS DOUBLE)) AS avg_price_per_sqm,
   COUNT(*) AS listing_count,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN rooms = 1 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 1 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN rooms = 1 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 1 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_1_room,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN rooms = 2 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 2 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN rooms = 2 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 2 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_2_rooms,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN rooms = 3 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 3 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN rooms = 3 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms = 3 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_3_rooms,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN rooms > 3 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms > 3 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN rooms > 3 THEN price END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN rooms > 3 THEN price END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_4plus_rooms,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN floor_position = 'Ground floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'Ground floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN floor_position = 'Ground floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'Ground floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_ground_floor,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN floor_position = 'Middle floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'Middle floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN floor_position = 'Middle floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'Middle floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_middle_floor,
-  CAST(CAST(SUM(CASE WHEN abs(CAST(CASE WHEN floor_position = 'High floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'High floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END) AS VARCHAR) AS DOUBLE) / 1e6 / NULLIF(COUNT(CASE WHEN abs(CAST(CASE WHEN floor_position = 'High floor' THEN price_per_sqm END AS DOUBLE) * 1e6) < 9.0e18 THEN CAST(FLOOR(CAST(CASE WHEN floor_position = 'High floor' THEN price_per_sqm END AS DOUBLE) * 1e6 + 0.5) AS BIGINT) END), 0) AS avg_price_high_floor
+  FAVG(CAST(CASE WHEN rooms = 1 THEN price END AS DOUBLE)) AS avg_price_1_room,
+  FAVG(CAST(CASE WHEN rooms = 2 THEN price END AS DOUBLE)) AS avg_price_2_rooms,
+  FAVG(CAST(CASE WHEN rooms = 3 THEN price END AS DOUBLE)) AS avg_price_3_rooms,
+  FAVG(CAST(CASE WHEN rooms > 3 THEN price END AS DOUBLE)) AS avg_price_4plus_rooms,
+  FAVG(CAST(CASE WHEN floor_position = 'Ground floor' THEN price_per_sqm END AS DOUBLE)) AS avg_price_ground_floor,
+  FAVG(CAST(CASE WHEN floor_position = 'Middle floor' THEN price_per_sqm END AS DOUBLE)) AS avg_price_middle_floor,
+  FAVG(CAST(CASE WHEN floor_position = 'High floor' THEN price_per_sqm END AS DOUBLE)) AS avg_price_high_floor
 FROM monthly
 GROUP BY city, country, building_type, date

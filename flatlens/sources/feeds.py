@@ -198,4 +198,4 @@ def discover_feed(spark: SparkSession, root: str, preferred: str | None = None)
         if first is None:
             raise FileNotFoundError(f"no CSV file under {root}")
         chosen = first["feed"]
-    return read_feed(spark, chosen)
+    return read_feed(spark, chosen, multi_line=True)

@@ -164,7 +164,7 @@ def stream_quarantine_invalid(
         .start(quarantine_path)
     )
     _run(query)
-    stored = spark.read.parquet(quarantine_path).withColumn("date", F.col("date").cast("date"))
+    stored = spark.read.schema(rejected.schema).parquet(quarantine_path)
     return stored.select(*LISTING_COLUMNS, "reason")
 
 

@@ -54,3 +54,17 @@ def norm(v):
 
 def as_multiset(rows, drop=()):
     return sorted(tuple(norm(v) for i, v in enumerate(r) if i not in drop) for r in rows)
+
+
+def assert_same_rows(got, want, drop=()):
+    """Equal multisets of rows, with doubles equal to one part in a billion."""
+
+    def key(row):
+        return [f"{v:.6g}" if isinstance(v, float) else repr(v) for v in row]
+
+    got, want = (sorted((tuple(v for i, v in enumerate(r) if i not in drop) for r in rows), key=key) for rows in (got, want))
+    assert len(got) == len(want)
+    for a, b in zip(got, want):
+        for x, y in zip(a, b, strict=True):
+            close = isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-9)
+            assert close or norm(x) == norm(y), (a, b)

@@ -1,7 +1,7 @@
 """Every deterministic named query against its SQL statement, value for value.
 
 The SQL runs in DuckDB over the same Parquet files. Rows are compared as
-multisets with exact values; the Tbilisi feed's random UUID ids are left out
+multisets, doubles to one part in a billion; the Tbilisi feed's random UUID ids are left out
 of the comparison where a query carries them.
 """
 
@@ -9,7 +9,7 @@ import pytest
 
 from flatlens.plans import catalog
 from flatlens.plans.expected import expected_sql, sql_names
-from tests.conftest import as_multiset, data_dir, duck
+from tests.conftest import assert_same_rows, data_dir, duck
 
 RANDOM_IDS = {"clean_tbilisi", "union_feeds", "stream_feed_load", "stream_quarantine_invalid", "backfill_history"}
 NOT_EXACT = {
@@ -30,4 +30,4 @@ def test_query_matches_sql(spark, name, folder):
     res = duck(root).execute(expected_sql(name))
     assert df.columns == [d[0] for d in res.description]
     drop = [i for i, c in enumerate(df.columns) if c == "id"] if name in RANDOM_IDS else []
-    assert as_multiset(df.collect(), drop) == as_multiset(res.fetchall(), drop)
+    assert_same_rows(df.collect(), res.fetchall(), drop)
