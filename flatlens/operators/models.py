@@ -39,63 +39,68 @@ def price_model_by_city(staged: DataFrame) -> DataFrame:
     )
 
 
-# Segments the predictor backs off through, most specific first.
+SEGMENT_KEYS = ("city", "neighborhood", "size_category", "building_type")
+# Segments the predictor backs off through, most specific first; the last holds all listings.
 PREDICTION_LEVELS = (
     ("city", "neighborhood", "size_category", "building_type"),
     ("city", "neighborhood", "size_category"),
     ("city", "neighborhood"),
     ("city", "size_category"),
     ("city",),
+    (),
 )
 
 
+def _level_id(level: tuple[str, ...]) -> int:
+    """What ``grouping_id`` gives for a level: one bit for each key it leaves out."""
+    return int("".join("01"[k not in level] for k in SEGMENT_KEYS), 2)
+
+
 def fit_price_per_sqm(train: DataFrame, accuracy: int = 5000, min_rows: int = 5) -> DataFrame:
     """Median price per m2 for every segment of every level in :data:`PREDICTION_LEVELS`.
 
-    Medians shrug off the absurd prices feeds contain. Segments with fewer
-    than ``min_rows`` rows are left out, so prediction backs off to a
-    broader segment. One row per (level, segment); all levels come from one
-    grouping-sets aggregation, a single pass over the training rows.
+    Medians shrug off the absurd prices feeds contain. Segments within a city
+    with fewer than ``min_rows`` rows are left out, so prediction backs off to a
+    broader segment; cities always answer. One row per (level, segment); all
+    levels come from one grouping-sets aggregation, a single pass over the
+    training rows.
     """
-    keys = ["city", "neighborhood", "size_category", "building_type"]
-    fitted = train.groupingSets([list(level) for level in PREDICTION_LEVELS], *keys).agg(
-        F.grouping_id(*keys).alias("level_id"),
+    fitted = train.groupingSets([list(level) for level in PREDICTION_LEVELS], *SEGMENT_KEYS).agg(
+        F.grouping_id(*SEGMENT_KEYS).alias("level_id"),
         F.count(F.lit(1)).alias("segment_rows"),
         F.percentile_approx("price_per_sqm", 0.5, accuracy).alias("ref_price_per_sqm"),
     )
-    return fitted.where(F.col("segment_rows") >= min_rows)
+    broad = F.col("level_id").isin(_level_id(("city",)), _level_id(()))
+    return fitted.where("ref_price_per_sqm IS NOT NULL").where(broad | (F.col("segment_rows") >= min_rows))
 
 
 def predict_prices(model: DataFrame, listings: DataFrame) -> DataFrame:
     """Predicted USD price = area x the median price per m2 of the most specific segment.
 
-    Each level is a left join on its keys (Spark picks broadcast or
-    sort-merge from the model's measured size); the first level that knows
-    the listing's segment wins. ``predicted_level`` names the level used.
+    The level that answers is settled once per distinct segment of the listings,
+    in one join with the model; the listings themselves are joined once.
+    ``predicted_level`` names the level used, ``all`` for that of all listings.
     """
-    keys = ["city", "neighborhood", "size_category", "building_type"]
-    out = listings
-    picks = []
-    for i, level in enumerate(PREDICTION_LEVELS):
-        gid = sum(1 << (len(keys) - 1 - keys.index(k)) for k in keys if k not in level)
-        ref = model.where(F.col("level_id") == gid).select(
-            *[F.col(k).alias(f"_k{i}_{k}") for k in level],
-            F.col("ref_price_per_sqm").alias(f"_ref{i}"),
-        )
-        cond = [out[k].eqNullSafe(ref[f"_k{i}_{k}"]) for k in level]
-        out = out.join(ref, cond, "left").drop(*[f"_k{i}_{k}" for k in level])
-        picks.append((f"_ref{i}", "+".join(level)))
-    ref_col = F.coalesce(*[F.col(c) for c, _ in picks])
-    level_col = None
-    for c, label in picks:
-        level_col = (
-            F.when(F.col(c).isNotNull(), label)
-            if level_col is None
-            else level_col.when(F.col(c).isNotNull(), label)
-        )
-    return out.withColumn("predicted_price", F.col("area") * ref_col).withColumn(
-        "predicted_level", level_col
-    ).drop(*[c for c, _ in picks])
+    level_struct = lambda order, level: F.struct(
+        F.lit(order).alias("_order"),
+        F.lit(_level_id(level)).alias("_level_id"),
+        F.lit("+".join(level) or "all").alias("predicted_level"),
+        *[(F.col(f"_{k}") if k in level else F.lit(None).cast("string")).alias(f"_asked_{k}") for k in SEGMENT_KEYS],
+    )
+    segments = listings.select(*[F.col(k).alias(f"_{k}") for k in SEGMENT_KEYS]).distinct()
+    levels = F.array(*[level_struct(n, level) for n, level in enumerate(PREDICTION_LEVELS)])
+    asked = segments.select("*", F.inline(levels))
+    known = model.select("level_id", "ref_price_per_sqm", *[F.col(k).alias(f"_known_{k}") for k in SEGMENT_KEYS])
+    same = [F.col(f"_asked_{k}").eqNullSafe(F.col(f"_known_{k}")) for k in SEGMENT_KEYS]
+    answers = asked.join(known, [F.col("_level_id") == F.col("level_id"), *same])
+    best = F.min_by(F.struct("ref_price_per_sqm", "predicted_level"), "_order").alias("_best")
+    answers = answers.groupBy(*[f"_{k}" for k in SEGMENT_KEYS]).agg(best)
+    priced = listings.join(answers, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SEGMENT_KEYS], "left")
+    return priced.select(
+        *listings.columns,
+        (F.col("area") * F.col("_best.ref_price_per_sqm")).alias("predicted_price"),
+        F.col("_best.predicted_level").alias("predicted_level"),
+    )
 
 
 def prediction_accuracy(predicted: DataFrame, accuracy: int = 10000) -> DataFrame:

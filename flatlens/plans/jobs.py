@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flatlens.functions import month_start
 from flatlens.operators.cleaning import FEEDS, clean_all, clean_feed
@@ -213,7 +213,21 @@ def run_load(
     load_listings(reduce(DataFrame.unionByName, cleaned), history_path, mode)
 
 
-_PROGRESS_SCHEMA = StructType([StructField("date", DateType())])
+_PROGRESS_SCHEMA = "date date, rows bigint, content decimal(38,0)"
+
+
+def _contents(df: DataFrame, date_col: str) -> DataFrame:
+    """Per date, the number of rows and a checksum of them that ignores their order."""
+    values = F.xxhash64(*df.columns, *[F.isnull(c) for c in df.columns])
+    return df.groupBy(F.col(date_col).alias("date")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(values.cast("decimal(38,0)")).cast("decimal(38,0)").alias("content")
+    )
+
+
+def _stage_by_date(df: DataFrame, path: str) -> DataFrame:
+    """``df`` rewritten with one folder per batch date, each in few files, and read back."""
+    df.repartitionByRange("data_date", F.rand(17)).write.partitionBy("data_date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def backfill_history(
@@ -229,28 +243,26 @@ def backfill_history(
     shared checkpoint folder, so each group reads only its own dates' rows.
     Dates go in groups of ``dates_per_job``; each group is one job that swaps
     in its date partitions at commit, after which the group's dates are
-    appended to the progress table at ``progress_path``. A restart skips
-    recorded dates, and since every load replaces its partitions, rerunning
-    a group that was written but not yet recorded changes nothing. Dates on
-    which only some cities delivered rows load the rows they have; history
-    dates that no feed carries are left untouched. Returns the dates loaded
-    by this run.
+    appended to the progress table at ``progress_path``, with the number of their
+    feed rows and a checksum. A later run skips dates whose feed rows are still
+    those last recorded and loads the others again, so rows that land late are
+    not lost. Since every load replaces its partitions, rerunning a group that
+    was written but not yet recorded changes nothing. Dates on which only some
+    cities delivered rows load the rows they have; history dates that no feed
+    carries are left untouched. Returns the dates loaded by this run.
     """
     staging = work_path(spark, "backfill")
-    staged = {}
-    for name, df in feeds.items():
-        path = join_path(staging, name)
-        df.write.mode("overwrite").partitionBy("data_date").parquet(path)
-        staged[name] = spark.read.parquet(path)
-    all_dates = reduce(
-        DataFrame.unionByName, [df.select("data_date") for df in staged.values()]
-    ).distinct()
+    staged = {name: _stage_by_date(df, join_path(staging, name)) for name, df in feeds.items()}
+    found = reduce(DataFrame.unionByName, [_contents(df, "data_date") for df in staged.values()])
+    found = found.groupBy("date").agg(F.sum("rows").alias("rows"), F.sum("content").alias("content"))
+    found = {r["date"]: (r["rows"], r["content"]) for r in found.collect()}
     try:
-        done = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path)
-        todo = all_dates.join(done, all_dates["data_date"] == done["date"], "left_anti")
+        progress = spark.read.schema(f"{_PROGRESS_SCHEMA}, recorded_at timestamp").parquet(progress_path)
+        last = progress.groupBy("date").agg(F.max_by(F.struct("rows", "content"), "recorded_at").alias("last"))
+        done = {r["date"]: tuple(r["last"]) for r in last.collect()}
     except AnalysisException:  # no progress recorded yet: the table does not exist
-        todo = all_dates
-    pending = sorted(r["data_date"] for r in todo.collect())
+        done = {}
+    pending = sorted(d for d, content in found.items() if done.get(d) != content)
     for i in range(0, len(pending), dates_per_job):
         group = pending[i : i + dates_per_job]
         chosen = {
@@ -258,9 +270,8 @@ def backfill_history(
             for name, df in staged.items()
         }
         load_listings(clean_all(chosen), history_path, mode="replace")
-        spark.createDataFrame([(d,) for d in group], _PROGRESS_SCHEMA).write.mode("append").parquet(
-            progress_path
-        )
+        loaded = spark.createDataFrame([(d, *found[d]) for d in group], _PROGRESS_SCHEMA)
+        loaded.withColumn("recorded_at", F.current_timestamp()).write.mode("append").parquet(progress_path)
     return pending
 
 
@@ -297,6 +308,22 @@ def _month_end(month: str) -> Date:
     return Date.fromordinal(following.toordinal() - 1)
 
 
+def _replace_changed_months(rows: DataFrame, stored: DataFrame, path: str, cluster_by: tuple[str, ...]) -> None:
+    """Makes the months of ``stored``, a part of the mart at ``path``, hold exactly ``rows``.
+
+    Months that already do are left untouched. A month without rows any more
+    keeps an empty file.
+    """
+    spark = rows.sparkSession
+    new, old = [{r["date"]: (r["rows"], r["content"]) for r in _contents(df, "date").collect()} for df in (rows, stored)]
+    changed = [_date(month) for month in new if new[month] != old.get(month)]
+    if changed:
+        write_mart(rows.where(F.col("date").isin(changed)), path, cluster_by, months=True)
+    for month in old.keys() - new.keys():
+        none = spark.createDataFrame([], rows.drop("date").schema)
+        none.write.mode("overwrite").parquet(join_path(path, f"date={month}"))
+
+
 def refresh_marts(
     spark: SparkSession,
     history_path: str,
@@ -311,9 +338,9 @@ def refresh_marts(
     whose rows change are rewritten. For ``price_analysis`` a changed month
     can also change the previous-month figures of a later month: the series
     are re-lagged over the mart's own monthly rows, compared with what is
-    stored, and every month with a differing row is rewritten too. Reruns
-    with the same dates rewrite the same rows with the same values. Returns
-    one row per mart with its total row count.
+    stored, and every month with a differing row is rewritten too. Months whose
+    rows are all gone are emptied. A rerun with the same dates writes nothing.
+    Returns one row per mart with its total row count.
     """
     months = _months(dates)
     paths = {name: join_path(marts_root, name) for name in MART_BUILDERS}
@@ -326,36 +353,21 @@ def refresh_marts(
     checkpoint_root(spark)
     cube = monthly_cube(stage_listings(history)).checkpoint(eager=True)
 
-    for name in ("time_series", "room_price_comparison", "building_type_analysis"):
-        write_mart(MARTS_FROM_CUBE[name](cube), paths[name], MART_CLUSTER_KEYS[name], months=True)
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(paths[name]).select(*rows.columns)
 
-    stored = (
-        spark.read.parquet(paths["price_analysis"])
-        .withColumn("date", F.col("date").cast("date"))
-        .select(*PRICE_ANALYSIS_COLUMNS)
-    )
-    lagged_cols = ("prev_month_avg_price", "price_change_pct")
-    monthly_cols = [c for c in PRICE_ANALYSIS_COLUMNS if c not in lagged_cols]
-    kept = stored.where(~F.col("date").isin(month_values)).select(*monthly_cols)
-    fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*monthly_cols)
-    relagged = previous_month_price(kept.unionByName(fresh)).select(*PRICE_ANALYSIS_COLUMNS)
-    keys = ["city", "neighborhood", "country", "building_type", "date"]
-    old = stored.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in lagged_cols])
-    cond = [relagged[k].eqNullSafe(old[k]) for k in keys]
-    diff = (
-        relagged.join(old, cond, "left")
-        .where(
-            ~relagged["prev_month_avg_price"].eqNullSafe(F.col("_old_prev_month_avg_price"))
-            | ~relagged["price_change_pct"].eqNullSafe(F.col("_old_price_change_pct"))
-        )
-        .select(relagged["date"].alias("date"))
-        .distinct()
-    )
-    changed = sorted({str(r["date"]) for r in diff.collect()} | set(months))
-    rewrite = relagged.where(F.col("date").isin([F.lit(m).cast("date") for m in changed]))
-    # The rewrite reads the mart it replaces: cut the lineage first.
-    rewrite = rewrite.checkpoint(eager=True)
-    write_mart(rewrite, paths["price_analysis"], MART_CLUSTER_KEYS["price_analysis"], months=True)
+    for name in ("time_series", "room_price_comparison", "building_type_analysis"):
+        rows = MARTS_FROM_CUBE[name](cube)
+        before = stored(name, rows).where(F.col("date").isin(month_values))
+        _replace_changed_months(rows, before, paths[name], MART_CLUSTER_KEYS[name])
+
+    fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*PRICE_ANALYSIS_COLUMNS)
+    before = stored("price_analysis", fresh)
+    lagged = ("prev_month_avg_price", "price_change_pct")
+    monthly = before.where(~F.col("date").isin(month_values)).unionByName(fresh).drop(*lagged)
+    # The mart is read and replaced: cut the lineage first.
+    rows = previous_month_price(monthly).select(*PRICE_ANALYSIS_COLUMNS).checkpoint(eager=True)
+    _replace_changed_months(rows, before, paths["price_analysis"], MART_CLUSTER_KEYS["price_analysis"])
     return _count_rows(spark, paths, "mart")
 
 
@@ -407,9 +419,7 @@ def land_raw_feeds(
     for name in CITIES:
         if name not in feeds:
             continue
-        path = join_path(staging, name)
-        feeds[name].write.mode("overwrite").partitionBy("data_date").parquet(path)
-        staged = spark.read.parquet(path)
+        staged = _stage_by_date(feeds[name], join_path(staging, name))
         for r in staged.select("data_date").distinct().collect():
             work.append((name, staged, r["data_date"]))
 

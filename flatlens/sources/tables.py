@@ -11,12 +11,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date as Date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flatlens.schema import HISTORY_READ_SCHEMA, LISTING_COLUMNS, conform_listings
 from flatlens.storage import join_path
 
+LOAD_TAG = StructField("load_tag", StringType())
+
 
 def write_processed(df: DataFrame, path: str) -> None:
     """Write one processed batch, replacing any earlier output at ``path``."""
@@ -64,18 +68,20 @@ def write_clustered(
     writer.parquet(path)
 
 
-def load_listings(df: DataFrame, path: str, mode: str = "append") -> None:
+def load_listings(df: DataFrame, path: str, mode: str = "append", tag: str | None = None) -> None:
     """Load listings into the date-partitioned history at ``path``.
 
     ``append`` adds the rows (loading a batch twice doubles it); ``replace``
     swaps out exactly the date partitions present in ``df``, so running it
     twice gives the same history as once. Rows are conformed first: a NULL
-    city fails the whole load before anything is committed.
+    city fails the whole load before anything is committed. ``tag`` names the
+    load in the extra column ``load_tag``, by which its rows can be found again.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+    rows = conform_listings(df)
     write_clustered(
-        conform_listings(df),
+        rows if tag is None else rows.withColumn("load_tag", F.lit(tag)),
         path,
         partition_by="date",
         cluster_by=("city", "neighborhood"),
@@ -89,13 +95,18 @@ def read_listings(
     path: str,
     start: Date | str | None = None,
     end: Date | str | None = None,
+    tag: str | None = None,
 ) -> DataFrame:
     """Read the history, optionally only batch dates in [start, end].
 
     The bounds apply to the partition column, so only matching date folders
-    are listed and read. Columns come back in canonical order.
+    are listed and read. ``tag`` reads only the rows of the load of that name.
+    Columns come back in canonical order.
     """
-    df = spark.read.schema(HISTORY_READ_SCHEMA).parquet(path)
+    schema = HISTORY_READ_SCHEMA if tag is None else StructType([*HISTORY_READ_SCHEMA, LOAD_TAG])
+    df = spark.read.schema(schema).parquet(path)
+    if tag is not None:
+        df = df.where(F.col("load_tag") == tag)
     if start is not None:
         df = df.where(F.col("date") >= F.lit(str(start)).cast("date"))
     if end is not None:
@@ -103,6 +114,14 @@ def read_listings(
     return df.select(*LISTING_COLUMNS)
 
 
+def has_load(spark: SparkSession, path: str, tag: str) -> bool:
+    """Whether the history at ``path`` exists and has rows of the load named ``tag``."""
+    try:
+        return not read_listings(spark, path, tag=tag).isEmpty()
+    except AnalysisException:  # nothing was loaded yet: the history does not exist
+        return False
+
+
 def write_reports(reports: Mapping[str, DataFrame], root: str) -> None:
     """Write each report to ``root/<name>``, replacing earlier output."""
     for name, df in reports.items():

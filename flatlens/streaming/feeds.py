@@ -13,8 +13,8 @@ Sinks are chosen so a restart never loses or repeats a row:
   result table, so replaying a batch rewrites the same result;
 * the quarantine uses Spark's file sink, whose commit log makes appends
   exactly-once;
-* history appends go through ``foreachBatch`` with a commit marker per
-  batch id, written after the append, so a replayed batch is skipped.
+* history appends go through ``foreachBatch`` and name their batch in every
+  row, so a repeated batch adds only what is missing.
 """
 
 from __future__ import annotations
@@ -23,16 +23,14 @@ import os
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from flatlens.operators.cleaning import FEEDS, clean_feed
 from flatlens.operators.reports import city_stats
 from flatlens.operators.staging import invalid_reason, is_valid
-from flatlens.schema import LISTING_COLUMNS
-from flatlens.sources.tables import load_listings
+from flatlens.schema import HISTORY_READ_SCHEMA, LISTING_COLUMNS, conform_listings
+from flatlens.sources.tables import has_load, load_listings, read_listings
 from flatlens.storage import join_path
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
@@ -168,19 +166,27 @@ def stream_quarantine_invalid(
     return stored.select(*LISTING_COLUMNS, "reason")
 
 
-_MARKER_SCHEMA = StructType([StructField("batch_id", LongType())])
+def append_each_batch(spark: SparkSession, history_path: str, checkpoint: str):
+    """A ``foreachBatch`` function that appends every micro-batch to the history exactly once.
 
+    A batch is first written to the folder ``pending`` of the checkpoint, then
+    appended with its name in the extra column ``load_tag``. Only the first batch
+    of a run can be a repeated one. If the history already has rows of it, the
+    append was interrupted, and only those pending rows that are missing follow.
+    """
+    pending = join_path(checkpoint, "pending")
+    started = []
 
-def _append_once(spark: SparkSession, history_path: str, markers: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            seen = spark.read.schema(_MARKER_SCHEMA).parquet(markers)
-            if seen.where(F.col("batch_id") == batch_id).limit(1).collect():
-                return
-        except AnalysisException:  # no batch committed yet: the marker table does not exist
-            pass
-        load_listings(batch, history_path, mode="append")
-        spark.createDataFrame([(batch_id,)], _MARKER_SCHEMA).write.mode("append").parquet(markers)
+        tag = f"{checkpoint}#{batch_id}"
+        interrupted = not started and has_load(spark, history_path, tag)
+        started.append(batch_id)
+        if not interrupted:
+            conform_listings(batch).write.mode("overwrite").parquet(pending)
+        rows = spark.read.schema(HISTORY_READ_SCHEMA).parquet(pending)
+        if interrupted:
+            rows = rows.exceptAll(read_listings(spark, history_path, tag=tag))
+        load_listings(rows, history_path, mode="append", tag=tag)
 
     return write
 
@@ -203,6 +209,6 @@ def stream_feed_load(
     writer = (
         _cleaned(streams)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_append_once(spark, history_path, join_path(checkpoint, "appended")))
+        .foreachBatch(append_each_batch(spark, history_path, checkpoint))
     )
     _run(_trigger(writer, every).start())

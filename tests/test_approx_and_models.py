@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from flatlens.operators.models import fit_price_per_sqm, predict_prices
 from flatlens.plans import catalog
 from flatlens.plans.expected import expected_sql
 from tests.conftest import data_dir, duck
@@ -79,6 +80,19 @@ def test_price_prediction_beats_city_mean(spark, root):
     assert model_err.median() < naive_err.median()
 
 
+def test_every_listing_gets_a_price(spark):
+    columns = "city string, neighborhood string, size_category string, building_type string, area double, price_per_sqm double"
+    train = [("A", "x", "small", None, 1.0, 10.0)] + [("B", None, "small", "new", 1.0, 20.0)] * 5
+    asked = [("A", "x", "small", None, 2.0, 0.0), ("B", None, "small", "new", 2.0, 0.0), ("C", "y", "big", "old", 2.0, 0.0)]
+    model = fit_price_per_sqm(spark.createDataFrame(train, columns))
+    got = predict_prices(model, spark.createDataFrame(asked, columns)).collect()
+    assert {r.city: (r.predicted_price, r.predicted_level) for r in got} == {
+        "A": (20.0, "city"),
+        "B": (40.0, "city+neighborhood+size_category+building_type"),
+        "C": (40.0, "all"),
+    }
+
+
 def test_prediction_accuracy_summarises_the_held_out_errors(spark, root):
     pred = catalog.price_prediction(spark, root).toPandas()
     got = {(r.city, r.predicted_level): r for r in catalog.price_prediction_accuracy(spark, root).collect()}

@@ -112,6 +112,18 @@ def test_backfill_resumes_and_never_doubles(spark, root, feeds, scratch):
     assert as_multiset(once, [ID]) == as_multiset(want, [ID])
 
 
+def test_backfill_loads_late_rows_once(spark, feeds, day, scratch):
+    on_day = {n: df.where(F.col("data_date") == F.lit(day)) for n, df in feeds.items()}
+    first = {n: df.limit(3) for n, df in on_day.items()}
+    late = {**first, "baku": first["baku"].union(first["baku"].limit(1).withColumn("location", F.lit("Late")))}
+    run = lambda given: jobs.backfill_history(spark, given, f"{scratch}/history", f"{scratch}/progress")
+    assert run(first) == [day] and run(first) == []
+    assert run(late) == [day] and run(late) == []
+    rows = read_listings(spark, f"{scratch}/history")
+    assert rows.where("neighborhood = 'Late'").count() == 1
+    assert rows.count() == sum(df.count() for df in late.values())
+
+
 def test_compaction_keeps_rows_and_orders_files(spark, root, scratch):
     target = f"{scratch}/history"
     jobs.compact_history(spark, catalog.table_path(root, "apartment_prices"), target)
@@ -143,10 +155,23 @@ def test_refresh_equals_full_build(spark, root, scratch):
         a = spark.read.parquet(f"{marts}/{name}")
         b = spark.read.parquet(f"{scratch}/full/{name}").select(*a.columns)
         assert as_multiset(a.collect()) == as_multiset(b.collect()), name
-    # A rerun with the same dates changes nothing.
+    # A rerun with the same dates leaves every file as it is.
+    files = sorted(glob.glob(f"{marts}/*/date=*/*.parquet"))
     jobs.refresh_marts(spark, history, marts, changed)
-    a = spark.read.parquet(f"{marts}/price_analysis")
-    assert as_multiset(a.collect()) == as_multiset(spark.read.parquet(f"{scratch}/full/price_analysis").select(*a.columns).collect())
+    assert sorted(glob.glob(f"{marts}/*/date=*/*.parquet")) == files
+
+
+def test_refresh_drops_months_whose_rows_all_became_invalid(spark, root, scratch):
+    source = catalog.history(spark, root)
+    last = source.agg(F.max("date")).first()[0]
+    in_last_month = F.trunc("date", "month") == F.trunc(F.lit(last), "month")
+    history, marts = f"{scratch}/history", f"{scratch}/marts"
+    load_listings(source, history)
+    jobs.build_marts(spark, history, marts)
+    load_listings(source.where(in_last_month).withColumn("price", F.lit(-1.0)), history, mode="replace")
+    counts = {r.mart: r.rows for r in jobs.refresh_marts(spark, history, marts, [last]).collect()}
+    assert counts == {r.mart: r.rows for r in jobs.build_marts(spark, history, f"{scratch}/full").collect()}
+    assert spark.read.parquet(f"{marts}/price_analysis").where(in_last_month).isEmpty()
 
 
 def test_reports_are_written_in_order(spark, root, scratch):

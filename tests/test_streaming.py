@@ -1,5 +1,8 @@
 """Streaming loaders: results equal the batch answer, and restarts never double count."""
 
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +77,19 @@ def test_feed_load_resumes_without_loss_or_duplicates(spark, root, scratch):
     assert as_multiset(got, [ID]) == as_multiset(want, [ID])
 
 
+def test_a_repeated_batch_adds_only_what_is_missing(spark, root, scratch):
+    history, rows = f"{scratch}/history", catalog.history(spark, root)
+    append = lambda: streams.append_each_batch(spark, history, f"{scratch}/ckpt")
+    append()(rows, 7)
+    append()(rows, 7)
+    assert as_multiset(read_listings(spark, history).collect()) == as_multiset(rows.collect())
+    # As if the append had stopped before it moved its last file into place.
+    os.remove(max(glob.glob(f"{history}/date=*/*.parquet")))
+    assert read_listings(spark, history).count() < rows.count()
+    append()(rows, 7)
+    assert as_multiset(read_listings(spark, history).collect()) == as_multiset(rows.collect())
+
+
 def test_quarantine_is_written_once(spark, root, scratch):
     tables = catalog.feed_tables(spark, root)
     live = {n: streams.feed_stream(spark, catalog.table_path(root, f"{n}_feed")) for n in jobs.CITIES}
