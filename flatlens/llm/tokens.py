@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Every document ends with this id.
 END = (2).to_bytes(4, "little")
+#: Latin letters, each with one lower-case form, and the punctuation after them.
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
@@ -21,16 +25,26 @@ def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, followed by :data:`END`.
 
-    For tokenizers that drop white space and never join text across it, as those
-    with word ends do. Each word is therefore encoded once and remembered; the
-    memory is emptied when it holds ``limit`` words, so it stays bounded.
+    For byte-level tokenizers that lower the case, drop white space, part letters
+    from punctuation and mark the ends of words with ``</w>``. Each word is
+    therefore encoded once and remembered; the memory is emptied when it holds
+    ``limit`` words, so it stays bounded. Words of plain letters need no
+    normalising and go to the tokenizer's model together, as one text.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
         self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").encode().split()
@@ -38,9 +52,23 @@ class TextEncoder:
             return b"".join(map(self.words.__getitem__, words)) + END
         except KeyError:
             if len(self.words) > self.limit:
-                self.words.clear()
-            new = list(set(words).difference(self.words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            for word, tokens in zip(new, found):
-                self.words[word] = b"".join(i.to_bytes(4, "little") for i in tokens.ids)
+                self.words, self.parts = {}, {"": b""}
+            self._learn([w for w in set(words) if w not in self.words])
             return b"".join(map(self.words.__getitem__, words)) + END
+
+    def _learn(self, words: list[bytes]) -> None:
+        split = {}
+        for word in words:
+            text = word.decode()
+            plain = PLAIN.fullmatch(text)
+            split[word] = (plain[1].lower(), plain[2]) if plain else ("", text)
+        parts = self.parts
+        if letters := list({a for a, _ in split.values() if a not in parts}):
+            ids = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+            ends, data, at = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes(), 0
+            for part, end in zip(letters, ends, strict=True):
+                parts[part], at = data[at:end], end
+        if others := list({b for _, b in split.values() if b not in parts}):
+            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+            parts.update((part, np.array(tokens.ids, "<u4").tobytes()) for part, tokens in zip(others, found))
+        self.words.update((word, parts[a] + parts[b]) for word, (a, b) in split.items())
