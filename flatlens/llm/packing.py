@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.tables import saved
-from flatlens.llm.tokens import TextEncoder
+from flatlens.llm.tokens import TOGETHER, TextEncoder
 
 WIDTH = 4  # bytes of an id
 #: doc_id, number of its ids before the piece, the piece's ids, ids of the document
@@ -122,10 +122,10 @@ def pack(
         types = pa.int64()
         for batch in batches:
             types = batch.column(0).type
-            for k in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(k, 500), []
-                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
-                    for sequence in packer.add(doc_id, encoder.encode(text.as_py())):
+            for k in range(0, batch.num_rows, TOGETHER):
+                part, rows = batch.slice(k, TOGETHER), []
+                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
+                    for sequence in packer.add(doc_id, ids):
                         rows += _rows(sequence, (task << 33) + closed)
                         closed += 1
                 yield table(rows, types)

@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatlens.llm.tokens import TextEncoder
+from flatlens.llm.tokens import TOGETHER, TextEncoder
 
 BLOCK = 1 << 16
 
@@ -90,13 +90,15 @@ def write_token_files(
         types = pa.int64()
         for batch in batches:
             types = batch.column(0).type
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_ids.append(doc_id.as_py())
-                texts.append(encoder.encode(text.as_py()))
-                held += len(texts[-1]) // 4
-                if held >= chunk_tokens:
-                    yield row(types)
-                    first, held, doc_ids, texts = first + held, 0, [], []
+            for k in range(0, batch.num_rows, TOGETHER):
+                part_of_batch = batch.slice(k, TOGETHER)
+                for doc_id, ids in zip(part_of_batch.column(0).to_pylist(), encoder.encode(part_of_batch.column(1))):
+                    doc_ids.append(doc_id)
+                    texts.append(ids)
+                    held += len(ids) // 4
+                    if held >= chunk_tokens:
+                        yield row(types)
+                        first, held, doc_ids, texts = first + held, 0, [], []
         if texts:
             yield row(types)
 

@@ -6,12 +6,16 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Every document ends with this id.
 END = (2).to_bytes(4, "little")
+#: Texts to encode in one call.
+TOGETHER = 2000
 #: Latin letters, each with one lower-case form, and the punctuation after them.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -26,10 +30,11 @@ class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, followed by :data:`END`.
 
     For byte-level tokenizers that lower the case, drop white space, part letters
-    from punctuation and mark the ends of words with ``</w>``. Each word is
-    therefore encoded once and remembered; the memory is emptied when it holds
-    ``limit`` words, so it stays bounded. Words of plain letters need no
-    normalising and go to the tokenizer's model together, as one text.
+    from punctuation and mark the ends of words with ``</w>``. Words are numbered
+    by Arrow, and each different one is encoded once per call. Words of plain
+    letters need no normalising and go to the tokenizer's model together, as one
+    text. Their ids are remembered; the memory is emptied when it holds ``limit``
+    words, so it stays bounded.
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 400_000):
@@ -43,32 +48,30 @@ class TextEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.limit = limit
-        self.words: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        try:
-            return b"".join(map(self.words.__getitem__, words)) + END
-        except KeyError:
-            if len(self.words) > self.limit:
-                self.words, self.parts = {}, {"": b""}
-            self._learn([w for w in set(words) if w not in self.words])
-            return b"".join(map(self.words.__getitem__, words)) + END
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; NULL is an empty text."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        numbered = words.flatten().dictionary_encode()
+        ids = pa.array(self._encode_words(numbered.dictionary.to_pylist()), pa.large_binary()).take(numbered.indices)
+        data = memoryview(ids.buffers()[2] or b"")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])
+        bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])].tolist()
+        return [b"".join((data[a:b], END)) for a, b in zip(bounds, bounds[1:])]
 
-    def _learn(self, words: list[bytes]) -> None:
-        split = {}
-        for word in words:
-            text = word.decode()
-            plain = PLAIN.fullmatch(text)
-            split[word] = (plain[1].lower(), plain[2]) if plain else ("", text)
-        parts = self.parts
-        if letters := list({a for a, _ in split.values() if a not in parts}):
-            ids = np.array(self.letters.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
-            ends, data, at = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes(), 0
-            for part, end in zip(letters, ends, strict=True):
-                parts[part], at = data[at:end], end
-        if others := list({b for _, b in split.values() if b not in parts}):
-            found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-            parts.update((part, np.array(tokens.ids, "<u4").tobytes()) for part, tokens in zip(others, found))
-        self.words.update((word, parts[a] + parts[b]) for word, (a, b) in split.items())
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > self.limit:
+            self.known = {"": b""}
+        known = self.known
+        parts = [(m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else ("", w) for w in words]
+        letters = list({a for a, _ in parts if a not in known})
+        for k in range(0, len(letters), 100):
+            some = letters[k : k + 100]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ends, data = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
+            known.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
+        others = list({b for _, b in parts if b not in known})
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        known.update((part, np.array(tokens.ids, "<u4").tobytes()) for part, tokens in zip(others, found))
+        return [known[a] + known[b] for a, b in parts]
