@@ -1,11 +1,14 @@
-"""Language-model scores of texts from a probabilistic suffix tree.
-
-A word's probability mixes how often it was seen with what the tree expects. The
-tree predicts a word letter by letter (in UTF-8 bytes), its closing space
-included, from the longest known suffix of what stands before it in the word. It
-is grown level by level: a context is looked at only if it is frequent enough,
-and kept only if what follows it diverges from what follows its own suffix.
-Because contexts start with the word, a word's probability is computed once.
+"""Language-model scores of texts from a probabilistic suffix tree over words.
+
+A word is predicted from the longest known suffix of the words before it. The tree
+is grown level by level: a context is looked at only if it occurs often enough, and
+kept only if what follows it diverges from what follows its own suffix. Contexts
+that are not kept, and words not seen after a kept one, fall back to the shorter
+suffix and in the end to the words' own counts.
+
+A text's score is a sum over its runs of words: each run has one value, made up of
+what it adds as a context and as a context with its next word. So the tree is a
+table of runs, joined to the texts' runs, and never has to fit into memory.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +27,15 @@ from pyspark.sql import functions as F
 from flatlens.llm.tables import saved
 from flatlens.llm.words import WordMemory
 
-#: The token that ends a text; no word can contain it.
+#: The token that ends a text, and stands before its first word; no word can contain it.
 END = b"\n"
-SPACE = b" "
-SYMBOLS = 256
-#: Longest context. With the symbol after it, it has to fit into 64 bits.
-DEEPEST = 5
+#: Words in the longest context.
+DEEPEST = 3
+ODD = np.uint64(0x9E3779B97F4A7C15)
+#: Size of the filters of runs that every task gets: 32 MB.
+FILTER_BITS = 1 << 28
+#: Texts handled together.
+TOGETHER = 500
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -56,94 +63,110 @@ def count_words(docs: DataFrame, text_col: str, flush: int = 300_000) -> DataFra
     return docs.select(text_col).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def contexts(words: list[bytes], counts: np.ndarray, depth: int, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed contexts of ``depth`` symbols with the next symbol, and how often each occurs.
+def word_keys(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes, the same as Spark's ``xxhash64`` of the words."""
+    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
+
+
+def runs(keys: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: a hash of the run that ends at each word, and whether it lies in one text.
+
+    ``keys`` has the words' hashes of each text.
+    """
+    word = np.concatenate(keys)
+    lengths = np.array([len(k) for k in keys])
+    place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    run = word
+    for length in range(1, longest + 1):
+        yield run, place >= length - 1
+        run = word + ODD * np.roll(run, 1)
+
+
+def listed(runs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size over the hashes in ``key``. When it fills up, more runs pass it than are listed."""
+    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    maps = runs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    filled = np.zeros(FILTER_BITS // 8, np.uint8)
+    for bucket, bits in maps.toLocalIterator():
+        filled[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
+    return filled
+
+
+def passes(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
+    slot = run & np.uint64(FILTER_BITS - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    Only contexts whose suffix, one symbol shorter, is among ``parents``.
+
+def count_runs(texts: DataFrame, depth: int, frequent: np.ndarray) -> DataFrame:
+    """Runs of ``depth`` words and the next one that occur at least twice, after contexts that ``frequent`` lets pass.
+
+    ``key`` is the whole run, ``context`` the run without its last word, ``shorter``
+    the run without its first.
     """
-    spelled = [SPACE + w + (b"" if w == END else SPACE) for w in words]
-    symbols = np.frombuffer(b"".join(spelled), np.uint8).astype(np.uint64)
-    lengths = np.array([len(s) for s in spelled])
-    starts = np.cumsum(lengths) - lengths
-    inside = np.arange(len(symbols)) - np.repeat(starts, lengths)
-    at = np.nonzero(inside >= max(depth, 1))[0]
-    times = np.repeat(counts, lengths)[at]
-    context = np.zeros(len(at), np.uint64)
-    for d in range(1, depth + 1):
-        if d == depth:
-            kept = np.isin(context, parents)
-            at, times, context = at[kept], times[kept], context[kept]
-        context |= symbols[at - d] << np.uint64(8 * (d - 1))
-    packed, place = np.unique(context << np.uint64(8) | symbols[at], return_inverse=True)
-    return packed, np.bincount(place, times, len(packed)).astype(np.int64)
-
-
-class SuffixTree:
-    """Kept contexts with the smoothed log-probabilities of their next symbols."""
-
-    def __init__(self):
-        self.following: dict[bytes, dict[int, float]] = {}
-        #: Log-weight of the shorter suffix for symbols never seen after a context.
-        self.weight: dict[bytes, float] = {}
-
-    def log_chance(self, context: bytes, symbol: int) -> float:
-        """Natural log-probability of a symbol after the longest kept suffix of ``context``."""
-        total = 0.0
-        for d in range(len(context) + 1):
-            suffix = context[d:]
-            if (following := self.following.get(suffix)) is not None:
-                if symbol in following:
-                    return total + following[symbol]
-                total += self.weight[suffix]
-        return total - math.log(SYMBOLS)
-
-    def add(self, context: bytes, counts: dict[int, int], least_gain: float) -> None:
-        """Keeps a context if its counts diverge enough from what its suffix predicts.
-
-        The test is the gain in log-likelihood: the count times the
-        Kullback-Leibler divergence. Counts are smoothed with the suffix's
-        prediction, weighted by the number of different symbols that follow.
-        """
-        total, extra = sum(counts.values()), len(counts)
-        before = {s: self.log_chance(context[1:], s) if context else -math.log(SYMBOLS) for s in counts}
-        gain = sum(n * (math.log(n / total) - before[s]) for s, n in counts.items())
-        if context and gain < least_gain:
-            return
-        self.following[context] = {s: math.log((n + extra * math.exp(before[s])) / (total + extra)) for s, n in counts.items()}
-        self.weight[context] = math.log(extra / (total + extra))
-
-    def word_chance(self, word: bytes) -> float:
-        """Probability of a word and its closing space, or of the end token."""
-        spelled = SPACE + word + (b"" if word == END else SPACE)
-        chances = (self.log_chance(spelled[max(0, i - DEEPEST) : i], spelled[i]) for i in range(1, len(spelled)))
-        return math.exp(sum(chances))
-
-
-def grow(words: DataFrame, least_share: float = 1e-4, least_gain: float = 20.0, depth: int = DEEPEST) -> SuffixTree:
-    """The tree of a table of ``word`` and ``n``.
-
-    Contexts that precede less than ``least_share`` of all symbols are not looked
-    at, so a level has at most 1 / ``least_share`` contexts and the tree fits in
-    memory whatever the size of the corpus.
+    bits = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = WordMemory(word_keys)
+        for batch in batches:
+            found = []
+            for k in range(0, len(batch), TOGETHER):
+                words = [[END, *words_of(t.as_py())] for t in batch.column(0)[k : k + TOGETHER]]
+                *_, (shorter, _), (run, inside) = runs(list(memory.rows(words)), depth + 1)
+                context = np.roll(shorter, 1)
+                at = np.nonzero(inside & passes(bits.value, context))[0]
+                found.append(np.stack([run[at], context[at], shorter[at]]))
+            found = np.concatenate([np.zeros((3, 0), np.uint64), *found], axis=1)
+            _, first, n = np.unique(found[0], return_index=True, return_counts=True)
+            columns = [*map(pa.array, found[:, first].view(np.int64)), pa.array(n.astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "context", "shorter", "n"])
+
+    found = texts.mapInArrow(count, "key bigint, context bigint, shorter bigint, n bigint")
+    return found.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
+
+
+def grow(texts: DataFrame, words: DataFrame, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST) -> tuple[DataFrame, DataFrame]:
+    """The tree over ``texts``: ``key``, ``n`` and ``value`` of runs of two and more words, and ``key`` and ``weight`` of contexts of one.
+
+    ``words`` has ``key``, ``n`` and ``chance``, the natural log-probability, of each word.
+    A context seen ``least_count`` times is kept if its count times the Kullback-Leibler
+    divergence of its next words from what its suffix predicts is at least ``least_gain``.
+
+    After a kept context seen t times, a word seen n > 1 times there has the probability
+    (n - 1) / t. What is left, one count for each different word, goes to all other
+    words in proportion to the suffix's prediction.
     """
-    tree, parents, total = SuffixTree(), np.zeros(1, np.uint64), 0
-    for level in range(depth + 1):
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed, n = contexts(batch.column(0).to_pylist(), batch.column(1).to_numpy(), level, parents)
-                yield pa.RecordBatch.from_pydict({"context": pa.array((packed >> np.uint64(8)).astype(np.int64)), "symbol": pa.array((packed & np.uint64(255)).astype(np.int64)), "n": pa.array(n)})
-
-        found = words.mapInArrow(count, "context bigint, symbol bigint, n bigint")
-        found = found.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-        found = found.groupBy("context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("symbol", "n")).alias("next"))
-        rows = found.where(F.col("total") >= least_share * total).collect()
-        if not level:
-            total = sum(r["total"] for r in rows)
-        for r in rows:
-            tree.add(r["context"].to_bytes(8)[8 - level :], {s: n for s, n in sorted(r["next"])}, least_gain)
-        parents = np.array(sorted(r["context"] for r in rows), np.uint64)
-    return tree
+    before, levels, weights = words, [], []
+    for level in range(1, depth + 1):
+        frequent = before.where(F.col("n") >= least_count).select("key", "n")
+        found = saved(count_runs(texts, level, listed(frequent)), "word_runs")
+        expected = before.select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
+        found = saved(found.join(expected, "shorter").drop("shorter"), "expected_runs")
+        seen = F.col("n") - 1
+        contexts = found.groupBy("context").agg(
+            F.sum(seen).alias("repeats"),
+            F.sum(F.exp("expected")).alias("covered"),
+            F.sum(seen * (F.log(seen) - F.col("expected"))).alias("gain"),
+        )
+        contexts = contexts.join(frequent.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+        left = F.col("total") - F.col("repeats")
+        contexts = contexts.withColumn("weight", F.log(left / F.col("total") / F.greatest(1 - F.col("covered"), F.lit(1e-12))))
+        gain = F.col("gain") - F.col("repeats") * F.log("total") + left * F.col("weight")
+        contexts = saved(contexts.where(gain >= least_gain).select("context", "total", "weight"), "kept_contexts")
+        own = F.log(seen / F.col("total"))
+        before = found.join(contexts, "context", "left").select(
+            "key",
+            "n",
+            F.coalesce(own, "expected").alias("chance"),
+            F.coalesce(own - F.col("weight") - F.col("expected"), F.lit(0.0)).alias("value"),
+        )
+        before = saved(before, "runs_with_chances")
+        levels.append(before.select("key", "n", "value"))
+        weights.append(contexts.select(F.col("context").alias("key"), "weight"))
+    tree = levels[-1]
+    for level, weight in zip(levels, weights[1:]):
+        both = level.join(weight, "key", "left")
+        tree = tree.union(both.select("key", "n", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value")))
+    return saved(tree.where("value <> 0"), "suffix_tree"), weights[0]
 
 
 def score_texts(
@@ -152,79 +175,105 @@ def score_texts(
     id_col: str = "doc_id",
     text_col: str = "text",
     common_share: float = 1e-6,
+    least_count: int = 20,
 ) -> DataFrame:
     """One row per document with the model's score and that of single words.
 
-    ``score`` is the model's log10-probability of the text: the sum over its tokens
-    of log10((c + S t) / (N + S)), where c is a token's count and N
-    (``train_tokens``) the number of tokens in the rows where ``training`` holds, S
-    the number of words seen once there, and t the tree's probability of the token.
-    All words never seen are one symbol with c = 0, whose t is what the tree leaves
-    to them. ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
+    ``score`` is the model's log10-probability of the text: the sum over its tokens,
+    each predicted by the tree (see :func:`grow`) from the tokens before it. Without
+    a kept context, a token seen c times has the probability c / (N + S), with N
+    (``train_tokens``) tokens in the rows where ``training`` holds and S words seen
+    once there. All words never seen are one symbol, which has S / (N + S).
+    ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
     the same symbols, with V different tokens.
     ``n_tokens`` and ``n_known`` count the text's tokens, all and those with
     c > 0; the end of a text is a token.
 
-    Words with more than ``common_share`` of all tokens, at most 1 /
-    ``common_share`` of them, are sent to every task with their counts; rarer
-    ones find theirs in a join, which therefore has no hot key. NULL is an empty
-    text; repeated rows are scored each on its own; other columns are ignored.
+    Words and runs of words with more than ``common_share`` of all tokens are sent
+    to every task with their values; rarer ones find theirs in a join, which
+    therefore has no hot key. NULL is an empty text; repeated rows are scored each
+    on its own; other columns are ignored.
     """
     spark = docs.sparkSession
-    counts = saved(count_words(docs.where(training), text_col), "word_counts")
+    texts = docs.where(training).select(text_col)
+    counts = saved(count_words(texts, text_col).withColumn("key", F.xxhash64("word")), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
     tokens, different, once = sizes.first()
     room, once = tokens + 0.5 * (different + 1), max(once, 1)
-    tree = spark.sparkContext.broadcast(grow(counts))
-
-    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chance = pa.array([tree.value.word_chance(w) for w in batch.column(0).to_pylist()], pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, chance], ["word", "n", "chance"])
-
-    chances = saved(counts.mapInArrow(expect, "word binary, n bigint, chance double"), "word_chances")
-    left = max(1e-12, 1 - (chances.agg(F.sum("chance")).first()[0] or 0))
-    unknown = math.log10(once * left / (tokens + once)), math.log10(0.5 / room)
-    known = chances.select(
+    unknown = math.log10(once / (tokens + once)), math.log10(0.5 / room)
+    tree, weights = grow(texts, counts.select("key", "n", F.log(F.col("n") / (tokens + once)).alias("chance")), least_count)
+    known = counts.join(weights, "key", "left").select(
         "word",
         "n",
-        F.log10((F.col("n") + once * F.col("chance")) / (tokens + once)).alias("word_score"),
+        (F.log10(F.col("n") / (tokens + once)) + F.coalesce("weight", F.lit(0.0)) / math.log(10)).alias("word_score"),
         F.log10((F.col("n") + 0.5) / room).alias("word_base"),
     )
-    often = known.where(F.col("n") > common_share * tokens).toLocalIterator()
-    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["word_score"], r["word_base"], 1) for r in often})
+    known = saved(known, "word_chances")
+    tree = tree.select("key", "n", (F.col("value") / math.log(10)).alias("value"))
+    often = F.col("n") > common_share * tokens
+    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["word_score"], r["word_base"], 1) for r in known.where(often).toLocalIterator()})
+    hot = tree.where(often).select("key", "value").toArrow()
+    hot_key, hot_value = hot["key"].to_numpy().view(np.uint64), hot["value"].to_numpy()
+    order = np.argsort(hot_key)
+    hot = spark.sparkContext.broadcast((np.append(hot_key[order], np.uint64(0)), np.append(hot_value[order], 0.0)))
+    joined = tree.where(~often)
+    rest = spark.sparkContext.broadcast(listed(joined))
     kind = docs.schema[id_col].dataType.simpleString()
+    row_type = np.dtype([("key", np.uint64), ("value", float, 3)])
+
+    def look_up(words: list[bytes]) -> np.ndarray:
+        rows = np.zeros(len(words), row_type)
+        rows["key"] = word_keys(words)
+        rows["value"] = np.array([common.value.get(w, (0, 0, 0)) for w in words], float).reshape(-1, 3)
+        return rows
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(lambda words: np.array([common.value.get(w, (0, 0, 0)) for w in words], float).reshape(-1, 3))
+        memory, (hot_key, hot_value) = WordMemory(look_up), hot.value
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            texts = [words_of(t.as_py()) for t in batch.column(1)]
-            sums, rare = np.zeros((len(texts), 3)), []
+        for batch in (b.slice(k, TOGETHER) for b in batches for k in range(0, len(b), TOGETHER)):
+            texts = [[END, *words_of(t.as_py())] for t in batch.column(1)]
+            sums, rare, keys = np.zeros((len(texts), 3)), [], []
             for n, (words, rows) in enumerate(zip(texts, memory.rows(texts))):
-                sums[n] = rows.sum(0)
-                rare.append(Counter([words[i] for i in np.nonzero(rows[:, 2] == 0)[0].tolist()]))
+                value = rows["value"][1:]
+                sums[n] = value.sum(0)
+                rare.append(Counter([words[i + 1] for i in np.nonzero(value[:, 2] == 0)[0].tolist()]))
+                keys.append(rows["key"])
+            owner = np.repeat(np.arange(len(texts)), [len(k) for k in keys])
+            asked = []
+            for length, (run, inside) in enumerate(runs(keys, DEEPEST + 1), 1):
+                if length > 1:
+                    at = np.searchsorted(hot_key[:-1], run)
+                    is_hot = inside & (hot_key[at] == run) & (at < len(hot_key) - 1)
+                    sums[:, 0] += np.bincount(owner[is_hot], hot_value[at[is_hot]], len(texts))
+                    other = np.nonzero(inside & ~is_hot & passes(rest.value, run))[0]
+                    asked.append(np.stack([owner[other].astype(np.uint64), run[other]]))
+            asked = np.concatenate(asked, axis=1)
+            asked = asked[:, np.argsort(asked[0], kind="stable")]
+            ends = np.searchsorted(asked[0], np.arange(len(texts) + 1, dtype=np.uint64))
             columns = [
                 pa.array(range(row, row + len(texts)), pa.int64()),
                 batch.column(0),
-                pa.array([len(t) for t in texts], pa.int64()),
+                pa.array([len(t) - 1 for t in texts], pa.int64()),
                 *map(pa.array, sums.T),
                 pa.array([list(r) for r in rare], pa.list_(pa.binary())),
                 pa.array([list(r.values()) for r in rare], pa.list_(pa.int32())),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(asked[1].view(np.int64))),
             ]
             row += len(texts)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "score", "base", "known", "word", "times"])
+            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "score", "base", "known", "word", "times", "runs"])
 
-    schema = f"row bigint, id {kind}, n_tokens bigint, score double, base double, known double, word array<binary>, times array<int>"
+    schema = f"row bigint, id {kind}, n_tokens bigint, score double, base double, known double, word array<binary>, times array<int>, runs array<bigint>"
     scored = saved(docs.select(id_col, text_col).mapInArrow(score, schema), "text_scores")
-    rare = scored.select("row", F.inline(F.arrays_zip("word", "times")))
-    rare = rare.join(known.where(F.col("n") <= common_share * tokens), "word", "left")
-    total = lambda value: F.sum(F.col("times") * value)
-    rare = rare.groupBy("row").agg(
-        total(F.coalesce("word_score", F.lit(unknown[0]))).alias("rare_score"),
-        total(F.coalesce("word_base", F.lit(unknown[1]))).alias("rare_base"),
-        total(F.col("n").isNotNull().cast("int")).alias("rare_known"),
+    rare = scored.select("row", F.inline(F.arrays_zip("word", "times"))).join(known.where(~often), "word", "left")
+    rare = rare.select(
+        "row",
+        (F.col("times") * F.coalesce("word_score", F.lit(unknown[0]))).alias("rare_score"),
+        (F.col("times") * F.coalesce("word_base", F.lit(unknown[1]))).alias("rare_base"),
+        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("rare_known"),
     )
+    after = scored.select("row", F.explode("runs").alias("key")).join(joined, "key")
+    rare = rare.union(after.select("row", "value", F.lit(0.0), F.lit(0))).groupBy("row")
+    rare = rare.agg(*[F.sum(c).alias(c) for c in ("rare_score", "rare_base", "rare_known")])
     both = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return scored.select("row", "id", "n_tokens", "score", "base", "known").join(rare, "row", "left").select(
         F.col("id").alias(id_col),

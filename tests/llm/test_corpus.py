@@ -125,11 +125,62 @@ def test_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
-def test_suffix_tree_is_a_distribution():
-    tree = suffix_tree.SuffixTree()
-    tree.add(b"", {97: 5, 98: 2}, 0)
-    tree.add(b"a", {98: 4}, 0)
-    assert sum(math.exp(tree.log_chance(b"a", s)) for s in range(256)) == pytest.approx(1)
+class PlainTree:
+    """The suffix tree over words, straight from its definition; None is any word never seen."""
+
+    def __init__(self, texts, least_count, least_gain=20):
+        self.after = {}
+        for t in texts:
+            for i in range(1, len(t)):
+                for d in range(min(i, suffix_tree.DEEPEST) + 1):
+                    self.after.setdefault(t[i - d : i], Counter())[t[i]] += 1
+        self.words, self.kept = [*self.after[()], None], {()}
+        for context in sorted(self.after, key=len)[1:]:
+            total = self.after[context].total()
+            if total >= least_count:
+                self.kept.add(context)
+                new, old = ([self.chance(c, w) for w in self.words] for c in (context, context[1:]))
+                if total * sum(p * math.log(p / q) for p, q in zip(new, old)) < least_gain:
+                    self.kept.remove(context)
+
+    def chance(self, context, word):
+        after = self.after.get(context, Counter())
+        total = after.total()
+        if not context:
+            once = sum(n == 1 for n in after.values()) or 1
+            return (after[word] or once) / (total + once)
+        if context not in self.kept:
+            return self.chance(context[1:], word)
+        if after[word] > 1:
+            return (after[word] - 1) / total
+        repeated = [w for w, n in after.items() if n > 1]
+        return len(after) / total * self.chance(context[1:], word) / (1 - sum(self.chance(context[1:], w) for w in repeated))
+
+
+@pytest.mark.parametrize("common_share", [1e-6, 0.02, 1])
+def test_suffix_tree_is_a_distribution(spark, common_share):
+    """Scores are those of the plain tree, whose chances add up to 1 after every context."""
+    draw = random.Random(11)
+    phrases = ["the sun and the moon", "a river of stone", "the moon of stone", "sun and river", "the rare"]
+    made = [" ".join(draw.choices([*phrases, f"new{i}"], k=8)) for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string").repartition(3)
+    tokens = [("\n", *t.split(), "\n") for t in made]
+    tree = PlainTree(tokens[::3] + tokens[1::3], 10)
+    assert {len(c) for c in tree.kept} >= {0, 1, 2}
+    assert all(sum(tree.chance(c, w) for w in tree.words) == pytest.approx(1) for c in tree.kept)
+    got = by_id(suffix_tree.score_texts(docs, F.col("doc_id") % 3 < 2, common_share=common_share, least_count=10))
+    for n, t in enumerate(tokens):
+        t = [w if w in tree.words else None for w in t]
+        want = sum(math.log10(tree.chance(tuple(t[max(0, i - suffix_tree.DEEPEST) : i]), t[i])) for i in range(1, len(t)))
+        assert got[n]["score"] == pytest.approx(want)
+
+
+def test_word_order_counts(spark):
+    """A text is likelier than the same words in another order."""
+    rows = [(i, "the sun shines and the moon follows " * 5) for i in range(20)] + [(20, "moon the follows the and shines sun " * 5)]
+    got = by_id(suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"), F.col("doc_id") < 10))
+    assert got[19]["base_score"] == pytest.approx(got[20]["base_score"])
+    assert got[19]["score"] > got[20]["score"] + 10
 
 
 def test_language(spark):
