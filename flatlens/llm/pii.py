@@ -88,12 +88,20 @@ def _proposed(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 8 <= sum(c.isdigit() for c in m[0]) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if end := _iban_end(m):
-            yield "iban", m.start(), end
+    yield from (("iban", *span) for span in _ibans(text))
     yield from (("ssn", *m.span()) for m in SSN.finditer(text))
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers; the search goes on where one ends, or behind the start of a match that holds none."""
+    at = 0
+    while match := IBAN.search(text, at):
+        end = _iban_end(match)
+        if end:
+            yield match.start(), end
+        at = end or match.start() + 1
+
+
 def _iban_end(match: re.Match) -> int | None:
     """End of the longest part, cut at a space, whose check digits are right."""
     found = match[0]

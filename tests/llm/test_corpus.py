@@ -205,6 +205,14 @@ def test_personal_data():
     assert pii.find_spans(None) == pii.find_spans("1" * 200_000) == pii.find_spans("a" * 200_000) == []
 
 
+@pytest.mark.parametrize("before", ["GB82 WEST 1234 5698 7654 32", "GB83 WEST 1234 5698 7654 32", "AB12 CODE", "XX00 " * 3 + "A1"])
+def test_account_number_after_another(before):
+    """A valid number is found right after a valid one, a wrong one or other capitals and digits."""
+    text = f"{before} DE89 3704 0044 0532 0130 00"
+    found = [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+    assert found == [before] * before.startswith("GB82") + ["DE89 3704 0044 0532 0130 00"]
+
+
 def test_reparameterised_questions(spark):
     question = "A train travels 60 km in 2 hours and then 60 km more so how far is it from home"
     asked = [question, question.replace("60", "75").replace("2", "3"), question.replace("60", "75", 1), "A train is late", None]
