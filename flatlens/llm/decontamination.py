@@ -3,7 +3,9 @@
 Numbers, names and units become typed placeholders, so a question asked again
 with other values keeps its template. Windows of template words are joined by
 hash. If the question has placeholders, the values behind them are compared too:
-each value of the question has to stand for one value of the text.
+each value of the question has to stand for one value where the text asks it.
+Windows of the plain words are matched as well, so a copy is found whatever its
+capitals.
 """
 
 from __future__ import annotations
@@ -20,8 +22,8 @@ BROADCAST_WINDOWS = 200_000
 
 
 def _plain(text: Column) -> Column:
-    """The text with one token for each number and each unit."""
-    text = F.translate(F.coalesce(text, F.lit("")), "§_", "  ")
+    """The text with one token for each number and each unit, and one space for any white space."""
+    text = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), "§_", "  "), "[\\s\\p{Z}]+", " ")
     text = F.regexp_replace(text, "(?<=\\p{N})[.,](?=\\p{N})", "_")
     return F.regexp_replace(text, f"(?i)(?<=\\p{{N}}) ?(?=(?:{UNITS})(?![\\p{{L}}\\p{{N}}]))", " ")
 
@@ -30,13 +32,18 @@ def _tokens(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{N}§_]+"), lambda w: w != "")
 
 
+def _named(text: Column) -> Column:
+    """:func:`_plain` with one token for each name, however many words it has."""
+    return F.regexp_replace(_plain(text), " (?=\\p{Lu})(?<=[\\p{Ll}\\p{N},;] \\p{Lu}\\p{L}{0,40} )", "_")
+
+
 def template(text: Column) -> Column:
     """The text's words in lower case, with placeholders for numbers, units and names.
 
-    A name is a capitalised word that does not begin a sentence.
+    A name is one or more capitalised words that do not begin a sentence.
     """
-    text = F.regexp_replace(_plain(text), f"(?i)(?<=\\p{{N}} )(?:{UNITS})(?![\\p{{L}}\\p{{N}}])", UNIT)
-    text = F.regexp_replace(text, "(?<=[\\p{Ll}\\p{N},;] )\\p{Lu}\\p{L}*", NAME)
+    text = F.regexp_replace(_named(text), f"(?i)(?<=\\p{{N}} )(?:{UNITS})(?![\\p{{L}}\\p{{N}}])", UNIT)
+    text = F.regexp_replace(text, "(?<=[\\p{Ll}\\p{N},;] )\\p{Lu}\\p{L}*(?:_\\p{Lu}\\p{L}*)*", NAME)
     return _tokens(F.regexp_replace(text, "[\\p{N}_]*\\p{N}", NUMBER))
 
 
@@ -62,57 +69,77 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``similarity`` and ``slots``.
 
-    ``similarity`` is the part of the item's different template windows, of
-    ``words`` words each, that the document has; pairs from ``share`` on are
-    returned. ``slots`` counts the item's different placeholder values; at least
-    ``share`` of them must each stand for a single value in the document.
+    ``similarity`` is the part of the item's different windows, of ``words`` words
+    each, that the document has: of its template or of its plain words, whichever is
+    more. Pairs from ``share`` on are returned. If only the template is that similar, at
+    least ``share`` of the item's different placeholder values, counted in ``slots``,
+    must each stand for a single value: in the whole document, or in one place that has
+    ``share`` of the item's windows, each shifted by up to ``words`` words.
 
     An item or document with fewer words than a window is one window; NULL and
     empty texts match nothing. Repeated ids count as one document or item; rows
     without an id match nothing. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")).where("item IS NOT NULL")
-    items = items.withColumn("template", template(F.col("body")))
-    wanted = saved(items.select("item", F.explode(_hashes("template", words)).alias("window")).distinct(), "benchmark_windows")
-    totals = wanted.groupBy("item").agg(F.count("*").alias("total"))
+    items = items.withColumns({"template": template(F.col("body")), "plain": _tokens(_plain(F.col("body")))})
+    slotted = items.where(F.exists("template", lambda w: w.startswith("§")))
+    wanted = items.select("item", F.lit(True).alias("exact"), F.explode(_hashes("plain", words)).alias("window"))
+    wanted = wanted.union(slotted.select("item", F.lit(False), F.explode(_hashes("template", words))))
+    wanted = saved(wanted.distinct(), "benchmark_windows")
+    totals = wanted.groupBy("item", "exact").agg(F.count("*").alias("total"))
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted, totals = F.broadcast(wanted), F.broadcast(totals)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")).where("doc IS NOT NULL")
-    found = texts.select("doc", template(F.col("body")).alias("template"))
-    found = found.select("doc", F.explode(_hashes("template", words)).alias("window")).join(wanted, "window")
-    found = found.distinct().groupBy("doc", "item").agg(F.count("*").alias("n")).join(totals, "item")
-    found = found.select("doc", "item", (F.col("n") / F.col("total")).alias("similarity"))
-    found = saved(found.where(F.col("similarity") >= share), "benchmark_matches")
+    found = texts.select("doc", template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain"))
+    both = F.when(F.col("template") == F.col("plain"), _hashes("plain", words)).otherwise(
+        F.concat(_hashes("plain", words), _hashes("template", words))
+    )
+    found = found.select("doc", F.explode(both).alias("window")).join(wanted, "window")
+    found = found.distinct().groupBy("doc", "item", "exact").agg(F.count("*").alias("n")).join(totals, ["item", "exact"])
+    found = found.withColumn("similarity", F.col("n") / F.col("total")).where(F.col("similarity") >= share)
+    found = found.groupBy("doc", "item").agg(F.max("similarity").alias("similarity"), F.max("exact").alias("exact"))
+    found = saved(found, "benchmark_matches")
 
-    slotted = items.where(F.exists("template", lambda w: w.startswith("§")))
     checked = found.join(slotted.select("item").distinct(), "item", "left_semi")
-    slots = found.select("doc", "item").limit(0).withColumns({"slots": F.lit(0), "single": F.lit(0)})
+    slots = found.select("doc", "item").limit(0).withColumn("slots", F.lit(0))
     if not checked.isEmpty():
-        slots = _slots(texts.join(checked.select("doc", "item"), "doc"), slotted, words)
-    found = found.join(slots, ["doc", "item"], "left").withColumn("slots", F.coalesce("slots", F.lit(0)))
-    return found.where((F.col("slots") == 0) | (F.col("single") >= share * F.col("slots"))).select(
-        F.col("doc").alias(id_col), F.col("item").alias(item_col), "similarity", "slots"
+        slots = _slots(texts.join(checked.select("doc", "item"), "doc"), slotted, words, share)
+    found = found.join(slots, ["doc", "item"], "left").where("exact OR slots IS NOT NULL")
+    return found.select(
+        F.col("doc").alias(id_col), F.col("item").alias(item_col), "similarity", F.coalesce("slots", F.lit(0)).alias("slots")
     )
 
 
-def _slots(pairs: DataFrame, items: DataFrame, words: int) -> DataFrame:
-    """Per matched pair, the item's values in ``slots`` and how many have a ``single`` counterpart."""
+def _slots(pairs: DataFrame, items: DataFrame, words: int, share: float) -> DataFrame:
+    """The pairs whose placeholder values fit together, with the number of the item's values in ``slots``."""
 
     def valued(df: DataFrame, *keys: str) -> DataFrame:
-        df = df.select(*keys, template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain"))
+        df = df.select(*keys, template(F.col("body")).alias("template"), _tokens(_named(F.col("body"))).alias("named"))
         cut = lambda i: F.struct(
+            i.alias("at"),
             F.xxhash64(F.slice("template", i + 1, words)).alias("window"),
             F.slice("template", i + 1, words).alias("kinds"),
-            F.slice("plain", i + 1, words).alias("values"),
+            F.slice("named", i + 1, words).alias("values"),
         )
-        return df.select(*keys, F.inline(_windows(F.col("template"), words, cut)))
-
-    wanted = valued(items, "item").select("item", "window", F.col("values").alias("asked"))
-    both = valued(pairs, "doc", "item").join(wanted, ["item", "window"])
-    both = both.select("doc", "item", F.inline(F.arrays_zip("kinds", "asked", "values"))).where(F.col("kinds").startswith("§"))
-    both = both.distinct().groupBy("doc", "item", "kinds", "asked").agg(F.count("*").alias("n"))
-    return both.groupBy("doc", "item").agg(F.count("*").alias("slots"), F.count_if(F.col("n") == 1).alias("single"))
+        windows = _windows(F.col("template"), words, cut)
+        return df.select(*keys, F.size(windows).alias("total"), F.inline(windows))
+
+    wanted = valued(items, "item").select("item", "window", "total", F.col("at").alias("item_at"), F.col("values").alias("asked"))
+    both = valued(pairs, "doc", "item").drop("total").join(wanted, ["item", "window"])
+    both = both.select("doc", "item", "total", "item_at", (F.col("at") - F.col("item_at")).alias("shift"), F.arrays_zip("kinds", "asked", "values").alias("cut"))
+
+    places = both.withColumn("place", F.explode(F.sequence(F.col("shift") - words, F.col("shift") + words)))
+    nearest = F.min_by("cut", F.struct(F.abs(F.col("shift") - F.col("place")), "shift"))
+    places = places.groupBy("doc", "item", "total", "place", "item_at").agg(nearest.alias("cut"))
+    places = places.groupBy("doc", "item", "total", "place").agg(F.count("*").alias("n"), F.collect_list("cut").alias("cuts"))
+    places = places.where(F.col("n") >= share * F.col("total")).select("doc", "item", "place", F.explode("cuts").alias("cut"))
+    whole = both.select("doc", "item", F.lit(None).cast("int").alias("place"), "cut")
+
+    values = whole.union(places).select("doc", "item", "place", F.inline("cut")).where(F.col("kinds").startswith("§")).distinct()
+    values = values.groupBy("doc", "item", "place", "kinds", "asked").agg(F.count("*").alias("n"))
+    fitting = values.groupBy("doc", "item", "place").agg(F.count("*").alias("slots"), F.count_if(F.col("n") == 1).alias("single"))
+    return fitting.where(F.col("single") >= share * F.col("slots")).groupBy("doc", "item").agg(F.max("slots").alias("slots"))
 
 
 def drop_contaminated(

@@ -221,6 +221,30 @@ def test_reparameterised_questions(spark):
     assert sorted(r["doc_id"] for r in decontamination.contaminated(docs, items).collect()) == [0, 1]
 
 
+def held(spark, question, texts):
+    """Which of the texts hold the question."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, question)], "item_id bigint, text string"))
+    return sorted(r["doc_id"] for r in found.collect())
+
+
+def test_questions_asked_several_times(spark):
+    """Values have to fit together where the question is asked, not in the whole text."""
+    question = "If he has 3 apples and buys 4 pears and then eats 3 plums how many are left"
+    asked = lambda a, b, c: f"If he has {a} apples and buys {b} pears and then eats {c} plums how many are left"
+    texts = [f"{question}? {asked(5, 6, 5)}?", f"{asked(7, 8, 7)}? Well. {asked(5, 6, 5)}?", f"{asked(7, 8, 9)}? Well. {asked(5, 6, 4)}?"]
+    assert held(spark, question, texts) == [0, 1]
+    series = "What comes next: 2, 4, 6, 8, 10, 12, 14"
+    assert held(spark, series, [series, series.replace("1", "3")]) == [0, 1]
+
+
+def test_questions_with_names(spark):
+    """Neither capitals, nor white space, nor the length of a name hide a question."""
+    question = "On the way home from school Tom gave every friend a red apple and kept one"
+    texts = [question.replace(" Tom", "\n Tom"), question.lower(), question.upper(), question.title(), question.replace("Tom", "Mary Ann Lee"), "On the way home Tom slept"]
+    assert held(spark, question, texts) == [0, 1, 2, 3, 4]
+
+
 def test_urls(spark):
     link = '<a href="https://bad.org/en/">x</a>'
     pages = [("http://bad.org/es/1", ""), ("https://Linker.ORG/a?b", link), ("https://far.org", None), (None, link), ("http://www.good.com/#x", "")]
