@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.llm import decontamination, exact, hosts, language, packing, pii, repeats, simhash, suffix_tree, token_files
+from flatlens.llm import (
+    decontamination, exact, hosts, language, licenses, packing, pii, repeats, runs, simhash, suffix_tree, token_files,
+)
 from flatlens.llm.tables import remainder
 from flatlens.llm.tokens import tokenizer_file
 from flatlens.storage import join_path, work_path
@@ -29,6 +31,8 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
+#: Wordings of license notices that are counted wherever they stand unchanged.
+PLAIN_NOTICES = ["under the mit license", "apache license version 2", "cc by nc"]
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -120,3 +124,32 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the links of its host."""
     return hosts.judge_urls(table(spark, root, "pages"), RULES)
+
+
+def summed_up_runs(docs: DataFrame) -> DataFrame:
+    """Per document how many runs of repeating words it has, the longest one, and digests of all runs and of the text without them."""
+    found = runs.collapse_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"]))).alias("longest")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), longest, lines.alias("lines"), "kept_text")
+    length, period = -F.col("longest.col1"), F.col("longest.period")
+    return found.select(
+        "doc_id", "n_runs", "longest.start", length.alias("length"), period.alias("period"),
+        F.expr("-longest.col1 * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licenses that every document names; ``score`` is 1 for an unchanged notice and falls with its edits."""
+    found = licenses.license_notices(table(spark, root, "documents"))
+    plain = F.filter("notices", lambda n: (n["edits"] == 0) & n["notice"].isin(PLAIN_NOTICES))
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+    starts = F.transform(plain, lambda n: n["start"])
+    fewest = F.array_min(F.transform("notices", lambda n: n["edits"]))
+    return found.select(
+        "doc_id", "n_words", F.size(plain).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(plain).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(1 - fewest / (licenses.EDITS + 1), F.lit(0.0)).alias("score"),
+    )
