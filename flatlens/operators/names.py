@@ -13,6 +13,10 @@ from pyspark.sql.types import StringType
 
 from flatlens.functions.stats import merged_mean, partial_sums
 from flatlens.operators.staging import filter_located
+from flatlens.storage import checkpoint_root
+
+#: Up to so many distinct names are sent to every task; more are joined by a shuffle.
+MOST_BROADCAST_NAMES = 100_000
 
 
 # Ship this module's code with the UDF, so executors need not have flatlens installed.
@@ -30,6 +34,20 @@ def canonical_name(names: pd.Series) -> pd.Series:
     return names.map(lambda n: None if n is None else canonical_name_text(n))
 
 
+def with_canonical_names(listings: DataFrame) -> DataFrame:
+    """Adds ``canonical_name``, equal for all spellings of a neighborhood; NULL without one.
+
+    The distinct names are normalised once each and joined back. Their number is
+    counted first, so only a small table of names is ever broadcast.
+    """
+    checkpoint_root(listings.sparkSession)
+    names = listings.select("neighborhood").where("neighborhood IS NOT NULL").distinct()
+    names = names.withColumn("canonical_name", canonical_name("neighborhood")).checkpoint()
+    if names.count() <= MOST_BROADCAST_NAMES:
+        names = F.broadcast(names)
+    return listings.join(names, "neighborhood", "left")
+
+
 def neighborhood_name_variants(listings: DataFrame) -> DataFrame:
     """Stored neighborhood texts of a city that share a canonical form with another text.
 

@@ -2,8 +2,8 @@
 
 Every function here takes a SparkSession and ``root``, a folder holding the
 tables as ``<name>.parquet`` (``apartment_prices`` for the listing history,
-``tbilisi_feed``, ``yerevan_feed`` and ``baku_feed`` for the raw feeds), and
-returns a DataFrame. Queries that are jobs -- they write tables -- write
+``tbilisi_feed``, ``yerevan_feed`` and ``baku_feed`` for the raw feeds,
+``listing_snapshots`` for listings with a stable id), and returns a DataFrame. Queries that are jobs -- they write tables -- write
 into a fresh folder under the session's checkpoint folder and return what
 they wrote, read back from storage.
 """
@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatlens.operators import approx, cleaning, insights, marts, models, names, outliers, quality, reports
+from flatlens.operators import (
+    approx, cleaning, insights, marts, models, names, outliers, price_index, quality, reports, tracking,
+)
 from flatlens.operators.staging import invalid_listings as _invalid
 from flatlens.operators.staging import slice_listings as _slice
 from flatlens.operators.staging import stage_listings as _stage
@@ -21,8 +23,10 @@ from flatlens.plans import jobs
 from flatlens.sources.tables import read_listings, read_processed, write_mart, write_processed
 from flatlens.storage import join_path, work_path
 from flatlens.streaming import feeds as streams
+from flatlens.streaming import listings as listing_streams
 
 HISTORY = "apartment_prices"
+SNAPSHOTS = "listing_snapshots"
 
 
 def table_path(root: str, name: str) -> str:
@@ -270,6 +274,25 @@ def listing_price_outliers(spark: SparkSession, root: str) -> DataFrame:
     return outliers.listing_price_outliers(staged(spark, root))
 
 
+# --- trends and single listings -----------------------------------------------------------
+
+
+def mix_adjusted_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return price_index.mix_adjusted_price_index(staged(spark, root))
+
+
+def snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, SNAPSHOTS))
+
+
+def listing_price_history(spark: SparkSession, root: str) -> DataFrame:
+    return tracking.listing_price_history(snapshots(spark, root))
+
+
+def time_on_market(spark: SparkSession, root: str) -> DataFrame:
+    return tracking.time_on_market(snapshots(spark, root))
+
+
 # --- audits -------------------------------------------------------------------------------
 
 
@@ -375,3 +398,11 @@ def stream_feed_load(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = join_path(path.rsplit("/", 1)[0], "checkpoint")
     streams.stream_feed_load(spark, feed_streams(spark, root), path, checkpoint)
     return read_listings(spark, path)
+
+
+def stream_current_listings(spark: SparkSession, root: str) -> DataFrame:
+    work = work_path(spark, "stream_current_listings")
+    readings = streams.feed_stream(spark, table_path(root, SNAPSHOTS))
+    return listing_streams.stream_current_listings(
+        spark, readings, join_path(work, "current_listings"), join_path(work, "checkpoint")
+    )

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("apartment_prices", "tbilisi_feed", "yerevan_feed", "baku_feed")
+TABLES = ("apartment_prices", "tbilisi_feed", "yerevan_feed", "baku_feed", "listing_snapshots")
 
 
 def data_dir(name: str) -> str:
