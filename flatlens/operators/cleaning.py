@@ -9,7 +9,8 @@ whole-stage-compiled projection over the feed's own partitions.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date as Date
 from functools import reduce
 
@@ -74,6 +75,11 @@ BAKU = FeedSpec(
 FEEDS = {spec.name: spec for spec in (TBILISI, YEREVAN, BAKU)}
 
 
+def at_rates(spec: FeedSpec, rates: Mapping[str, float] | None) -> FeedSpec:
+    """The feed with its currency's rate from ``rates`` (US dollars per unit), if given there."""
+    return replace(spec, rate=(rates or {}).get(spec.currency, spec.rate))
+
+
 def feed_ids(spec: FeedSpec) -> Column:
     """The listing id: the feed's id column as written, or a random UUID4 per row."""
     if spec.id_column is None:

@@ -99,7 +99,7 @@ def repeated_ids(listings: DataFrame) -> DataFrame:
 def _source_columns(spec: FeedSpec) -> list[tuple[str, F.Column]]:
     floor = F.col(spec.floor).cast("string")
     if spec.floor_rule == "before_slash":
-        floor = F.split_part(floor, F.lit("/"), F.lit(1))
+        floor = F.when(~is_missing_text(floor), F.split_part(floor, F.lit("/"), F.lit(1)))
     return [
         (spec.price, F.col(spec.price).cast("string")),
         (spec.area, F.col(spec.area).cast("string")),
@@ -112,8 +112,8 @@ def feed_parse_failures(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed and numeric source column: rows, missing, unreadable and readable values.
 
     Missing is NULL, empty after trimming, or a missing-value token; unreadable
-    is any other text that is not a plain number. For "floor/height" text only
-    the part before the slash is judged. Each feed is scanned once into a
+    is any other text that is not a plain number. Of "floor/height" text that is not missing
+    as a whole, as N/A is, only the part before the slash is judged. Each feed is scanned once into a
     single row of conditional counts (a global aggregation: partial counts per
     task, one tiny final merge), which is then unpivoted to one row per column.
     """

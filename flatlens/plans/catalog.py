@@ -20,7 +20,9 @@ from flatlens.operators.staging import invalid_listings as _invalid
 from flatlens.operators.staging import slice_listings as _slice
 from flatlens.operators.staging import stage_listings as _stage
 from flatlens.plans import jobs
-from flatlens.sources.tables import read_listings, read_processed, write_mart, write_processed
+from flatlens.sources.tables import (
+    load_listings, read_listings, read_processed, register_views, write_mart, write_processed,
+)
 from flatlens.storage import join_path, work_path
 from flatlens.streaming import feeds as streams
 from flatlens.streaming import listings as listing_streams
@@ -57,12 +59,19 @@ def feed_streams(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def imported_history(spark: SparkSession, root: str, name: str) -> str:
-    """A writable, date-partitioned copy of the history for jobs that load into it."""
+    """A writable, date-partitioned copy of the history for jobs that load into it. Nothing is shuffled."""
     path = join_path(work_path(spark, name), "history")
-    jobs.compact_history(spark, table_path(root, HISTORY), path)
+    load_listings(history(spark, root), path)
     return path
 
 
+def sql(spark: SparkSession, root: str, statement: str) -> DataFrame:
+    """The result of a SQL statement that reads the tables of ``root``, and ``staged_listings``, by name."""
+    tables = {HISTORY: history(spark, root), "staged_listings": staged(spark, root), SNAPSHOTS: snapshots(spark, root)}
+    register_views(spark, **tables, **{f"{name}_feed": df for name, df in feed_tables(spark, root).items()})
+    return spark.sql(statement)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 
@@ -203,6 +212,17 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.build_marts(spark, table_path(root, HISTORY), out)
 
 
+def mart_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What a refresh changed in each month of the marts after all feed dates were loaded into the history."""
+    path = imported_history(spark, root, "mart_month_changes")
+    work = path.rsplit("/", 1)[0]
+    marts_root, audit = join_path(work, "marts"), join_path(work, "month_changes")
+    jobs.build_marts(spark, path, marts_root)
+    dates = jobs.backfill_history(spark, feed_tables(spark, root), path, join_path(work, "loaded_dates"))
+    jobs.refresh_marts(spark, path, marts_root, dates, audit)
+    return spark.read.parquet(audit).drop("refreshed_at")
+
+
 def monthly_premium(spark: SparkSession, root: str) -> DataFrame:
     return marts.monthly_premium(staged(spark, root))
 
@@ -355,7 +375,7 @@ def price_prediction(spark: SparkSession, root: str, holdout_dates: int = 4) ->
     """
     rows = staged(spark, root)
     dates = sorted(r["date"] for r in rows.select("date").distinct().collect())
-    cutoff = dates[-holdout_dates] if len(dates) > holdout_dates else dates[-1]
+    cutoff = dates[-holdout_dates] if len(dates) > holdout_dates else max(dates, default=None)
     train = rows.where(F.col("date") < F.lit(cutoff))
     test = rows.where(F.col("date") >= F.lit(cutoff))
     predicted = models.predict_prices(models.fit_price_per_sqm(train), test)

@@ -3,6 +3,7 @@
 * :func:`run_cleaning` -- three landed CSV feeds of one date to one processed batch.
 * :func:`run_reports` -- processed listings to the three market reports.
 * :func:`run_load` -- one date's feeds landed, cleaned and loaded into the history.
+* :func:`import_files` -- one downloaded CSV per city landed, cleaned and appended to the history.
 * :func:`backfill_history` -- every feed date loaded, resumable and idempotent.
 * :func:`build_marts` -- staging and the four monthly marts from the whole history.
 * :func:`refresh_marts` -- the marts brought up to date for changed batch dates only.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flatlens.functions import month_start
-from flatlens.operators.cleaning import FEEDS, clean_all, clean_feed
+from flatlens.operators.cleaning import FEEDS, at_rates, clean_all, clean_feed, project_batch
 from flatlens.operators.cube import (
     MARTS_FROM_CUBE,
     city_stats_from_cube,
@@ -33,6 +34,7 @@ from flatlens.operators.cube import (
     report_cube,
     room_stats_from_cube,
 )
+from flatlens.operators.mart_changes import month_changes
 from flatlens.operators.marts import (
     PRICE_ANALYSIS_COLUMNS,
     building_type_analysis,
@@ -43,9 +45,10 @@ from flatlens.operators.marts import (
 )
 from flatlens.operators.reports import city_stats, order_report, room_stats, top_neighborhoods, top_of
 from flatlens.operators.staging import stage_listings
-from flatlens.schema import LISTING_COLUMNS
-from flatlens.sources.feeds import land_raw, read_batch
+from flatlens.schema import HISTORY_READ_SCHEMA, LISTING_COLUMNS
+from flatlens.sources.feeds import land_raw, read_batch, read_feed
 from flatlens.sources.tables import (
+    LOAD_TAG,
     load_listings,
     read_listings,
     read_processed,
@@ -66,6 +69,14 @@ MART_CLUSTER_KEYS = {
     "building_type_analysis": ("city", "building_type"),
 }
 
+# The columns that identify a mart's row within its month.
+MART_KEYS = {
+    "price_analysis": ("city", "neighborhood", "country", "building_type"),
+    "time_series": ("city", "country", "building_type"),
+    "room_price_comparison": ("city", "rooms"),
+    "building_type_analysis": ("city", "country", "building_type"),
+}
+
 MART_BUILDERS = {
     "price_analysis": price_analysis,
     "time_series": time_series,
@@ -117,15 +128,22 @@ def clean_batch(feeds: Mapping[str, DataFrame], data_date: Date | str) -> DataFr
     return clean_all(feeds_for_date(feeds, data_date))
 
 
-def run_cleaning(spark: SparkSession, data_date: Date | str, input_path: str, output_path: str) -> None:
+def run_cleaning(
+    spark: SparkSession,
+    data_date: Date | str,
+    input_path: str,
+    output_path: str,
+    rates: Mapping[str, float] | None = None,
+) -> None:
     """Clean the three landed CSV feeds of one date into one processed Parquet batch.
 
-    ``input_path`` is the landing root holding raw/<date>/ style folders.
+    ``input_path`` is the landing root holding raw/<date>/ style folders. ``rates``
+    gives US dollars per unit of a currency where they differ from the usual ones.
     A missing feed fails the job before anything is written; the output
     replaces earlier output for the batch.
     """
     parts = [
-        clean_feed(read_batch(spark, input_path, FEEDS[c].city, data_date), FEEDS[c], data_date)
+        clean_feed(read_batch(spark, input_path, FEEDS[c].city, data_date), at_rates(FEEDS[c], rates), data_date)
         for c in CITIES
     ]
     write_processed(reduce(DataFrame.unionByName, parts), output_path)
@@ -213,6 +231,42 @@ def run_load(
     load_listings(reduce(DataFrame.unionByName, cleaned), history_path, mode)
 
 
+def load_processed(
+    spark: SparkSession, processed_path: str, history_path: str, data_date: Date | str, mode: str = "append"
+) -> None:
+    """Load a processed batch into the history as it is, under its batch date."""
+    load_listings(project_batch(read_processed(spark, processed_path), data_date), history_path, mode)
+
+
+def import_files(
+    spark: SparkSession,
+    files: Mapping[str, str],
+    data_date: Date | str,
+    raw_root: str,
+    processed_root: str,
+    history_path: str,
+    rates: Mapping[str, float] | None = None,
+) -> None:
+    """Take one downloaded CSV per city, with the headers of its source, into the listing history.
+
+    Each file is landed under ``raw_root``/<date>/ with its city added, the three are
+    cleaned at the given ``rates`` into ``processed_root``/<date>/, and that batch is
+    appended to the history. A missing file stops the import before anything is written;
+    a failure later on leaves the history as it was, since the append comes last.
+    """
+    found = {}
+    for name in CITIES:
+        try:
+            found[name] = read_feed(spark, files[name], multi_line=True)
+        except (KeyError, AnalysisException) as error:
+            raise MissingFeedError(f"there is no {name} file to import") from error
+    for name, feed in found.items():
+        land_raw(feed, raw_root, FEEDS[name].city, data_date)
+    processed = join_path(processed_root, str(data_date))
+    run_cleaning(spark, data_date, raw_root, processed, rates)
+    load_processed(spark, processed, history_path, data_date)
+
+
 _PROGRESS_SCHEMA = "date date, rows bigint, content decimal(38,0)"
 
 
@@ -308,20 +362,25 @@ def _month_end(month: str) -> Date:
     return Date.fromordinal(following.toordinal() - 1)
 
 
-def _replace_changed_months(rows: DataFrame, stored: DataFrame, path: str, cluster_by: tuple[str, ...]) -> None:
+_AUDIT_SCHEMA = """date date, rows_before bigint, rows_after bigint, added bigint, removed bigint, changed bigint,
+    rewritten boolean"""
+
+
+def _replace_changed_months(name: str, rows: DataFrame, stored: DataFrame, path: str) -> list:
     """Makes the months of ``stored``, a part of the mart at ``path``, hold exactly ``rows``.
 
     Months that already do are left untouched. A month without rows any more
-    keeps an empty file.
+    keeps an empty file. Returns how each month changed.
     """
     spark = rows.sparkSession
-    new, old = [{r["date"]: (r["rows"], r["content"]) for r in _contents(df, "date").collect()} for df in (rows, stored)]
-    changed = [_date(month) for month in new if new[month] != old.get(month)]
+    changes = month_changes(stored, rows, MART_KEYS[name]).collect()
+    changed = [_date(r["date"]) for r in changes if r["rewritten"] and r["rows_after"]]
     if changed:
-        write_mart(rows.where(F.col("date").isin(changed)), path, cluster_by, months=True)
-    for month in old.keys() - new.keys():
+        write_mart(rows.where(F.col("date").isin(changed)), path, MART_CLUSTER_KEYS[name], months=True)
+    for month in (r["date"] for r in changes if not r["rows_after"]):
         none = spark.createDataFrame([], rows.drop("date").schema)
         none.write.mode("overwrite").parquet(join_path(path, f"date={month}"))
+    return changes
 
 
 def refresh_marts(
@@ -329,6 +388,7 @@ def refresh_marts(
     history_path: str,
     marts_root: str,
     dates: Iterable[Date | str],
+    audit_path: str | None = None,
 ) -> DataFrame:
     """Bring the four marts up to date after some batch dates changed.
 
@@ -340,7 +400,9 @@ def refresh_marts(
     are re-lagged over the mart's own monthly rows, compared with what is
     stored, and every month with a differing row is rewritten too. Months whose
     rows are all gone are emptied. A rerun with the same dates writes nothing.
-    Returns one row per mart with its total row count.
+    Returns one row per mart with its total row count. With ``audit_path``, a
+    table there gets one row per mart and month: the columns of
+    :func:`month_changes`, ``mart`` and ``refreshed_at``.
     """
     months = _months(dates)
     paths = {name: join_path(marts_root, name) for name in MART_BUILDERS}
@@ -356,10 +418,14 @@ def refresh_marts(
     def stored(name: str, rows: DataFrame) -> DataFrame:
         return spark.read.schema(rows.schema).parquet(paths[name]).select(*rows.columns)
 
+    audit = {}
     for name in ("time_series", "room_price_comparison", "building_type_analysis"):
         rows = MARTS_FROM_CUBE[name](cube)
-        before = stored(name, rows).where(F.col("date").isin(month_values))
-        _replace_changed_months(rows, before, paths[name], MART_CLUSTER_KEYS[name])
+        before = stored(name, rows)
+        others = before.where(~F.col("date").isin(month_values)).groupBy("date").count().collect()
+        before = before.where(F.col("date").isin(month_values))
+        audit[name] = _replace_changed_months(name, rows, before, paths[name])
+        audit[name] += [(r["date"], r["count"], r["count"], 0, 0, 0, False) for r in others]
 
     fresh = MARTS_FROM_CUBE["price_analysis"](cube).select(*PRICE_ANALYSIS_COLUMNS)
     before = stored("price_analysis", fresh)
@@ -367,7 +433,11 @@ def refresh_marts(
     monthly = before.where(~F.col("date").isin(month_values)).unionByName(fresh).drop(*lagged)
     # The mart is read and replaced: cut the lineage first.
     rows = previous_month_price(monthly).select(*PRICE_ANALYSIS_COLUMNS).checkpoint(eager=True)
-    _replace_changed_months(rows, before, paths["price_analysis"], MART_CLUSTER_KEYS["price_analysis"])
+    audit["price_analysis"] = _replace_changed_months("price_analysis", rows, before, paths["price_analysis"])
+    if audit_path:
+        months = [(name, *month) for name, changes in audit.items() for month in changes]
+        changes = spark.createDataFrame(months, f"mart string, {_AUDIT_SCHEMA}").coalesce(1)
+        changes.withColumn("refreshed_at", F.current_timestamp()).write.mode("append").parquet(audit_path)
     return _count_rows(spark, paths, "mart")
 
 
@@ -381,9 +451,10 @@ def compact_history(spark: SparkSession, source_path: str, target_path: str) ->
     files hold disjoint, ordered key ranges, then sorted inside each file. Every
     date partition is swapped in only when the whole job commits. Compacting
     in place checkpoints the rows first so the job never reads files it is
-    replacing. The rows as a multiset are unchanged.
+    replacing. The rows as a multiset are unchanged; so are the names of their
+    loads, by which an interrupted stream finds what it has already appended.
     """
-    rows = read_listings(spark, source_path)
+    rows = spark.read.schema(StructType([*HISTORY_READ_SCHEMA, LOAD_TAG])).parquet(source_path)
     if source_path.rstrip("/") == target_path.rstrip("/"):
         checkpoint_root(spark)
         rows = rows.checkpoint(eager=True)
@@ -473,6 +544,21 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history_path", required=True)
     p.add_argument("--raw_path", required=True)
     p.add_argument("--mode", choices=("append", "replace"), default="append")
+    p = sub.add_parser("import", help="one downloaded CSV per city -> landed, cleaned, appended to the history")
+    for name in CITIES:
+        p.add_argument(f"--{name}", required=True, help=f"CSV file of {name} with the headers of its source")
+    p.add_argument("--data_date", required=True)
+    p.add_argument("--raw_path", required=True)
+    p.add_argument("--processed_path", required=True)
+    p.add_argument("--history_path", required=True)
+    for name in ("tbilisi", "baku"):
+        usual = FEEDS[name]
+        p.add_argument(f"--{usual.currency.lower()}_rate", type=float, default=usual.rate, help=f"US dollars per {usual.currency}")
+    p = sub.add_parser("load-processed", help="append a processed batch to the history")
+    p.add_argument("--data_date", required=True)
+    p.add_argument("--input_path", required=True)
+    p.add_argument("--history_path", required=True)
+    p.add_argument("--mode", choices=("append", "replace"), default="append")
     p = sub.add_parser("backfill", help="load every feed date into the history, resumably")
     _feed_args(p)
     p.add_argument("--history_path", required=True)
@@ -488,6 +574,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history_path", required=True)
     p.add_argument("--marts_path", required=True)
     p.add_argument("--dates", required=True, help="comma-separated YYYY-MM-DD batch dates")
+    p.add_argument("--audit_path", help="table that gets what changed per mart and month")
     p = sub.add_parser("compact", help="rewrite the history clustered by date, city, neighborhood")
     p.add_argument("--source_path", required=True)
     p.add_argument("--target_path", required=True)
@@ -496,6 +583,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history_path", required=True)
     p.add_argument("--checkpoint_path", required=True)
     p.add_argument("--every", default=None, help='keep running, e.g. "5 minutes"; default: drain and stop')
+    p = sub.add_parser("sql", help="run a SQL statement over the tables of a folder and write its result")
+    p.add_argument("--statement", required=True, help="reads apartment_prices, staged_listings, ... by name")
+    p.add_argument("--tables_path", required=True, help="folder holding <table>.parquet")
+    p.add_argument("--output_path", required=True)
     p = sub.add_parser("query", help="run a named query over a tables folder and write its result")
     p.add_argument("--name", required=True, help="a function of flatlens.plans.catalog, e.g. city_stats")
     p.add_argument("--tables_path", required=True, help="folder holding <table>.parquet")
@@ -509,6 +600,12 @@ def main(argv: list[str] | None = None) -> None:
         run_cleaning(spark, args.data_date, args.input_path, args.output_path)
     elif args.job == "load":
         run_load(spark, _feeds(spark, args), args.history_path, args.raw_path, args.data_date, args.mode)
+    elif args.job == "import":
+        files = {name: getattr(args, name) for name in CITIES}
+        rates = {"GEL": args.gel_rate, "AZM": args.azm_rate}
+        import_files(spark, files, args.data_date, args.raw_path, args.processed_path, args.history_path, rates)
+    elif args.job == "load-processed":
+        load_processed(spark, args.input_path, args.history_path, args.data_date, args.mode)
     elif args.job == "backfill":
         loaded = backfill_history(
             spark, _feeds(spark, args), args.history_path, args.progress_path, args.dates_per_job
@@ -520,7 +617,7 @@ def main(argv: list[str] | None = None) -> None:
         build_marts(spark, args.history_path, args.marts_path).show()
     elif args.job == "refresh":
         dates = [d.strip() for d in args.dates.split(",") if d.strip()]
-        refresh_marts(spark, args.history_path, args.marts_path, dates).show()
+        refresh_marts(spark, args.history_path, args.marts_path, dates, args.audit_path).show()
     elif args.job == "stream-load":
         from flatlens.sources.feeds import landed_columns, landed_feed_stream
         from flatlens.streaming.feeds import stream_feed_load
@@ -531,6 +628,10 @@ def main(argv: list[str] | None = None) -> None:
             columns = landed_columns(spark, args.raw_path, city)
             live[name] = landed_feed_stream(spark, args.raw_path, city, columns)
         stream_feed_load(spark, live, args.history_path, args.checkpoint_path, args.every)
+    elif args.job == "sql":
+        from flatlens.plans import catalog
+
+        catalog.sql(spark, args.tables_path, args.statement).write.mode("overwrite").parquet(args.output_path)
     elif args.job == "query":
         from flatlens.plans import catalog
 

@@ -9,7 +9,8 @@ SELECT 'yerevan' AS feed, column_name, value FROM (
 ) UNPIVOT INCLUDE NULLS (value FOR column_name IN ("price_usd", "area_sq_m", rooms, floor))
 UNION ALL
 SELECT 'baku' AS feed, column_name, value FROM (
-  SELECT price AS "price", square AS "square", rooms AS rooms, split_part(floor, '/', 1) AS floor FROM baku_feed
+  SELECT price AS "price", square AS "square", rooms AS rooms, 
+    CASE WHEN trim(floor, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) <> 'N/A' THEN split_part(floor, '/', 1) END AS floor FROM baku_feed
 ) UNPIVOT INCLUDE NULLS (value FOR column_name IN ("price", "square", rooms, floor))
 )
 SELECT feed, column_name, COUNT(*) AS rows,

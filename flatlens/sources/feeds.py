@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from flatlens.functions import MISSING_TOKENS, strip_space
+from flatlens.functions import MISSING_TOKENS
 from flatlens.storage import join_path
 
 _CAMEL = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
@@ -26,10 +26,8 @@ _BLANK_HEADER = re.compile(r"^_c(\d+)$")
 # Columns that describe the landing of a row, not the listing itself.
 LANDING_COLUMNS = ("data_date", "landed_at")
 
-# Read-side null marker: a bare empty CSV field (no quotes) reads as NULL,
-# while a quoted empty field ("") reads as empty text. The marker itself is a
-# character that never occurs in feed text.
-_BARE_EMPTY = "\u0000"
+# How feeds are written and read: quotes are doubled and spaces around values kept.
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def snake_case(name: str) -> str:
@@ -41,18 +39,16 @@ def snake_case(name: str) -> str:
 
 
 def normalize_feed(df: DataFrame) -> DataFrame:
-    """Normalise header names and turn missing-value tokens into NULL.
+    """Normalise header names and turn missing-value texts into NULL.
 
-    Text values that are one of the tokens N/A, NaN and nan (surrounding white
-    space aside) become NULL. Empty text stays empty text, so a label that a
-    feed left empty on purpose survives a CSV round trip (it is written as a
-    quoted empty field); every other value is left exactly as written.
+    Text that is exactly N/A, NaN, nan or empty becomes NULL; every other value,
+    white space included, is left exactly as written.
     """
     cols = []
     for field in df.schema.fields:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, StringType):
-            c = F.when(strip_space(c).isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(c)
+            c = F.when(~c.isin("", *MISSING_TOKENS), c)
         cols.append(c.alias(snake_case(field.name)))
     return df.select(*cols)
 
@@ -74,16 +70,7 @@ def landed_feed_stream(spark: SparkSession, raw_root: str, city: str, columns: l
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     pattern = join_path(raw_root, "*", f"{city.lower()}_apartments_*.csv")
-    raw = (
-        spark.readStream.schema(schema)
-        .option("header", True)
-        .option("escape", '"')
-        .option("nullValue", _BARE_EMPTY)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
-        .csv(pattern)
-    )
+    raw = spark.readStream.schema(schema).options(**_CSV, multiLine=True).csv(pattern)
     batch = F.regexp_extract(F.col("_metadata.file_path"), r"_apartments_(\d{4}-\d{2}-\d{2})\.csv/", 1)
     return normalize_feed(raw).withColumn("data_date", batch.cast("date"))
 
@@ -94,22 +81,8 @@ def read_feed(
     infer_schema: bool = False,
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a headed CSV feed (a file or a folder of parts) with normalised names.
-
-    A bare empty field reads as NULL and a quoted empty field as empty text;
-    white space around values is kept.
-    """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("nullValue", _BARE_EMPTY)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", infer_schema)
-        .option("multiLine", multi_line)
-        .csv(path)
-    )
-    return normalize_feed(df)
+    """Read a headed CSV feed (a file or a folder of parts) as :func:`normalize_feed` leaves it."""
+    return normalize_feed(spark.read.options(**_CSV, inferSchema=infer_schema, multiLine=multi_line).csv(path))
 
 
 def feed_file_name(city: str, data_date: Date | str) -> str:
@@ -148,23 +121,16 @@ def land_raw(df: DataFrame, raw_root: str, city: str, data_date: Date | str) ->
     """Land one city's feed rows for one batch date as a headed CSV, replacing any earlier one.
 
     The landed file is a folder of CSV parts named like the single file a
-    downloader would write. Missing values (NULL and the tokens N/A, NaN,
-    nan) are written as bare empty fields and empty text as a quoted empty
-    field; the landing columns (``data_date``, ``landed_at``) are left out.
-    Other text is written exactly, surrounding spaces included (Spark's CSV
-    writer would trim them by default). Returns the landed path.
+    downloader would write. Missing values (NULL, empty text and the tokens N/A, NaN,
+    nan) are written as empty fields; the landing columns (``data_date``,
+    ``landed_at``) are left out. Other text is written exactly, surrounding
+    spaces included (Spark's CSV writer would trim them by default). Returns the
+    landed path.
     """
     out = normalize_feed(default_city(df, city))
     out = out.select(*[c for c in out.columns if c not in LANDING_COLUMNS])
     path = batch_path(raw_root, city, data_date)
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    out.write.mode("overwrite").options(**_CSV).csv(path)
     return path
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import Row
 
+from flatlens.operators.quality import feed_parse_failures
 from flatlens.operators.cleaning import clean_all, clean_baku, clean_tbilisi, clean_yerevan
 from flatlens.schema import LISTING_COLUMNS
 
@@ -104,3 +105,11 @@ def test_union_keeps_every_row(spark):
     assert clean_all({"tbilisi": t}).count() == t.count()
     doubled = clean_all({"tbilisi": t.unionByName(t)})
     assert doubled.count() == 2 * t.count()
+
+
+def test_parse_failures_judge_a_whole_floor_first(spark):
+    floors = ["N/A", " N/A ", "/9", "", None, "5/12", "-1/9", "x/9", "N/A/9", "7"]
+    rows = [("1", "1", "1", f) for f in floors]
+    baku = spark.createDataFrame(rows, "price string, square string, rooms string, floor string")
+    got = feed_parse_failures({"baku": baku}).where("column_name = 'floor'").first()
+    assert (got["rows"], got["missing"], got["unreadable"], got["readable"]) == (10, 5, 2, 3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flatlens.operators.cleaning import clean_all
 from flatlens.plans import catalog, jobs
 from flatlens.schema import LISTING_COLUMNS
-from flatlens.sources.feeds import discover_feed, feed_file_name
+from flatlens.sources.feeds import discover_feed, feed_file_name, normalize_feed
 from flatlens.sources.tables import load_listings, read_listings
 from tests.conftest import as_multiset, data_dir
 
@@ -36,7 +36,7 @@ def batch_size(feeds, day):
 
 
 def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, scratch):
-    # A date whose Yerevan rows include empty building-type labels, kept as empty text.
+    # A date whose Yerevan rows include empty building-type labels, which load as NULL.
     day = feeds["yerevan"].where(F.col("building_type") == "").agg(F.max("data_date")).first()[0]
     n = batch_size(feeds, day)
     appended, replaced = f"{scratch}/appended", f"{scratch}/replaced"
@@ -45,7 +45,7 @@ def test_append_twice_doubles_and_replace_twice_does_not(spark, feeds, scratch):
         jobs.run_load(spark, feeds, replaced, f"{scratch}/raw", day, "replace")
     assert read_listings(spark, appended).count() == 2 * n
     assert read_listings(spark, replaced).count() == n
-    want = jobs.clean_batch(feeds, day).collect()
+    want = jobs.clean_batch({n: normalize_feed(df) for n, df in feeds.items()}, day).collect()
     assert as_multiset(read_listings(spark, replaced).collect(), [ID]) == as_multiset(want, [ID])
     assert os.path.isdir(f"{scratch}/raw/{day}/{feed_file_name('Baku', day)}")
     assert os.listdir(f"{scratch}/replaced") and all(
@@ -88,7 +88,7 @@ def test_cleaning_from_landed_csv_equals_cleaning_the_tables(spark, feeds, scrat
     assert {(r.city, r.data_date): r.rows for r in counts.collect()} == want_counts
     jobs.run_cleaning(spark, day, f"{scratch}/raw", f"{scratch}/processed")
     got = spark.read.parquet(f"{scratch}/processed").collect()
-    want = jobs.clean_batch(feeds, day).collect()
+    want = jobs.clean_batch({n: normalize_feed(df) for n, df in feeds.items()}, day).collect()
     assert as_multiset(got, [ID]) == as_multiset(want, [ID])
 
 

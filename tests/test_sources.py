@@ -74,7 +74,7 @@ def test_landing_round_trip_keeps_quotes_newlines_and_blanks_tokens(spark, scrat
     # Made-up feed rows: a quoted description with a comma, a quote and a line break.
     rows = [
         ("150000", "71", "2", " Vake  ", "5", " Old Building", 'big, "sunny"\nflat', "Tbilisi"),
-        ("N/A", "NaN", "nan", None, "", "", "plain", None),
+        ("N/A", "NaN", "nan", None, "", " N/A ", "one\r\ntwo\rthree \\", None),
     ]
     cols = ["price_gel", "area", "rooms", "city_part", "floor", "status", "description", "city"]
     df = spark.createDataFrame(rows, cols).withColumn("data_date", F.lit("2026-01-02").cast("date"))
@@ -85,6 +85,6 @@ def test_landing_round_trip_keeps_quotes_newlines_and_blanks_tokens(spark, scrat
     got = back.collect()
     assert got[0].description == 'big, "sunny"\nflat'
     assert (got[0].city_part, got[0].status) == (" Vake  ", " Old Building")
-    assert [got[1][c] for c in ["price_gel", "area", "rooms", "city_part", "city"]] == [None] * 5
-    assert (got[1].floor, got[1].status) == ("", "")
+    assert [got[1][c] for c in ["price_gel", "area", "rooms", "city_part", "floor", "city"]] == [None] * 6
+    assert (got[1].status, got[1].description) == (" N/A ", "one\r\ntwo\rthree \\")
     assert normalize_feed(df).where(F.col("price_gel").isNull()).count() == 1
