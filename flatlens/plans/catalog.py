@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import (
-    approx, cleaning, insights, marts, models, names, outliers, price_index, quality, reports, tracking,
+    approx, cleaning, insights, marts, models, names, outliers, price_index, price_levels, quality, reports, tracking,
 )
 from flatlens.operators.staging import invalid_listings as _invalid
 from flatlens.operators.staging import slice_listings as _slice
@@ -301,6 +301,14 @@ def mix_adjusted_price_index(spark: SparkSession, root: str) -> DataFrame:
     return price_index.mix_adjusted_price_index(staged(spark, root))
 
 
+def steady_neighborhood_prices(spark: SparkSession, root: str) -> DataFrame:
+    return price_levels.steady_neighborhood_prices(staged(spark, root))
+
+
+def price_breaks(spark: SparkSession, root: str) -> DataFrame:
+    return price_levels.price_breaks(staged(spark, root))
+
+
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, SNAPSHOTS))
 
