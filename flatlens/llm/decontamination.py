@@ -10,15 +10,15 @@ capitals.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlens.llm.tables import saved, without
 
 NUMBER, UNIT, NAME = "§n", "§u", "§w"
 UNITS = "km/h|km|cm|mm|m|kg|mg|g|lb|lbs|oz|ml|cl|l|miles?|feet|ft|inch(?:es)?|hours?|minutes?|seconds?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent"
-#: Benchmarks with up to this many windows (24 bytes each) are sent to every task.
-BROADCAST_WINDOWS = 200_000
+#: Up to this many windows (16 bytes each) are sent to every task.
+BROADCAST_WINDOWS = 2_000_000
 
 
 def _plain(text: Column) -> Column:
@@ -53,8 +53,42 @@ def _windows(words: Column, size: int, value) -> Column:
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last), value))
 
 
-def _hashes(words: str, size: int) -> Column:
-    return _windows(F.col(words), size, lambda i: F.xxhash64(F.slice(F.col(words), i + 1, size)))
+def _hashes(words: Column, sizes: list[int]) -> Column:
+    """The hash of every window of each size."""
+    cut = lambda size: lambda i: F.xxhash64(F.slice(words, i + 1, size))
+    return F.flatten(F.array_compact(F.array(*[_windows(words, size, cut(size)) for size in sizes])))
+
+
+def _placed(words: Column, sizes: list[int]) -> Column:
+    """Every window of each size with its hash, ``window``, and where it stands, ``at``."""
+    cut = lambda size: lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("window"))
+    return F.flatten(F.array_compact(F.array(*[_windows(words, size, cut(size)) for size in sizes])))
+
+
+def _signs(words: Column) -> Column:
+    """One character per word, by hash, so that Spark's edit distance of texts counts words."""
+    code = lambda w: F.hex(F.pmod(F.xxhash64(w), F.lit(0x7000)) + 0x1000)
+    return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-16BE")
+
+
+def _similarity(words: Column, asked: Column, placed: Column, wanted: Column, edits: Column) -> Column:
+    """How much of a question a text has: the share of its different windows, or of its words where most stand.
+
+    ``words`` and ``placed`` are the text's words and windows, ``asked`` and ``wanted`` those of the
+    question. The second share counts words put in, left out or replaced, if ``edits`` holds.
+    """
+    windows = F.array_distinct(F.transform(wanted, lambda w: w["window"]))
+    hits = F.filter(placed, lambda w: F.array_contains(windows, w["window"]))
+    share = F.size(F.array_distinct(F.transform(hits, lambda w: w["window"]))) / F.size(windows)
+    shifts = lambda hit: F.transform(F.filter(wanted, lambda w: w["window"] == hit["window"]), lambda w: hit["at"] - w["at"])
+    text, question = _signs(words), _signs(asked)
+
+    def aligned(shift: Column) -> Column:
+        there = F.substring(text, F.greatest(shift, F.lit(0)) + 1, F.size(asked) + F.least(shift, F.lit(0)))
+        return 1 - F.levenshtein(there, question) / F.size(asked)
+
+    best = F.array_max(F.transform(F.array_distinct(F.flatten(F.transform(hits, shifts))), aligned))
+    return F.greatest(share, F.when(edits & (share < 1), best), F.lit(0.0))
 
 
 def contaminated(
@@ -69,42 +103,61 @@ def contaminated(
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds: ``similarity`` and ``slots``.
 
-    ``similarity`` is the part of the item's different windows, of ``words`` words
-    each, that the document has: of its template or of its plain words, whichever is
-    more. Pairs from ``share`` on are returned. If only the template is that similar, at
+    ``similarity`` is the part of the item that the document has: of its different windows of
+    ``words`` words, or of its words in one place, where a changed word counts once. It is
+    taken of the item's template or of its plain words, whichever is more. Pairs from
+    ``share`` on are returned. If only the template is that similar, at
     least ``share`` of the item's different placeholder values, counted in ``slots``,
     must each stand for a single value: in the whole document, or in one place that has
     ``share`` of the item's windows, each shifted by up to ``words`` words.
 
-    An item or document with fewer words than a window is one window; NULL and
-    empty texts match nothing. Repeated ids count as one document or item; rows
-    without an id match nothing. Other columns are ignored.
+    Documents are looked up by the windows that the fewest items share, so many of each
+    item that no match with one changed word or ``share`` of all windows is missed; a phrase that
+    opens thousands of items brings no candidates. Only items of fewer than
+    2 x ``words`` words can lose all their windows to one changed word.
+
+    An item with fewer words than a window is one window, found anywhere in a text; NULL
+    and empty texts match nothing. Long texts are searched whole. Repeated ids count as
+    one document or item; rows without an id match nothing. Other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("body")).where("item IS NOT NULL")
     items = items.withColumns({"template": template(F.col("body")), "plain": _tokens(_plain(F.col("body")))})
-    slotted = items.where(F.exists("template", lambda w: w.startswith("§")))
-    wanted = items.select("item", F.lit(True).alias("exact"), F.explode(_hashes("plain", words)).alias("window"))
-    wanted = wanted.union(slotted.select("item", F.lit(False), F.explode(_hashes("template", words))))
-    wanted = saved(wanted.distinct(), "benchmark_windows")
-    totals = wanted.groupBy("item", "exact").agg(F.count("*").alias("total"))
-    if wanted.count() <= BROADCAST_WINDOWS:
-        wanted, totals = F.broadcast(wanted), F.broadcast(totals)
+    items = saved(items.withColumn("slotted", F.exists("template", lambda w: w.startswith("§"))), "benchmark_items")
+    short = items.select(F.explode(F.array(F.size("plain"), F.size("template"))).alias("n")).where(f"n > 0 AND n < {words}")
+    sizes = [*sorted(r["n"] for r in short.distinct().collect()), words]
+
+    cut = {"plain_windows": _placed(F.col("plain"), [words]), "template_windows": F.when(F.col("slotted"), _placed(F.col("template"), [words]))}
+    items = items.withColumns(cut)
+    every = items.select("item", F.lit(True).alias("exact"), F.inline("plain_windows"))
+    every = every.union(items.select("item", F.lit(False), F.inline("template_windows"))).drop("at").distinct()
+    users = every.groupBy("window").agg(F.count_distinct("item").alias("users"))
+    of_item = Window.partitionBy("item", "exact")
+    ranked = every.join(users, "window").withColumns(
+        {"rank": F.row_number().over(of_item.orderBy("users", "window")), "total": F.count("*").over(of_item)}
+    )
+    enough = F.greatest(F.floor((1 - share) * F.col("total") + 1e-9), F.lit(words)) + 1
+    rare = saved(ranked.where(F.col("rank") <= enough).select("window", "item").distinct(), "rare_benchmark_windows")
+    if rare.count() <= BROADCAST_WINDOWS:
+        rare = F.broadcast(rare)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")).where("doc IS NOT NULL")
     found = texts.select("doc", template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain"))
-    both = F.when(F.col("template") == F.col("plain"), _hashes("plain", words)).otherwise(
-        F.concat(_hashes("plain", words), _hashes("template", words))
-    )
-    found = found.select("doc", F.explode(both).alias("window")).join(wanted, "window")
-    found = found.distinct().groupBy("doc", "item", "exact").agg(F.count("*").alias("n")).join(totals, ["item", "exact"])
-    found = found.withColumn("similarity", F.col("n") / F.col("total")).where(F.col("similarity") >= share)
-    found = found.groupBy("doc", "item").agg(F.max("similarity").alias("similarity"), F.max("exact").alias("exact"))
-    found = saved(found, "benchmark_matches")
-
-    checked = found.join(slotted.select("item").distinct(), "item", "left_semi")
+    plain, named = (_hashes(F.col(of), sizes) for of in ("plain", "template"))
+    both = F.when(F.col("template") == F.col("plain"), plain).otherwise(F.concat(plain, named))
+    likely = saved(found.select("doc", F.explode(both).alias("window")).join(rare, "window").select("doc", "item").distinct(), "benchmark_candidates")
+
+    asked = items.select("item", "slotted", F.col("plain").alias("asked_plain"), F.col("template").alias("asked_template"), "plain_windows", "template_windows")
+    pairs = texts.join(likely, "doc").select("doc", "item", template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain")).join(asked, "item")
+    like = lambda of, edits: _similarity(F.col(of), F.col(f"asked_{of}"), _placed(F.col(of), sizes), F.col(f"{of}_windows"), edits)
+    pairs = pairs.select("doc", "item", "slotted", like("plain", ~F.col("slotted")).alias("plain"), F.when(F.col("slotted"), like("template", F.lit(True))).alias("template"))
+    found = pairs.select("doc", "item", F.greatest("plain", "template").alias("similarity"), (F.col("plain") >= share).alias("exact"), "slotted")
+    found = found.where(F.col("similarity") >= share).groupBy("doc", "item")
+    found = saved(found.agg(F.max("similarity").alias("similarity"), F.max("exact").alias("exact"), F.max("slotted").alias("slotted")), "benchmark_matches")
+
+    checked = found.where("slotted")
     slots = found.select("doc", "item").limit(0).withColumn("slots", F.lit(0))
     if not checked.isEmpty():
-        slots = _slots(texts.join(checked.select("doc", "item"), "doc"), slotted, words, share)
+        slots = _slots(texts.join(checked.select("doc", "item"), "doc"), items.where("slotted"), words, share)
     found = found.join(slots, ["doc", "item"], "left").where("exact OR slots IS NOT NULL")
     return found.select(
         F.col("doc").alias(id_col), F.col("item").alias(item_col), "similarity", F.coalesce("slots", F.lit(0)).alias("slots")

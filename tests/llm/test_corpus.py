@@ -238,6 +238,29 @@ def test_questions_asked_several_times(spark):
     assert held(spark, series, [series, series.replace("1", "3")]) == [0, 1]
 
 
+def test_short_and_edited_questions(spark):
+    """A question of few words is found inside a long text, and no single changed word hides a longer one."""
+    filler = "nothing of interest here " * 300
+    assert held(spark, "Who painted Guernica first", [f"{filler} who painted guernica first? {filler}", filler, "who painted", None, ""]) == [0]
+    question = "which planet of the solar system has the longest day and why does it turn so slowly around its axis"
+    words = question.split()
+    edited = [" ".join([*words[:k], *new, *words[k + 1 :]]) for k in range(len(words)) for new in (["changed"], [], [words[k], "added"])]
+    other = " ".join(words[:10]) + " " + "but this asks about something else entirely so leave it be"
+    texts = [*(f"{filler} {t} {filler}" for t in edited), other, filler]
+    assert held(spark, question, texts) == list(range(len(edited)))
+
+
+def test_an_opening_that_thousands_of_questions_share(spark):
+    opening = "which of the following statements is true about the"
+    draw = random.Random(1)
+    rest = [" ".join(draw.choices(["lake", "tower", "bridge", "theory", "river", "storm", "engine", "poem"], k=12)) for _ in range(3000)]
+    items = spark.createDataFrame([(i, f"{opening} {r}") for i, r in enumerate(rest)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(i, f"{opening} {rest[i]}" if i < 5 else f"{opening} weather number {i}") for i in range(500)], "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(i, i) for i in range(5)}
+    assert {r["doc_id"] for r in found.collect()} == set(range(5))
+
+
 def test_questions_with_names(spark):
     """Neither capitals, nor white space, nor the length of a name hide a question."""
     question = "On the way home from school Tom gave every friend a red apple and kept one"
