@@ -53,16 +53,15 @@ def _windows(words: Column, size: int, value) -> Column:
     return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(0), last), value))
 
 
-def _hashes(words: Column, sizes: list[int]) -> Column:
-    """The hash of every window of each size."""
-    cut = lambda size: lambda i: F.xxhash64(F.slice(words, i + 1, size))
-    return F.flatten(F.array_compact(F.array(*[_windows(words, size, cut(size)) for size in sizes])))
+def _hashes(words: Column, sizes: list[int], placed: bool = False) -> Column:
+    """The hash of every window of each size; if ``placed``, as ``window`` with its position ``at``."""
 
+    def cut(size: int):
+        window = lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(size)])
+        return (lambda i: F.struct(i.alias("at"), window(i).alias("window"))) if placed else window
 
-def _placed(words: Column, sizes: list[int]) -> Column:
-    """Every window of each size with its hash, ``window``, and where it stands, ``at``."""
-    cut = lambda size: lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, size)).alias("window"))
-    return F.flatten(F.array_compact(F.array(*[_windows(words, size, cut(size)) for size in sizes])))
+    windows = [_windows(words, size, cut(size)) for size in sizes]
+    return windows[0] if len(sizes) == 1 else F.flatten(F.array_compact(F.array(*windows)))
 
 
 def _signs(words: Column) -> Column:
@@ -126,7 +125,7 @@ def contaminated(
     short = items.select(F.explode(F.array(F.size("plain"), F.size("template"))).alias("n")).where(f"n > 0 AND n < {words}")
     sizes = [*sorted(r["n"] for r in short.distinct().collect()), words]
 
-    cut = {"plain_windows": _placed(F.col("plain"), [words]), "template_windows": F.when(F.col("slotted"), _placed(F.col("template"), [words]))}
+    cut = {"plain_windows": _hashes(F.col("plain"), [words], placed=True), "template_windows": F.when(F.col("slotted"), _hashes(F.col("template"), [words], placed=True))}
     items = items.withColumns(cut)
     every = items.select("item", F.lit(True).alias("exact"), F.inline("plain_windows"))
     every = every.union(items.select("item", F.lit(False), F.inline("template_windows"))).drop("at").distinct()
@@ -141,14 +140,19 @@ def contaminated(
         rare = F.broadcast(rare)
 
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("body")).where("doc IS NOT NULL")
-    found = texts.select("doc", template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain"))
-    plain, named = (_hashes(F.col(of), sizes) for of in ("plain", "template"))
-    both = F.when(F.col("template") == F.col("plain"), plain).otherwise(F.concat(plain, named))
-    likely = saved(found.select("doc", F.explode(both).alias("window")).join(rare, "window").select("doc", "item").distinct(), "benchmark_candidates")
+    found = texts.select("doc", _tokens(_plain(F.col("body"))).alias("plain"), "body")
+    windows = _hashes(F.col("plain"), sizes)
+    if not items.where("slotted").isEmpty():
+        # Only items with placeholders can be found by a template.
+        found = found.withColumn("template", template(F.col("body")))
+        both = F.concat(windows, _hashes(F.col("template"), sizes))
+        windows = F.when(F.col("template") == F.col("plain"), windows).otherwise(both)
+    likely = found.select("doc", F.explode(windows).alias("window")).join(rare, "window").select("doc", "item").distinct()
+    likely = saved(likely, "benchmark_candidates")
 
     asked = items.select("item", "slotted", F.col("plain").alias("asked_plain"), F.col("template").alias("asked_template"), "plain_windows", "template_windows")
     pairs = texts.join(likely, "doc").select("doc", "item", template(F.col("body")).alias("template"), _tokens(_plain(F.col("body"))).alias("plain")).join(asked, "item")
-    like = lambda of, edits: _similarity(F.col(of), F.col(f"asked_{of}"), _placed(F.col(of), sizes), F.col(f"{of}_windows"), edits)
+    like = lambda of, edits: _similarity(F.col(of), F.col(f"asked_{of}"), _hashes(F.col(of), sizes, placed=True), F.col(f"{of}_windows"), edits)
     pairs = pairs.select("doc", "item", "slotted", like("plain", ~F.col("slotted")).alias("plain"), F.when(F.col("slotted"), like("template", F.lit(True))).alias("template"))
     found = pairs.select("doc", "item", F.greatest("plain", "template").alias("similarity"), (F.col("plain") >= share).alias("exact"), "slotted")
     found = found.where(F.col("similarity") >= share).groupBy("doc", "item")
