@@ -53,7 +53,14 @@ def duplicate_groups(
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group of equal texts, all columns unchanged.
 
-    Rows without an id always stay.
+    Rows without an id always stay. Of rows that repeat an id and its text, one stays.
     """
     copies = duplicate_groups(docs, id_col, text_col).where(~F.col("kept"))
-    return without(docs, saved(copies.select(id_col), "text_copies"), id_col)
+    kept = without(docs, saved(copies.select(id_col), "text_copies"), id_col)
+    repeated = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+    repeated = saved(repeated.select(id_col), "repeated_ids")
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, id_col, "left_semi").select(*docs.columns)
+    single = again.groupBy(id_col, normalised(F.col(text_col))).agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("row"))
+    return without(kept, repeated, id_col).unionByName(single.select("row.*"))
