@@ -7,15 +7,19 @@ keeps, so a failed run can go on from the last finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flatlens.llm import decontamination, exact, language, queries, simhash
 from flatlens.llm.tables import saved
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language cannot be told."""
-    found = queries.with_language(docs, docs)
-    return found.where(found["detected.lang_pred"] != language.UNDETERMINED).select(*docs.columns)
+    """Drops documents without any letter, whose language cannot be told, and fills in ``lang`` where it is missing."""
+    found = queries.with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), docs)
+    found = found.where(F.col("detected.lang_pred") != language.UNDETERMINED)
+    value = lambda name: F.col("row").getField(name)
+    told = F.coalesce(value("lang"), "detected.lang_pred")
+    return found.select(*[(told if name == "lang" else value(name)).alias(name) for name in docs.columns])
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
