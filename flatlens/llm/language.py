@@ -8,12 +8,12 @@ probabilities are fitted by expectation maximisation on labelled texts.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,17 @@ UNDETERMINED = "und"
 WORD_START = "▁"
 #: Longer runs of letters are scored in stretches of this length.
 LONGEST_RUN = 24
-LONGEST_PIECE = 8
-LETTERS = re.compile(r"[^\W\d_]{1,%d}" % LONGEST_RUN)
+#: A letter and the letters and marks, such as vowel signs, that follow it.
+LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,%d}" % (LONGEST_RUN - 1))
 
 
-def codes(text: str, length: int) -> np.ndarray:
-    """A 64-bit code of each run of ``length`` characters, the last ones padded."""
-    letters = np.frombuffer(text.encode("utf-32-le") + bytes(4 * length), "<u4").astype(np.uint64)
+def codes(text: str, longest: int) -> Iterator[np.ndarray]:
+    """For 1 to ``longest`` characters: a 64-bit code of each run of that length, the last ones padded."""
+    letters = np.frombuffer(text.encode("utf-32-le") + bytes(4 * longest), "<u4").astype(np.uint64)
     total = np.zeros(len(text), np.uint64)
-    for k in range(length):
+    for k in range(longest):
         total = total * np.uint64(0x9E3779B97F4A7C15) + letters[k : k + len(text)]
-    return total
+        yield total
 
 
 class Pieces:
@@ -43,25 +43,24 @@ class Pieces:
 
     def __init__(self, pieces: list[str]):
         self.size, self.tables = len(pieces) + 1, []
-        for length in range(1, LONGEST_PIECE + 1):
+        for length in range(1, max(map(len, pieces), default=1) + 1):
             number = np.array([i + 1 for i, p in enumerate(pieces) if len(p) == length] or [-1])
-            code = np.array([codes(p, length)[0] for p in pieces if len(p) == length] or [0], np.uint64)
+            code = np.array([[*codes(p, length)][-1][0] for p in pieces if len(p) == length] or [0], np.uint64)
             order = np.argsort(code)
             self.tables.append((code[order], number[order]))
 
-    def find(self, text: str, length: int) -> np.ndarray:
-        """The piece of ``length`` characters at each place of the text, -1 for none."""
-        known, number = self.tables[length - 1]
-        wanted = codes(text, length)
-        place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-        return np.where(known[place] == wanted, number[place], -1)
+    def find(self, text: str) -> Iterator[np.ndarray]:
+        """For each length, from 1 on: the piece of so many characters at each place of the text, -1 for none."""
+        for (known, number), wanted in zip(self.tables, codes(text, len(self.tables))):
+            place = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            yield np.where(known[place] == wanted, number[place], -1)
 
 
 def vocabulary(path: str) -> Pieces:
     """Pieces of letters from a public sentencepiece model file."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    letters = sorted(p for p in pieces if len(p) <= LONGEST_PIECE and re.fullmatch(rf"{WORD_START}?[^\W\d_]*", p) and p)
+    letters = sorted(p for p in pieces if p and regex.fullmatch(rf"{WORD_START}?[\p{{L}}\p{{M}}]*", p))
     return Pieces(letters)
 
 
@@ -79,8 +78,7 @@ class Lattice:
         word = np.repeat(self.words, self.length + 1)
         begin = np.arange(len(text)) - np.repeat(np.cumsum(self.length + 1) - self.length - 1, self.length + 1)
         steps = []
-        for k in range(1, LONGEST_PIECE + 1):
-            piece = pieces.find(text, k)
+        for k, piece in enumerate(pieces.find(text), 1):
             if k == 1:
                 piece[(piece < 0) & (begin < self.length[word])] = 0
             at = np.nonzero(piece >= 0)[0]

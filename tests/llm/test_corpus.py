@@ -8,6 +8,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -190,11 +191,28 @@ def test_language(spark):
     labelled = spark.createDataFrame([*rows, (90, None, "en"), (91, "x", None)], "doc_id bigint, text string, lang string")
     pieces = language.vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     languages, chance = language.fit(labelled, pieces)
-    asked = spark.createDataFrame([("The DOG and the fox",), ("über die katze",), ("12 !",), (None,), ("",)], "t string")
+    asked = spark.createDataFrame([("The DOG and the fox",), ("über die katze",), ("12 ½ ² Ⅷ !",), (None,), ("",)], "t string")
     got = [r[0]["lang_pred"] for r in asked.coalesce(1).select(language.detect(F.col("t"), languages, pieces, chance, spark)).collect()]
     assert got == ["en", "de", "und", "und", "und"]
 
 
+def test_all_segmentations_count():
+    """A word's score sums every way to cut it into pieces, long pieces included; vowel signs belong to words."""
+    listed = ["▁", "▁inter", "inter", "n", "a", "national", "nation", "internationalisation", "al", "isation", "▁internationalis"]
+    pieces, draw = language.Pieces(listed), np.random.default_rng(1)
+    chance = draw.random((pieces.size, 2)) / 10
+
+    def plain(rest):
+        if not rest:
+            return np.ones(2)
+        total = np.zeros(2) if rest[0] in listed else chance[0] * plain(rest[1:])
+        return total + sum(chance[i + 1] * plain(rest[len(p) :]) for i, p in enumerate(listed) if rest.startswith(p))
+
+    words = ["internationalisation", "na", "xnationx"]
+    assert np.allclose(language.Lattice(words, pieces).score(chance), [np.log(plain(f"▁{w}")) for w in words])
+    assert language.LETTERS.findall("हिन्दी ½") == ["हिन्दी"]
+
+
 def test_personal_data():
     text = "Mail a.b@c.example.org, ip 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 010-9999, iban GB82 WEST 1234 5698 7654 32 x"
     assert [(s.kind, text[s.start : s.end]) for s in pii.find_spans(text)] == [
