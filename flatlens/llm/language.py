@@ -148,7 +148,8 @@ def fit(
         for batch in batches:
             for lang, texts in batch.groupby(lang_col)[text_col]:
                 words = Counter(w for t in texts for w in LETTERS.findall(t.lower()))
-                yield pd.DataFrame({"word": list(words), "lang": languages.index(lang), "n": list(words.values())})
+                if words:
+                    yield pd.DataFrame({"word": list(words), "lang": languages.index(lang), "n": list(words.values())})
 
     words = sample.select(lang_col, text_col).mapInPandas(count, "word string, lang int, n bigint")
     words = words.groupBy("word").agg(*[F.sum(F.when(F.col("lang") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(len(languages))])
