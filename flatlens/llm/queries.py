@@ -77,7 +77,7 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     held_out = remainder("doc_id", 5) == 1
     scores = suffix_tree.score_texts(docs, ~held_out)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "word_score")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:

@@ -9,13 +9,15 @@ suffix and in the end to the words' own counts.
 A text's score is a sum over its runs of words: each run has one value, made up of
 what it adds as a context and as a context with its next word. So the tree is a
 table of runs, joined to the texts' runs, and never has to fit into memory.
+Words and runs are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,110 +26,167 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.tables import saved
-from flatlens.llm.words import WordMemory
+from flatlens.llm.tables import Scratch, saved
 
-#: The token that ends a text, and stands before its first word; no word can contain it.
-END = b"\n"
 #: Words in the longest context.
 DEEPEST = 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Size of the filters of runs that every task gets: 32 MB.
+SPACE = list(b" \t\n\v\f\r")
+#: One number per byte, the same for both cases of an ASCII letter and 0 for white space.
+BYTE_KEYS = np.array([0 if b in SPACE else xxhash.xxh64_intdigest(bytes([b]).lower(), 42) for b in range(256)], np.uint64)
+#: The token that ends a text, and stands before its first word.
+END = np.uint64(xxhash.xxh64_intdigest(b"\n", 42))
+#: Size of the largest filter of runs that every task gets: 32 MB.
 FILTER_BITS = 1 << 28
-#: Texts handled together.
-TOGETHER = 500
+#: What is summed up for each text.
+SUMS = ["score", "word_score", "base_score", "known"]
+#: Texts, and bytes of them, handled together.
+TOGETHER, PIECE = 500, 1 << 22
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """Words between ASCII white space, ASCII capitals lowered, and the end token."""
-    return [*(text or "").encode().lower().split(), END]
+@lru_cache(maxsize=2)
+def powers(number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 1 to ``number`` of ``ODD`` and of its inverse, modulo 2^64."""
+    inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
+    return np.cumprod(np.full(number, ODD)), np.cumprod(np.full(number, inverse))
 
 
-def count_words(docs: DataFrame, text_col: str, flush: int = 300_000) -> DataFrame:
-    """``word`` and ``n`` over all texts, summed within each task first."""
+def word_keys(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``data``, given where the words start; ASCII capitals count as lower case.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"word": pa.array(list(seen), pa.binary()), "n": pa.array(list(seen.values()), pa.int64())})
-
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
-                if len(seen) > flush:
-                    yield rows()
-                    seen.clear()
-        yield rows()
-
-    return docs.select(text_col).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def word_keys(words: list[bytes]) -> np.ndarray:
-    """64-bit hashes, the same as Spark's ``xxhash64`` of the words."""
-    return np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
-
-
-def runs(keys: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For 1 to ``longest`` words: a hash of the run that ends at each word, and whether it lies in one text.
-
-    ``keys`` has the words' hashes of each text.
+    It is a polynomial over the word's bytes, so all words are hashed by a few array operations.
+    """
+    keys = np.empty(len(start), np.uint64)
+    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(data), PIECE)), len(start)))
+    ends = np.append(start, len(data))
+    for a, b in pairwise(cuts.tolist()):
+        piece = BYTE_KEYS[data[ends[a] : ends[b]]]
+        up, down = powers(max(PIECE, 1 << len(piece).bit_length()))
+        at = start[a:b] - start[a]
+        keys[a:b] = np.add.reduceat(piece * up[: len(piece)], at) * down[at]
+    keys = (keys ^ keys >> np.uint64(32)) * ODD
+    return keys ^ keys >> np.uint64(29)
+
+
+def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some texts at a time, the hashes of their words, with ``END`` before and after each text, and each text's number of them."""
+    for k in range(0, len(texts), TOGETHER):
+        part = [t or b"" for t in texts[k : k + TOGETHER].cast(pa.binary()).to_pylist()]
+        data = np.frombuffer(b"\n".join([b"", *part, b""]), np.uint8)
+        letter = BYTE_KEYS[data] != 0
+        start = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
+        text_ends = np.cumsum([len(t) + 1 for t in part])
+        words = np.diff(np.searchsorted(start, text_ends), prepend=0)
+        found = np.full(len(start) + 2 * len(part), END)
+        found[np.arange(len(start)) + 1 + 2 * np.repeat(np.arange(len(part)), words)] = word_keys(data, start)
+        yield found, words + 2
+
+
+def runs(word: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``longest`` words: a hash of the run that ends at each token, and whether it is one.
+
+    A run lies in one text and doesn't end before the text's first word.
     """
-    word = np.concatenate(keys)
-    lengths = np.array([len(k) for k in keys])
     place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     run = word
     for length in range(1, longest + 1):
-        yield run, place >= length - 1
+        yield run, place >= max(length - 1, 1)
         run = word + ODD * np.roll(run, 1)
 
 
-def listed(runs: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size over the hashes in ``key``. When it fills up, more runs pass it than are listed."""
-    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
-    maps = runs.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    filled = np.zeros(FILTER_BITS // 8, np.uint8)
+def filter_size(number: int) -> int:
+    """Bits of a filter for ``number`` runs. It has at most ``FILTER_BITS``; when that fills up, more runs pass it than should."""
+    return min(FILTER_BITS, 1 << max(20, (4 * number).bit_length()))
+
+
+def listed(keys: DataFrame) -> np.ndarray:
+    """A filter that lets the hashes in ``key`` pass."""
+    size = filter_size(4 * keys.count())
+    bit = F.col("key").bitwiseAND(F.lit(size - 1)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    filled = np.zeros(size // 8, np.uint8)
     for bucket, bits in maps.toLocalIterator():
         filled[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
     return filled
 
 
 def passes(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
-    slot = run & np.uint64(FILTER_BITS - 1)
+    slot = run & np.uint64(8 * len(bits) - 1)
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_runs(texts: DataFrame, depth: int, frequent: np.ndarray) -> DataFrame:
-    """Runs of ``depth`` words and the next one that occur at least twice, after contexts that ``frequent`` lets pass.
+def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> np.ndarray:
+    """A filter that lets runs of ``depth`` words and the next one pass if they occur twice or more after contexts in ``frequent``.
+
+    Tasks send two bytes for each run, its slot in one of the filter's buckets.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(frequent)
+    buckets = size >> 16
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for word, lengths in tokens(batch.column(0)):
+                *_, (context, _), (run, inside) = runs(word, lengths, depth + 1)
+                found.append(run[inside & passes(bits.value, np.roll(context, 1))] & np.uint64(size - 1))
+            slot = np.sort(np.concatenate(found))
+            slot = slot[np.append([True, True], slot[2:] != slot[:-2])[: len(slot)]]
+            ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(16))
+            data = pa.py_buffer((slot & np.uint64(0xFFFF)).astype("<u2"))
+            packed = pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer((2 * ends).astype(np.int32)), data])
+            yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), packed], ["bucket", "slots"])
+
+    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for bucket, slots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                count = hits.setdefault(bucket, np.zeros(1 << 16, np.uint8))
+                slot, n = np.unique(np.frombuffer(slots, "<u2"), return_counts=True)
+                count[slot] = np.minimum(count[slot] + n, 2)
+        bits = [np.packbits(count > 1, bitorder="little").tobytes() for count in hits.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(hits, pa.int32()), pa.array(bits, pa.binary())], ["bucket", "bits"])
+
+    sent = texts.mapInArrow(slots, "bucket int, slots binary").repartition(64, "bucket")
+    filled = np.zeros((buckets, 1 << 13), np.uint8)
+    for bucket, found in sent.mapInArrow(twice, "bucket int, bits binary").collect():
+        filled[bucket] = np.frombuffer(found, np.uint8)
+    bits.destroy()
+    return filled.reshape(-1)
+
+
+def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """How often runs of ``depth`` words and the next one occur, of those that the filter ``wanted`` lets pass.
 
     ``key`` is the whole run, ``context`` the run without its last word, ``shorter``
     the run without its first.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(frequent)
+    bits = texts.sparkSession.sparkContext.broadcast(wanted)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(word_keys)
         for batch in batches:
-            found = []
-            for k in range(0, len(batch), TOGETHER):
-                words = [[END, *words_of(t.as_py())] for t in batch.column(0)[k : k + TOGETHER]]
-                *_, (shorter, _), (run, inside) = runs(list(memory.rows(words)), depth + 1)
-                context = np.roll(shorter, 1)
-                at = np.nonzero(inside & passes(bits.value, context))[0]
-                found.append(np.stack([run[at], context[at], shorter[at]]))
-            found = np.concatenate([np.zeros((3, 0), np.uint64), *found], axis=1)
+            found = [np.zeros((3, 0), np.uint64)]
+            for word, lengths in tokens(batch.column(0)):
+                *_, (shorter, _), (run, inside) = [(word, None), *runs(word, lengths, depth + 1)]
+                at = np.flatnonzero(inside if bits.value is None else inside & passes(bits.value, run))
+                found.append(np.stack([run[at], np.roll(shorter, 1)[at], shorter[at]]))
+            found = np.concatenate(found, axis=1)
             _, first, n = np.unique(found[0], return_index=True, return_counts=True)
             columns = [*map(pa.array, found[:, first].view(np.int64)), pa.array(n.astype(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "context", "shorter", "n"])
 
     found = texts.mapInArrow(count, "key bigint, context bigint, shorter bigint, n bigint")
+    if not depth:
+        return found.groupBy("key").agg(F.sum("n").alias("n"))
     return found.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
 
 
-def grow(texts: DataFrame, words: DataFrame, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST) -> tuple[DataFrame, DataFrame]:
+def grow(
+    texts: DataFrame, words: DataFrame, size: int, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST
+) -> tuple[DataFrame, DataFrame]:
     """The tree over ``texts``: ``key``, ``n`` and ``value`` of runs of two and more words, and ``key`` and ``weight`` of contexts of one.
 
-    ``words`` has ``key``, ``n`` and ``chance``, the natural log-probability, of each word.
+    ``words`` has ``key``, ``n`` and ``chance``, the natural log-probability, of each word;
+    ``size`` is that of the filters of repeated runs.
     A context seen ``least_count`` times is kept if its count times the Kullback-Leibler
     divergence of its next words from what its suffix predicts is at least ``least_gain``.
 
@@ -135,12 +194,13 @@ def grow(texts: DataFrame, words: DataFrame, least_count: int = 20, least_gain:
     (n - 1) / t. What is left, one count for each different word, goes to all other
     words in proportion to the suffix's prediction.
     """
-    before, levels, weights = words, [], []
+    before, done, tree, of_words = words, None, [], None
     for level in range(1, depth + 1):
+        step, own_tables = Scratch(texts.sparkSession), Scratch(texts.sparkSession)
         frequent = before.where(F.col("n") >= least_count).select("key", "n")
-        found = saved(count_runs(texts, level, listed(frequent)), "word_runs")
+        wanted = repeated(texts, level, listed(frequent), size)
         expected = before.select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
-        found = saved(found.join(expected, "shorter").drop("shorter"), "expected_runs")
+        found = step.saved(count_runs(texts, level, wanted).join(expected, "shorter").drop("shorter"), "expected_runs")
         seen = F.col("n") - 1
         contexts = found.groupBy("context").agg(
             F.sum(seen).alias("repeats"),
@@ -152,6 +212,13 @@ def grow(texts: DataFrame, words: DataFrame, least_count: int = 20, least_gain:
         contexts = contexts.withColumn("weight", F.log(left / F.col("total") / F.greatest(1 - F.col("covered"), F.lit(1e-12))))
         gain = F.col("gain") - F.col("repeats") * F.log("total") + left * F.col("weight")
         contexts = saved(contexts.where(gain >= least_gain).select("context", "total", "weight"), "kept_contexts")
+        weights = contexts.select(F.col("context").alias("key"), "weight")
+        if done:
+            both = before.join(weights, "key", "left").select("key", "n", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value"))
+            tree.append(saved(both.where("value <> 0"), "suffix_tree"))
+            done.remove()
+        else:
+            of_words = weights
         own = F.log(seen / F.col("total"))
         before = found.join(contexts, "context", "left").select(
             "key",
@@ -159,14 +226,10 @@ def grow(texts: DataFrame, words: DataFrame, least_count: int = 20, least_gain:
             F.coalesce(own, "expected").alias("chance"),
             F.coalesce(own - F.col("weight") - F.col("expected"), F.lit(0.0)).alias("value"),
         )
-        before = saved(before, "runs_with_chances")
-        levels.append(before.select("key", "n", "value"))
-        weights.append(contexts.select(F.col("context").alias("key"), "weight"))
-    tree = levels[-1]
-    for level, weight in zip(levels, weights[1:]):
-        both = level.join(weight, "key", "left")
-        tree = tree.union(both.select("key", "n", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value")))
-    return saved(tree.where("value <> 0"), "suffix_tree"), weights[0]
+        before, done = own_tables.saved(before, "runs_with_chances"), own_tables
+        step.remove()
+    tree.append(before.where("value <> 0").select("key", "n", "value"))
+    return reduce(DataFrame.union, tree), of_words
 
 
 def score_texts(
@@ -184,6 +247,8 @@ def score_texts(
     a kept context, a token seen c times has the probability c / (N + S), with N
     (``train_tokens``) tokens in the rows where ``training`` holds and S words seen
     once there. All words never seen are one symbol, which has S / (N + S).
+    ``word_score`` is the score without any context, so ``score - word_score`` is
+    what the tree adds.
     ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
     the same symbols, with V different tokens.
     ``n_tokens`` and ``n_known`` count the text's tokens, all and those with
@@ -196,90 +261,72 @@ def score_texts(
     """
     spark = docs.sparkSession
     texts = docs.where(training).select(text_col)
-    counts = saved(count_words(texts, text_col).withColumn("key", F.xxhash64("word")), "word_counts")
+    counts = saved(count_runs(texts, 0), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
-    tokens, different, once = sizes.first()
-    room, once = tokens + 0.5 * (different + 1), max(once, 1)
-    unknown = math.log10(once / (tokens + once)), math.log10(0.5 / room)
-    tree, weights = grow(texts, counts.select("key", "n", F.log(F.col("n") / (tokens + once)).alias("chance")), least_count)
+    total, different, once = sizes.first()
+    room, once = total + 0.5 * (different + 1), max(once, 1)
+    unknown = np.array([math.log10(once / (total + once))] * 2 + [math.log10(0.5 / room)])
+    chance = F.log(F.col("n") / (total + once))
+    tree, weights = grow(texts, counts.select("key", "n", chance.alias("chance")), filter_size(total), least_count)
+    # What a known word and a run of words add to the scores of an unknown word.
+    alone = chance / math.log(10) - float(unknown[0])
     known = counts.join(weights, "key", "left").select(
-        "word",
+        "key",
         "n",
-        (F.log10(F.col("n") / (tokens + once)) + F.coalesce("weight", F.lit(0.0)) / math.log(10)).alias("word_score"),
-        F.log10((F.col("n") + 0.5) / room).alias("word_base"),
+        (alone + F.coalesce("weight", F.lit(0.0)) / math.log(10)).alias("score"),
+        alone.alias("word_score"),
+        (F.log10((F.col("n") + 0.5) / room) - float(unknown[2])).alias("base_score"),
+        F.lit(1.0).alias("known"),
     )
-    known = saved(known, "word_chances")
-    tree = tree.select("key", "n", (F.col("value") / math.log(10)).alias("value"))
-    often = F.col("n") > common_share * tokens
-    common = spark.sparkContext.broadcast({bytes(r["word"]): (r["word_score"], r["word_base"], 1) for r in known.where(often).toLocalIterator()})
-    hot = tree.where(often).select("key", "value").toArrow()
-    hot_key, hot_value = hot["key"].to_numpy().view(np.uint64), hot["value"].to_numpy()
-    order = np.argsort(hot_key)
-    hot = spark.sparkContext.broadcast((np.append(hot_key[order], np.uint64(0)), np.append(hot_value[order], 0.0)))
-    joined = tree.where(~often)
-    rest = spark.sparkContext.broadcast(listed(joined))
+    nothing = [F.lit(0.0).alias(c) for c in SUMS[1:]]
+    values = saved(known.union(tree.select("key", "n", (F.col("value") / math.log(10)).alias("score"), *nothing)), "run_values")
+    often = F.col("n") > common_share * total
+    hot = values.where(often).select("key", *SUMS).toArrow().sort_by("key")
+    rest = values.where(~often).drop("n")
+    hot_keys, hot_values = hot["key"].to_numpy(), np.stack([hot[c].to_numpy() for c in SUMS])
+    sent = spark.sparkContext.broadcast((hot_keys, hot_values, listed(values)))
     kind = docs.schema[id_col].dataType.simpleString()
-    row_type = np.dtype([("key", np.uint64), ("value", float, 3)])
-
-    def look_up(words: list[bytes]) -> np.ndarray:
-        rows = np.zeros(len(words), row_type)
-        rows["key"] = word_keys(words)
-        rows["value"] = np.array([common.value.get(w, (0, 0, 0)) for w in words], float).reshape(-1, 3)
-        return rows
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, (hot_key, hot_value) = WordMemory(look_up), hot.value
+        hot_keys, hot_values, filled = sent.value
         row = TaskContext.get().partitionId() << 33
-        for batch in (b.slice(k, TOGETHER) for b in batches for k in range(0, len(b), TOGETHER)):
-            texts = [[END, *words_of(t.as_py())] for t in batch.column(1)]
-            sums, rare, keys = np.zeros((len(texts), 3)), [], []
-            for n, (words, rows) in enumerate(zip(texts, memory.rows(texts))):
-                value = rows["value"][1:]
-                sums[n] = value.sum(0)
-                rare.append(Counter([words[i + 1] for i in np.nonzero(value[:, 2] == 0)[0].tolist()]))
-                keys.append(rows["key"])
-            owner = np.repeat(np.arange(len(texts)), [len(k) for k in keys])
-            asked = []
-            for length, (run, inside) in enumerate(runs(keys, DEEPEST + 1), 1):
-                if length > 1:
-                    at = np.searchsorted(hot_key[:-1], run)
-                    is_hot = inside & (hot_key[at] == run) & (at < len(hot_key) - 1)
-                    sums[:, 0] += np.bincount(owner[is_hot], hot_value[at[is_hot]], len(texts))
-                    other = np.nonzero(inside & ~is_hot & passes(rest.value, run))[0]
-                    asked.append(np.stack([owner[other].astype(np.uint64), run[other]]))
-            asked = np.concatenate(asked, axis=1)
-            asked = asked[:, np.argsort(asked[0], kind="stable")]
-            ends = np.searchsorted(asked[0], np.arange(len(texts) + 1, dtype=np.uint64))
-            columns = [
-                pa.array(range(row, row + len(texts)), pa.int64()),
-                batch.column(0),
-                pa.array([len(t) - 1 for t in texts], pa.int64()),
-                *map(pa.array, sums.T),
-                pa.array([list(r) for r in rare], pa.list_(pa.binary())),
-                pa.array([list(r.values()) for r in rare], pa.list_(pa.int32())),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(asked[1].view(np.int64))),
-            ]
-            row += len(texts)
-            yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "score", "base", "known", "word", "times", "runs"])
-
-    schema = f"row bigint, id {kind}, n_tokens bigint, score double, base double, known double, word array<binary>, times array<int>, runs array<bigint>"
+        for batch in batches:
+            done = 0
+            for word, lengths in tokens(batch.column(1)):
+                number = len(lengths)
+                owner = np.repeat(np.arange(number), lengths)
+                sums, asked = np.outer(np.append(unknown, 0), lengths - 1), [np.zeros((2, 0), np.int64)]
+                for run, inside in runs(word, lengths, DEEPEST + 1):
+                    at = np.flatnonzero(inside & passes(filled, run))
+                    key, of = run[at].view(np.int64), owner[at]
+                    place = np.searchsorted(hot_keys, key)
+                    is_hot = np.append(hot_keys, 0)[place] == key
+                    is_hot &= place < len(hot_keys)
+                    for k, value in enumerate(hot_values):
+                        sums[k] += np.bincount(of[is_hot], value[place[is_hot]], number)
+                    asked.append(np.stack([of[~is_hot], key[~is_hot]]))
+                of, key = np.concatenate(asked, axis=1)
+                order = np.argsort(of, kind="stable")
+                ends = np.searchsorted(of[order], np.arange(number + 1))
+                columns = [
+                    pa.array(range(row, row + number), pa.int64()),
+                    batch.column(0).slice(done, number),
+                    pa.array(lengths - 1, pa.int64()),
+                    *map(pa.array, sums),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[order])),
+                ]
+                row, done = row + number, done + number
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", *SUMS, "runs"])
+
+    schema = f"row bigint, id {kind}, n_tokens bigint, {', '.join(f'{c} double' for c in SUMS)}, runs array<bigint>"
     scored = saved(docs.select(id_col, text_col).mapInArrow(score, schema), "text_scores")
-    rare = scored.select("row", F.inline(F.arrays_zip("word", "times"))).join(known.where(~often), "word", "left")
-    rare = rare.select(
-        "row",
-        (F.col("times") * F.coalesce("word_score", F.lit(unknown[0]))).alias("rare_score"),
-        (F.col("times") * F.coalesce("word_base", F.lit(unknown[1]))).alias("rare_base"),
-        F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0).alias("rare_known"),
-    )
-    after = scored.select("row", F.explode("runs").alias("key")).join(joined, "key")
-    rare = rare.union(after.select("row", "value", F.lit(0.0), F.lit(0))).groupBy("row")
-    rare = rare.agg(*[F.sum(c).alias(c) for c in ("rare_score", "rare_base", "rare_known")])
-    both = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return scored.select("row", "id", "n_tokens", "score", "base", "known").join(rare, "row", "left").select(
+    rare = scored.select("row", F.explode("runs").alias("key")).join(rest, "key").groupBy("row")
+    rare = rare.agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
+    both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS}
+    return scored.drop("runs").join(rare, "row", "left").select(
         F.col("id").alias(id_col),
         "n_tokens",
-        both("known", "rare_known").cast("bigint").alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        both("base", "rare_base").alias("base_score"),
-        both("score", "rare_score").alias("score"),
+        F.round(both["known"]).cast("bigint").alias("n_known"),
+        F.lit(total).cast("bigint").alias("train_tokens"),
+        *[both[c].alias(c) for c in ("base_score", "word_score", "score")],
     )

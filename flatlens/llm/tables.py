@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.storage import work_path
@@ -22,6 +22,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that one step of a job needs, in a new folder that it removes afterwards."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, work_path(spark, "step")
+
+    def saved(self, df: DataFrame, name: str) -> DataFrame:
+        """Like :func:`saved`, until :meth:`remove`."""
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def remove(self) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def remainder(id_col: str, parts: int) -> Column:
     """A document's fixed share, 0 to ``parts`` - 1: CRC-32 of its id as text, by remainder.
 
