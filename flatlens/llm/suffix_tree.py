@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatlens.llm.tables import Scratch, saved
+from flatlens.llm.tables import Scratch, saved, shuffles_removed
 
 #: Words in the longest context.
 DEEPEST = 3
@@ -232,35 +232,12 @@ def grow(
     return reduce(DataFrame.union, tree), of_words
 
 
-def score_texts(
-    docs: DataFrame,
-    training: Column,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    common_share: float = 1e-6,
-    least_count: int = 20,
-) -> DataFrame:
-    """One row per document with the model's score and that of single words.
-
-    ``score`` is the model's log10-probability of the text: the sum over its tokens,
-    each predicted by the tree (see :func:`grow`) from the tokens before it. Without
-    a kept context, a token seen c times has the probability c / (N + S), with N
-    (``train_tokens``) tokens in the rows where ``training`` holds and S words seen
-    once there. All words never seen are one symbol, which has S / (N + S).
-    ``word_score`` is the score without any context, so ``score - word_score`` is
-    what the tree adds.
-    ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
-    the same symbols, with V different tokens.
-    ``n_tokens`` and ``n_known`` count the text's tokens, all and those with
-    c > 0; the end of a text is a token.
+def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_count: int) -> tuple[DataFrame, DataFrame, int]:
+    """Learns from ``texts`` and scores ``docs`` by all common words and runs.
 
-    Words and runs of words with more than ``common_share`` of all tokens are sent
-    to every task with their values; rarer ones find theirs in a join, which
-    therefore has no hot key. NULL is an empty text; repeated rows are scored each
-    on its own; other columns are ignored.
+    Also returns the values of the rarer ones, which are left in ``runs``, and the number of tokens learned from.
     """
     spark = docs.sparkSession
-    texts = docs.where(training).select(text_col)
     counts = saved(count_runs(texts, 0), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
     total, different, once = sizes.first()
@@ -285,7 +262,7 @@ def score_texts(
     rest = values.where(~often).drop("n")
     hot_keys, hot_values = hot["key"].to_numpy(), np.stack([hot[c].to_numpy() for c in SUMS])
     sent = spark.sparkContext.broadcast((hot_keys, hot_values, listed(values)))
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind = docs.schema[0].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_keys, hot_values, filled = sent.value
@@ -319,7 +296,40 @@ def score_texts(
                 yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", *SUMS, "runs"])
 
     schema = f"row bigint, id {kind}, n_tokens bigint, {', '.join(f'{c} double' for c in SUMS)}, runs array<bigint>"
-    scored = saved(docs.select(id_col, text_col).mapInArrow(score, schema), "text_scores")
+    scored = saved(docs.mapInArrow(score, schema), "text_scores")
+    return scored, rest, total
+
+
+def score_texts(
+    docs: DataFrame,
+    training: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    common_share: float = 1e-6,
+    least_count: int = 20,
+) -> DataFrame:
+    """One row per document with the model's score and that of single words.
+
+    ``score`` is the model's log10-probability of the text: the sum over its tokens,
+    each predicted by the tree (see :func:`grow`) from the tokens before it. Without
+    a kept context, a token seen c times has the probability c / (N + S), with N
+    (``train_tokens``) tokens in the rows where ``training`` holds and S words seen
+    once there. All words never seen are one symbol, which has S / (N + S).
+    ``word_score`` is the score without any context, so ``score - word_score`` is
+    what the tree adds.
+    ``base_score`` gives each token (c + 0.5) / (N + 0.5 (V + 1)) instead, over
+    the same symbols, with V different tokens.
+    ``n_tokens`` and ``n_known`` count the text's tokens, all and those with
+    c > 0; the end of a text is a token.
+
+    Words and runs of words with more than ``common_share`` of all tokens are sent
+    to every task with their values; rarer ones find theirs in a join, which
+    therefore has no hot key. NULL is an empty text; repeated rows are scored each
+    on its own; other columns are ignored.
+    """
+    spark = docs.sparkSession
+    with shuffles_removed(spark):
+        scored, rest, total = _score_common(docs.select(id_col, text_col), docs.where(training).select(text_col), common_share, least_count)
     rare = scored.select("row", F.explode("runs").alias("key")).join(rest, "key").groupBy("row")
     rare = rare.agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS}
