@@ -100,8 +100,9 @@ def filter_size(number: int) -> int:
 
 
 def listed(keys: DataFrame) -> np.ndarray:
-    """A filter that lets the hashes in ``key`` pass."""
+    """A filter for :func:`where_listed` of the hashes in ``key``, each with two slots."""
     size = filter_size(4 * keys.count())
+    keys = keys.select(F.explode(F.array("key", F.shiftrightunsigned("key", 32))).alias("key"))
     bit = F.col("key").bitwiseAND(F.lit(size - 1)) + 1
     maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     filled = np.zeros(size // 8, np.uint8)
@@ -115,6 +116,12 @@ def passes(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
+def where_listed(bits: np.ndarray, run: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Places in ``run``, among those where ``inside`` holds, of listed hashes and a few others."""
+    at = np.flatnonzero(inside & passes(bits, run))
+    return at[passes(bits, run[at] >> np.uint64(32))]
+
+
 def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> np.ndarray:
     """A filter that lets runs of ``depth`` words and the next one pass if they occur twice or more after contexts in ``frequent``.
 
@@ -128,7 +135,7 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
             found = [np.zeros(0, np.uint64)]
             for word, lengths in tokens(batch.column(0)):
                 *_, (context, _), (run, inside) = runs(word, lengths, depth + 1)
-                found.append(run[inside & passes(bits.value, np.roll(context, 1))] & np.uint64(size - 1))
+                found.append(run[where_listed(bits.value, np.roll(context, 1), inside)] & np.uint64(size - 1))
             slot = np.sort(np.concatenate(found))
             slot = slot[np.append([True, True], slot[2:] != slot[:-2])[: len(slot)]]
             ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(16))
@@ -274,7 +281,7 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                 owner = np.repeat(np.arange(number), lengths)
                 sums, asked = np.outer(np.append(unknown, 0), lengths - 1), [np.zeros((2, 0), np.int64)]
                 for run, inside in runs(word, lengths, DEEPEST + 1):
-                    at = np.flatnonzero(inside & passes(filled, run))
+                    at = where_listed(filled, run, inside)
                     key, of = run[at].view(np.int64), owner[at]
                     place = np.searchsorted(hot_keys, key)
                     is_hot = np.append(hot_keys, 0)[place] == key
