@@ -188,12 +188,12 @@ def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -
 
 
 def grow(
-    texts: DataFrame, words: DataFrame, size: int, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST
+    texts: DataFrame, words: DataFrame, size: int, scratch: Scratch, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST
 ) -> tuple[DataFrame, DataFrame]:
     """The tree over ``texts``: ``key``, ``n`` and ``value`` of runs of two and more words, and ``key`` and ``weight`` of contexts of one.
 
     ``words`` has ``key``, ``n`` and ``chance``, the natural log-probability, of each word;
-    ``size`` is that of the filters of repeated runs.
+    ``size`` is that of the filters of repeated runs. The tree's tables are in ``scratch``.
     A context seen ``least_count`` times is kept if its count times the Kullback-Leibler
     divergence of its next words from what its suffix predicts is at least ``least_gain``.
 
@@ -203,7 +203,7 @@ def grow(
     """
     before, done, tree, of_words = words, None, [], None
     for level in range(1, depth + 1):
-        step, own_tables = Scratch(texts.sparkSession), Scratch(texts.sparkSession)
+        step, own_tables = scratch.part(f"step_{level}"), scratch.part(f"level_{level}")
         frequent = before.where(F.col("n") >= least_count).select("key", "n")
         wanted = repeated(texts, level, listed(frequent), size)
         expected = before.select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
@@ -218,11 +218,11 @@ def grow(
         left = F.col("total") - F.col("repeats")
         contexts = contexts.withColumn("weight", F.log(left / F.col("total") / F.greatest(1 - F.col("covered"), F.lit(1e-12))))
         gain = F.col("gain") - F.col("repeats") * F.log("total") + left * F.col("weight")
-        contexts = saved(contexts.where(gain >= least_gain).select("context", "total", "weight"), "kept_contexts")
+        contexts = scratch.saved(contexts.where(gain >= least_gain).select("context", "total", "weight"), f"kept_contexts_{level}")
         weights = contexts.select(F.col("context").alias("key"), "weight")
         if done:
             both = before.join(weights, "key", "left").select("key", "n", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value"))
-            tree.append(saved(both.where("value <> 0"), "suffix_tree"))
+            tree.append(scratch.saved(both.where("value <> 0"), f"suffix_tree_{level}"))
             done.remove()
         else:
             of_words = weights
@@ -245,13 +245,14 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
     Also returns the values of the rarer ones, which are left in ``runs``, and the number of tokens learned from.
     """
     spark = docs.sparkSession
-    counts = saved(count_runs(texts, 0), "word_counts")
+    scratch = Scratch(spark)
+    counts = scratch.saved(count_runs(texts, 0), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
     total, different, once = sizes.first()
     room, once = total + 0.5 * (different + 1), max(once, 1)
     unknown = np.array([math.log10(once / (total + once))] * 2 + [math.log10(0.5 / room)])
     chance = F.log(F.col("n") / (total + once))
-    tree, weights = grow(texts, counts.select("key", "n", chance.alias("chance")), filter_size(total), least_count)
+    tree, weights = grow(texts, counts.select("key", "n", chance.alias("chance")), filter_size(total), scratch, least_count)
     # What a known word and a run of words add to the scores of an unknown word.
     alone = chance / math.log(10) - float(unknown[0])
     known = counts.join(weights, "key", "left").select(
@@ -264,6 +265,7 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
     )
     nothing = [F.lit(0.0).alias(c) for c in SUMS[1:]]
     values = saved(known.union(tree.select("key", "n", (F.col("value") / math.log(10)).alias("score"), *nothing)), "run_values")
+    scratch.remove()
     often = F.col("n") > common_share * total
     hot = values.where(often).select("key", *SUMS).toArrow().sort_by("key")
     rest = values.where(~often).drop("n")

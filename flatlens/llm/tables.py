@@ -43,8 +43,12 @@ def shuffles_removed(spark: SparkSession) -> Iterator[None]:
 class Scratch:
     """Tables that one step of a job needs, in a new folder that it removes afterwards."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark, self.folder = spark, work_path(spark, "step")
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark, self.folder = spark, folder or work_path(spark, "step")
+
+    def part(self, name: str) -> Scratch:
+        """A folder in this one that can be removed earlier."""
+        return Scratch(self.spark, f"{self.folder}/{name}")
 
     def saved(self, df: DataFrame, name: str) -> DataFrame:
         """Like :func:`saved`, until :meth:`remove`."""
