@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlens.operators import (
-    approx, cleaning, insights, marts, models, names, outliers, price_index, price_levels, quality, reports, tracking,
+    approx, cleaning, drift, insights, marts, models, names, outliers, price_index, price_levels, quality, reports, tracking,
 )
 from flatlens.operators.staging import invalid_listings as _invalid
 from flatlens.operators.staging import slice_listings as _slice
@@ -348,6 +348,10 @@ def feed_parse_failures(spark: SparkSession, root: str) -> DataFrame:
     return quality.feed_parse_failures(feed_tables(spark, root))
 
 
+def batch_drift(spark: SparkSession, root: str) -> DataFrame:
+    return drift.batch_drift(history(spark, root))
+
+
 def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows_report(feed_tables(spark, root))
 
