@@ -202,7 +202,7 @@ def detect(text: Column, languages: list[str], pieces: Pieces, chance: np.ndarra
         memory = WordMemory(lambda words: word_scores(words, pieces, chance))
         for texts in batches:
             found = []
-            for rows in memory.rows([t.lower().split() if t else [] for t in texts]):
+            for rows in memory.rows(t.lower().split() if t else [] for t in texts):
                 total = rows.sum(0)
                 if not languages or not total[-1]:
                     found.append((UNDETERMINED, 0.0))

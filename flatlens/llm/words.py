@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 
@@ -18,10 +19,9 @@ class WordMemory:
         self.place: dict = {}
         self.table: np.ndarray | None = None
 
-    def rows(self, texts: list[list], together: int = 500) -> Iterator[np.ndarray]:
-        """For each text, given as its words, the rows of these words."""
-        for k in range(0, len(texts), together):
-            part = texts[k : k + together]
+    def rows(self, texts: Iterable[list], together: int = 500) -> Iterator[np.ndarray]:
+        """For each text, given as its words, the rows of these words. Takes ``together`` texts at a time."""
+        for part in batched(texts, together):
             words = set().union(*part)
             if len(self.place) > self.limit:
                 self.place, self.table = {}, None
