@@ -41,7 +41,9 @@ FILTER_BITS = 1 << 28
 #: What is summed up for each text.
 SUMS = ["score", "word_score", "base_score", "known"]
 #: Texts, and bytes of them, handled together.
-TOGETHER, PIECE = 500, 1 << 22
+TOGETHER, PIECE = 500, 1 << 20
+#: Different runs that a task holds before it passes their counts on, and the rows it passes on together.
+HELD, SENT = 1 << 20, 1 << 17
 
 
 @lru_cache(maxsize=2)
@@ -132,14 +134,15 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
+            found = [np.zeros(0, np.uint32)]
             for word, lengths in tokens(batch.column(0)):
                 *_, (context, _), (run, inside) = runs(word, lengths, depth + 1)
-                found.append(run[where_listed(bits.value, np.roll(context, 1), inside)] & np.uint64(size - 1))
+                slot = run[where_listed(bits.value, np.roll(context, 1), inside)] & np.uint64(size - 1)
+                found.append(slot.astype(np.uint32))
             slot = np.sort(np.concatenate(found))
             slot = slot[np.append([True, True], slot[2:] != slot[:-2])[: len(slot)]]
-            ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(16))
-            data = pa.py_buffer((slot & np.uint64(0xFFFF)).astype("<u2"))
+            ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint32) << np.uint32(16))
+            data = pa.py_buffer((slot & np.uint32(0xFFFF)).astype("<u2"))
             packed = pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer((2 * ends).astype(np.int32)), data])
             yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), packed], ["bucket", "slots"])
 
@@ -161,6 +164,40 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
     return filled.reshape(-1)
 
 
+def summed(counts: list[np.ndarray]) -> np.ndarray:
+    """Counts of runs put together: ``[key, context, shorter, n]`` with each key once, in ascending order."""
+    found = np.concatenate(counts, axis=1)
+    order = np.argsort(found[0])
+    key = found[0, order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return np.vstack([found[:3, order[first]], np.add.reduceat(found[3, order], first)])
+
+
+def run_counts(batches: Iterator[pa.RecordBatch], depth: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """What :func:`count_runs` counts in some texts; a run can come more than once.
+
+    Counts are put together after every few texts, so memory follows the different runs, up to ``HELD``, and not all words.
+    """
+
+    def passed_on(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        counts = summed(held).view(np.int64)
+        for k in range(0, counts.shape[1], SENT):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counts[:, k : k + SENT])], ["key", "context", "shorter", "n"])
+
+    held = [np.zeros((4, 0), np.uint64)]
+    for batch in batches:
+        for word, lengths in tokens(batch.column(0)):
+            *_, (shorter, _), (run, inside) = [(word, None), *runs(word, lengths, depth + 1)]
+            at = np.flatnonzero(inside if wanted is None else inside & passes(wanted, run))
+            held.append(summed([np.stack([run[at], np.roll(shorter, 1)[at], shorter[at], np.ones(len(at), np.uint64)])]))
+            if sum(counts.shape[1] for counts in held) > HELD:
+                held = [summed(held)]
+                if held[0].shape[1] > HELD // 2:
+                    yield from passed_on(held)
+                    held = [np.zeros((4, 0), np.uint64)]
+    yield from passed_on(held)
+
+
 def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -> DataFrame:
     """How often runs of ``depth`` words and the next one occur, of those that the filter ``wanted`` lets pass.
 
@@ -168,19 +205,7 @@ def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -
     the run without its first.
     """
     bits = texts.sparkSession.sparkContext.broadcast(wanted)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros((3, 0), np.uint64)]
-            for word, lengths in tokens(batch.column(0)):
-                *_, (shorter, _), (run, inside) = [(word, None), *runs(word, lengths, depth + 1)]
-                at = np.flatnonzero(inside if bits.value is None else inside & passes(bits.value, run))
-                found.append(np.stack([run[at], np.roll(shorter, 1)[at], shorter[at]]))
-            found = np.concatenate(found, axis=1)
-            _, first, n = np.unique(found[0], return_index=True, return_counts=True)
-            columns = [*map(pa.array, found[:, first].view(np.int64)), pa.array(n.astype(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "context", "shorter", "n"])
-
+    count = lambda batches: run_counts(batches, depth, bits.value)
     found = texts.mapInArrow(count, "key bigint, context bigint, shorter bigint, n bigint")
     if not depth:
         return found.groupBy("key").agg(F.sum("n").alias("n"))

@@ -1,10 +1,33 @@
 """What tasks hold at once, on texts made up for the tests."""
 
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 
+from flatlens.llm import suffix_tree
 from flatlens.llm.words import WordMemory
 
 
+def test_run_counts_are_passed_on_in_pieces(monkeypatch):
+    """A task that holds few runs at once, and sends fewer, still counts every run."""
+    monkeypatch.setattr(suffix_tree, "TOGETHER", 10)
+    monkeypatch.setattr(suffix_tree, "HELD", 60)
+    monkeypatch.setattr(suffix_tree, "SENT", 25)
+    draw = random.Random(3)
+    texts = [draw.choices("abcdefgh", k=draw.randrange(12)) for _ in range(200)]
+    batches = [pa.RecordBatch.from_arrays([pa.array([" ".join(t) for t in texts[k : k + 70]])], ["text"]) for k in range(0, 200, 70)]
+    sent = [*suffix_tree.run_counts(iter(batches), 1, None)]
+    assert len(sent) > 4 and max(b.num_rows for b in sent) <= 25
+    found = Counter()
+    for batch in sent:
+        for key, n in zip(batch["key"].to_pylist(), batch["n"].to_pylist()):
+            found[key] += n
+    pairs = Counter(pair for t in texts for pair in zip(["\n", *t], [*t, "\n"]))
+    assert sorted(found.values()) == sorted(pairs.values())
+
+
 def test_texts_are_split_a_few_at_a_time():
     """No more texts are taken than are looked up together."""
     taken = []
