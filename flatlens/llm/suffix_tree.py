@@ -44,6 +44,8 @@ SUMS = ["score", "word_score", "base_score", "known"]
 TOGETHER, PIECE = 500, 1 << 20
 #: Different runs that a task holds before it passes their counts on, and the rows it passes on together.
 HELD, SENT = 1 << 20, 1 << 17
+#: Parts of the rarer runs that are looked up one after another; a power of two.
+PARTS = 4
 
 
 @lru_cache(maxsize=2)
@@ -357,15 +359,20 @@ def score_texts(
     c > 0; the end of a text is a token.
 
     Words and runs of words with more than ``common_share`` of all tokens are sent
-    to every task with their values; rarer ones find theirs in a join, which
-    therefore has no hot key. NULL is an empty text; repeated rows are scored each
+    to every task with their values; rarer ones find theirs in joins, which
+    therefore have no hot key. Each join takes one of ``PARTS`` parts of the runs, and
+    its shuffle files go before the next one, so they never lie on disk all at once. NULL is an empty text; repeated rows are scored each
     on its own; other columns are ignored.
     """
     spark = docs.sparkSession
     with shuffles_removed(spark):
         scored, rest, total = _score_common(docs.select(id_col, text_col), docs.where(training).select(text_col), common_share, least_count)
-    rare = scored.select("row", F.explode("runs").alias("key")).join(rest, "key").groupBy("row")
-    rare = rare.agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
+        asked, found = scored.select("row", F.explode("runs").alias("key")), []
+        for part in range(PARTS):
+            here = F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part
+            values = asked.where(here).join(rest.where(here), "key").groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
+            found.append(saved(values, f"rare_values_{part}"))
+    rare = reduce(DataFrame.union, found).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS}
     return scored.drop("runs").join(rare, "row", "left").select(
         F.col("id").alias(id_col),

@@ -1,10 +1,11 @@
-"""What tasks hold at once, on texts made up for the tests."""
+"""What tasks hold and shuffle at once, on texts made up for the tests."""
 
 import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from flatlens.llm import suffix_tree
 from flatlens.llm.words import WordMemory
@@ -36,3 +37,12 @@ def test_texts_are_split_a_few_at_a_time():
     next(rows)
     assert len(taken) == 10
     assert len([*rows]) == 99
+
+
+def test_runs_are_looked_up_before_the_result_is_read(spark):
+    """The result is put together from sums per text, so reading it shuffles no runs."""
+    docs = spark.createDataFrame([(i, f"sun moon {i % 3} river") for i in range(30)], "doc_id bigint, text string")
+    scores = suffix_tree.score_texts(docs, F.lit(True))
+    assert scores.count() == 30
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "rare_score" in plan
