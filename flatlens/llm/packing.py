@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatlens.llm.tables import saved
-from flatlens.llm.tokens import TOGETHER, TextEncoder
+from flatlens.llm.tokens import TOGETHER, text_encoder
 
 WIDTH = 4  # bytes of an id
 #: doc_id, number of its ids before the piece, the piece's ids, ids of the document
@@ -109,7 +109,7 @@ def pack(
     schema = f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = TextEncoder(tokenizer.value), OpenSequences(size, open_sequences)
+        encoder, packer = text_encoder(tokenizer.value), OpenSequences(size, open_sequences)
         task, closed = TaskContext.get().partitionId(), 0
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "task"]
 

@@ -21,7 +21,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatlens.llm.tokens import TOGETHER, TextEncoder
+from flatlens.llm.tokens import TOGETHER, text_encoder
 
 BLOCK = 1 << 16
 
@@ -71,7 +71,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer.value), TaskContext.get().partitionId()
+        encoder, part = text_encoder(tokenizer.value), TaskContext.get().partitionId()
         first, held, doc_ids, texts = 0, 0, [], []
 
         def row(types: pa.DataType) -> pa.RecordBatch:

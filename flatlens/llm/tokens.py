@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ END = (2).to_bytes(4, "little")
 #: Texts to encode in one call.
 TOGETHER = 2000
 #: Latin letters, each with one lower-case form, and the punctuation after them.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+PLAIN = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 
 
 def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
@@ -26,52 +27,84 @@ def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+class KnownIds:
+    """Ids of words, computed once by ``compute`` for many new words together.
+
+    Emptied when it holds ``limit`` words, so a process's memory stays bounded.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], pa.Array], limit: int):
+        self.compute, self.limit = compute, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+
+    def of(self, words: pa.Array) -> pa.Array:
+        if len(self.words) > self.limit:
+            self.forget()
+        numbered = words.dictionary_encode()
+        place = pc.index_in(numbered.dictionary, self.words)
+        new = numbered.dictionary.filter(place.is_null())
+        if len(new):
+            place = pc.replace_with_mask(place, place.is_null(), pa.array(range(len(self.words), len(self.words) + len(new)), pa.int32()))
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids = pa.concat_arrays([self.ids, self.compute(new.to_pylist())])
+        return self.ids.take(place.take(numbered.indices))
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, followed by :data:`END`.
 
     For byte-level tokenizers that lower the case, drop white space, part letters
-    from punctuation and mark the ends of words with ``</w>``. Words are numbered
-    by Arrow, and each different one is encoded once per call. Words of plain
-    letters need no normalising and go to the tokenizer's model together, as one
-    text. Their ids are remembered; the memory is emptied when it holds ``limit``
-    words, so it stays bounded.
+    from punctuation and mark the ends of words with ``</w>``. Arrow splits the
+    texts, numbers the words and parts plain letters from the punctuation after
+    them, so only words that are not remembered are handled one by one. Plain
+    letters need no normalising and go to the tokenizer's model together, as one text.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 400_000):
+    def __init__(self, tokenizer_json: str, limit: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.letters = Tokenizer(self.tokenizer.model)
-        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
         )
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.limit = limit
-        self.known: dict[str, bytes] = {"": b""}
+        self.letters, self.others = KnownIds(self._encode_letters, limit), KnownIds(self._encode_others, limit // 4)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; NULL is an empty text."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         numbered = words.flatten().dictionary_encode()
-        ids = pa.array(self._encode_words(numbered.dictionary.to_pylist()), pa.large_binary()).take(numbered.indices)
+        ids = self._encode_words(numbered.dictionary).take(numbered.indices)
         data = memoryview(ids.buffers()[2] or b"")
         ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])
         bounds = ends[np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy())])].tolist()
         return [b"".join((data[a:b], END)) for a, b in zip(bounds, bounds[1:])]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self.known) > self.limit:
-            self.known = {"": b""}
-        known = self.known
-        parts = [(m[1].lower(), m[2]) if (m := PLAIN.fullmatch(w)) else ("", w) for w in words]
-        letters = list({a for a, _ in parts if a not in known})
-        for k in range(0, len(letters), 100):
-            some = letters[k : k + 100]
-            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends, data = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist(), ids.tobytes()
-            known.update((word, data[a:b]) for word, a, b in zip(some, [0, *ends[:-1]], ends, strict=True))
-        others = list({b for _, b in parts if b not in known})
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        known.update((part, np.array(tokens.ids, "<u4").tobytes()) for part, tokens in zip(others, found))
-        return [known[a] + known[b] for a, b in parts]
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = pc.extract_regex(words, PLAIN)
+        letters = pc.fill_null(pc.utf8_lower(pc.struct_field(parts, "letters")), "")
+        others = pc.if_else(parts.is_valid(), pc.struct_field(parts, "marks"), words)
+        return pc.binary_join_element_wise(self.letters.of(letters), self.others.of(others), pa.scalar(b"", pa.large_binary()))
+
+    def _encode_letters(self, words: list[str]) -> pa.Array:
+        texts = [" ".join(words[k : k + 100]) for k in range(0, len(words), 100)]
+        ids = np.concatenate([np.array(t.ids, "<u4") for t in self.model.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.append(0, 4 * np.flatnonzero(self.ends_word[ids]) + 4)
+        if len(ends) != len(words) + 1:
+            raise ValueError("The tokenizer doesn't mark the end of every word")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+    def _encode_others(self, words: list[str]) -> pa.Array:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return pa.array([np.array(t.ids, "<u4").tobytes() for t in found], pa.large_binary())
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of this process. Its tasks share it, with the words that it remembers."""
+    return TextEncoder(tokenizer_json)

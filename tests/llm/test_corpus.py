@@ -9,6 +9,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 from flatlens.llm import decontamination, exact, hosts, language, packing, pii, repeats, simhash, suffix_tree, token_files
 from flatlens.llm.components import connected_components
-from flatlens.llm.tokens import tokenizer_file
+from flatlens.llm.tokens import TextEncoder, text_encoder, tokenizer_file
 
 WORDS = "the of and sun moon river stone 12 bridge Über, été kilo&meter".split()
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -109,6 +110,24 @@ def test_token_files_and_packing_keep_every_id(spark, docs, texts, scratch):
     assert all(n <= 64 and n & (n - 1) == 0 for n in sizes.values())
 
 
+@pytest.mark.parametrize("limit", [800_000, 8])
+def test_words_are_encoded_once(texts, limit):
+    """A process's tasks share one encoder, which asks the tokenizer only for words that it doesn't remember."""
+    with open(TOKENIZER, encoding="utf-8") as f:
+        content = f.read()
+    assert text_encoder(content) is text_encoder(content)
+    encoder, plain = TextEncoder(content, limit), Tokenizer.from_str(content)
+    odd = [*texts, "Straße ÀÉÎ÷× don't a.b, ÿ!? x\u0301 İI 12,5 ... \u00a0a\u2003b \x1c \x85", "sun\u200b moon</w> [x] <s>"]
+    want = [np.array([*plain.encode(t or "", add_special_tokens=False).ids, 2], "<u4").tobytes() for t in odd]
+    assert encoder.encode(pa.array(odd)) == want
+    encoded = []
+    for known in (encoder.letters, encoder.others):
+        known.compute = lambda words, compute=known.compute: encoded.append(words) or compute(words)
+    assert encoder.encode(pa.array(odd[::-1])) == want[::-1]
+    assert bool(encoded) == (limit == 8)
+    assert encoder.encode(pa.array([], pa.string())) == []
+
+
 def test_scores(spark):
     """Held-out texts with unseen words are likelier than under single word counts, which match a plain version."""
     draw = random.Random(5)
