@@ -21,6 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = list(b" \t\n\v\f\r")
 #: One number per byte, the same for both cases of an ASCII letter and 0 for white space.
 BYTE_KEYS = np.array([0 if b in SPACE else xxhash.xxh64_intdigest(bytes([b]).lower(), 42) for b in range(256)], np.uint64)
+IS_LETTER = BYTE_KEYS != 0
 #: The token that ends a text, and stands before its first word.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n", 42))
 #: Size of the largest filter of runs that every task gets: 32 MB.
@@ -46,6 +48,8 @@ TOGETHER, PIECE = 500, 1 << 20
 HELD, SENT = 1 << 20, 1 << 17
 #: Parts of the rarer runs that are looked up one after another; a power of two.
 PARTS = 4
+#: Tokens learned from for each group of runs in such a part, and the fewest groups. A group is looked up in memory.
+GROUPED, FEWEST = 1 << 22, 8
 
 
 @lru_cache(maxsize=2)
@@ -77,7 +81,7 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for k in range(0, len(texts), TOGETHER):
         part = [t or b"" for t in texts[k : k + TOGETHER].cast(pa.binary()).to_pylist()]
         data = np.frombuffer(b"\n".join([b"", *part, b""]), np.uint8)
-        letter = BYTE_KEYS[data] != 0
+        letter = IS_LETTER[data]
         start = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
         text_ends = np.cumsum([len(t) + 1 for t in part])
         words = np.diff(np.searchsorted(start, text_ends), prepend=0)
@@ -103,16 +107,57 @@ def filter_size(number: int) -> int:
     return min(FILTER_BITS, 1 << max(20, (4 * number).bit_length()))
 
 
+def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The columns of 64-bit numbers as the rows of an array, for some ``HELD`` numbers of a table at a time."""
+    held, number = [], 0
+    for batch in batches:
+        held.append(np.stack([c.to_numpy().view(np.uint64) for c in batch.columns]))
+        number += held[-1].size
+        if number >= HELD:
+            yield np.concatenate(held, axis=1)
+            held, number = [], 0
+    if number:
+        yield np.concatenate(held, axis=1)
+
+
+def sent_slots(slot: np.ndarray, size: int) -> pa.RecordBatch:
+    """Ascending slots of a filter of ``size`` bits, by bucket of 65,536 slots: two bytes for each."""
+    buckets = size >> 16
+    ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint32) << np.uint32(16))
+    data = pa.py_buffer((slot & np.uint32(0xFFFF)).astype("<u2"))
+    packed = pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer((2 * ends).astype(np.int32)), data])
+    return pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), packed], ["bucket", "slots"])
+
+
+def filter_of(sent: DataFrame, size: int, least: int) -> np.ndarray:
+    """A filter of the slots that come ``least`` times, once or twice, or more in what :func:`sent_slots` made."""
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hits: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for bucket, slots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                count = hits.setdefault(bucket, np.zeros(1 << 16, np.uint8))
+                slot, n = np.unique(np.frombuffer(slots, "<u2"), return_counts=True)
+                count[slot] = np.minimum(count[slot] + n, 2)
+        bits = [np.packbits(count >= least, bitorder="little").tobytes() for count in hits.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(hits, pa.int32()), pa.array(bits, pa.binary())], ["bucket", "bits"])
+
+    filled = np.zeros((size >> 16, 1 << 13), np.uint8)
+    for bucket, found in sent.repartition(16, "bucket").mapInArrow(often, "bucket int, bits binary").collect():
+        filled[bucket] = np.frombuffer(found, np.uint8)
+    return filled.reshape(-1)
+
+
 def listed(keys: DataFrame) -> np.ndarray:
     """A filter for :func:`where_listed` of the hashes in ``key``, each with two slots."""
     size = filter_size(4 * keys.count())
-    keys = keys.select(F.explode(F.array("key", F.shiftrightunsigned("key", 32))).alias("key"))
-    bit = F.col("key").bitwiseAND(F.lit(size - 1)) + 1
-    maps = keys.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    filled = np.zeros(size // 8, np.uint8)
-    for bucket, bits in maps.toLocalIterator():
-        filled[(bucket - 1) * len(bits) : bucket * len(bits)] = np.frombuffer(bits, np.uint8)
-    return filled
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (key,) in gathered(batches):
+            both = np.concatenate([key, key >> np.uint64(32)]) & np.uint64(size - 1)
+            yield sent_slots(np.unique(both.astype(np.uint32)), size)
+
+    return filter_of(keys.select("key").mapInArrow(slots, "bucket int, slots binary"), size, 1)
 
 
 def passes(bits: np.ndarray, run: np.ndarray) -> np.ndarray:
@@ -132,7 +177,6 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
     Tasks send two bytes for each run, its slot in one of the filter's buckets.
     """
     bits = texts.sparkSession.sparkContext.broadcast(frequent)
-    buckets = size >> 16
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,27 +187,11 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
                 found.append(slot.astype(np.uint32))
             slot = np.sort(np.concatenate(found))
             slot = slot[np.append([True, True], slot[2:] != slot[:-2])[: len(slot)]]
-            ends = np.searchsorted(slot, np.arange(buckets + 1, dtype=np.uint32) << np.uint32(16))
-            data = pa.py_buffer((slot & np.uint32(0xFFFF)).astype("<u2"))
-            packed = pa.Array.from_buffers(pa.binary(), buckets, [None, pa.py_buffer((2 * ends).astype(np.int32)), data])
-            yield pa.RecordBatch.from_arrays([pa.array(range(buckets), pa.int32()), packed], ["bucket", "slots"])
-
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for bucket, slots in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                count = hits.setdefault(bucket, np.zeros(1 << 16, np.uint8))
-                slot, n = np.unique(np.frombuffer(slots, "<u2"), return_counts=True)
-                count[slot] = np.minimum(count[slot] + n, 2)
-        bits = [np.packbits(count > 1, bitorder="little").tobytes() for count in hits.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(hits, pa.int32()), pa.array(bits, pa.binary())], ["bucket", "bits"])
+            yield sent_slots(slot, size)
 
-    sent = texts.mapInArrow(slots, "bucket int, slots binary").repartition(64, "bucket")
-    filled = np.zeros((buckets, 1 << 13), np.uint8)
-    for bucket, found in sent.mapInArrow(twice, "bucket int, bits binary").collect():
-        filled[bucket] = np.frombuffer(found, np.uint8)
+    filled = filter_of(texts.mapInArrow(slots, "bucket int, slots binary"), size, 2)
     bits.destroy()
-    return filled.reshape(-1)
+    return filled
 
 
 def summed(counts: list[np.ndarray]) -> np.ndarray:
@@ -309,13 +337,14 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                 number = len(lengths)
                 owner = np.repeat(np.arange(number), lengths)
                 sums, asked = np.outer(np.append(unknown, 0), lengths - 1), [np.zeros((2, 0), np.int64)]
-                for run, inside in runs(word, lengths, DEEPEST + 1):
+                for length, (run, inside) in enumerate(runs(word, lengths, DEEPEST + 1), 1):
                     at = where_listed(filled, run, inside)
                     key, of = run[at].view(np.int64), owner[at]
                     place = np.searchsorted(hot_keys, key)
                     is_hot = np.append(hot_keys, 0)[place] == key
                     is_hot &= place < len(hot_keys)
-                    for k, value in enumerate(hot_values):
+                    # Only single words add to the other sums.
+                    for k, value in enumerate(hot_values if length == 1 else hot_values[:1]):
                         sums[k] += np.bincount(of[is_hot], value[place[is_hot]], number)
                     asked.append(np.stack([of[~is_hot], key[~is_hot]]))
                 of, key = np.concatenate(asked, axis=1)
@@ -326,16 +355,65 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                     batch.column(0).slice(done, number),
                     pa.array(lengths - 1, pa.int64()),
                     *map(pa.array, sums),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[order])),
+                    pa.Array.from_buffers(pa.binary(), number, [None, *map(pa.py_buffer, ((8 * ends).astype(np.int32), key[order]))]),
                 ]
                 row, done = row + number, done + number
                 yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", *SUMS, "runs"])
 
-    schema = f"row bigint, id {kind}, n_tokens bigint, {', '.join(f'{c} double' for c in SUMS)}, runs array<bigint>"
+    schema = f"row bigint, id {kind}, n_tokens bigint, {', '.join(f'{c} double' for c in SUMS)}, runs binary"
     scored = saved(docs.mapInArrow(score, schema), "text_scores")
     return scored, rest, total
 
 
+def in_groups(found: np.ndarray, part: int, groups: int) -> Iterator[pa.RecordBatch]:
+    """Those columns of ``found`` whose first number, the hash of a run, is in ``part``: one row of bytes for each group of hashes."""
+    found = found[:, found[0] & np.uint64(PARTS - 1) == part]
+    group = (found[0] // np.uint64(PARTS) % np.uint64(groups)).astype(np.uint32)
+    order = np.argsort(group, kind="stable")
+    found, ends = found[:, order], np.searchsorted(group[order], np.arange(groups + 1))
+    filled = np.flatnonzero(np.diff(ends))
+    data = [found[:, ends[g] : ends[g + 1]].tobytes() for g in filled]
+    yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(data, pa.binary())], ["group", "numbers"])
+
+
+def look_up(asked: pa.Table, values: pa.Table) -> pa.Table:
+    """Sums of the ``values`` of one group's runs for each row that asks for them."""
+
+    def numbers(table: pa.Table, height: int) -> np.ndarray:
+        parts = [np.frombuffer(b.as_buffer(), np.uint64).reshape(height, -1) for b in table["numbers"]]
+        return np.concatenate([np.zeros((height, 0), np.uint64), *parts], axis=1)
+
+    known, (key, row) = numbers(values, 1 + len(SUMS)), numbers(asked, 2)
+    known = known[:, np.argsort(known[0])]
+    place = np.searchsorted(known[0], key)
+    hit = np.flatnonzero(np.append(known[0], 0)[place] == key)
+    hit = hit[place[hit] < known.shape[1]]
+    rows, owner = np.unique(row[hit].view(np.int64), return_inverse=True)
+    sums = [np.bincount(owner, v[place[hit]], len(rows)).astype(float) for v in known[1:].view(np.float64)]
+    return pa.table([rows, *sums], ["row", *SUMS])
+
+
+def rare_values(scored: DataFrame, rest: DataFrame, part: int, groups: int) -> DataFrame:
+    """For each ``row`` of ``scored``, the sums of the values in ``rest`` of its ``runs`` that are in ``part``."""
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, runs in (b.slice(k, 4 * TOGETHER).columns for b in batches for k in range(0, b.num_rows, 4 * TOGETHER)):
+            key = np.frombuffer(b"".join(runs.to_pylist()), np.uint64)
+            rows = np.repeat(row.to_numpy(), pc.binary_length(runs).to_numpy() // 8)
+            yield from in_groups(np.stack([key, rows.view(np.uint64)]), part, groups)
+
+    def given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in gathered(batches):
+            yield from in_groups(found, part, groups)
+
+    schema = "group int, numbers binary"
+    runs = scored.select("row", "runs").mapInArrow(asked, schema)
+    known = rest.where(F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part).select("key", *SUMS)
+    values = known.mapInArrow(given, schema)
+    found = runs.groupBy("group").cogroup(values.groupBy("group")).applyInArrow(look_up, f"row bigint, {', '.join(f'{c} double' for c in SUMS)}")
+    return found.groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+
 def score_texts(
     docs: DataFrame,
     training: Column,
@@ -359,19 +437,17 @@ def score_texts(
     c > 0; the end of a text is a token.
 
     Words and runs of words with more than ``common_share`` of all tokens are sent
-    to every task with their values; rarer ones find theirs in joins, which
-    therefore have no hot key. Each join takes one of ``PARTS`` parts of the runs, and
-    its shuffle files go before the next one, so they never lie on disk all at once. NULL is an empty text; repeated rows are scored each
-    on its own; other columns are ignored.
+    to every task with their values; rarer ones are looked up in groups of hashes,
+    which therefore have no hot key and a size that doesn't grow with the corpus.
+    ``PARTS`` parts of the runs are looked up one after another, and the shuffle files
+    of each go before the next one, so they never lie on disk all at once. NULL is an
+    empty text; repeated rows are scored each on its own; other columns are ignored.
     """
     spark = docs.sparkSession
     with shuffles_removed(spark):
         scored, rest, total = _score_common(docs.select(id_col, text_col), docs.where(training).select(text_col), common_share, least_count)
-        asked, found = scored.select("row", F.explode("runs").alias("key")), []
-        for part in range(PARTS):
-            here = F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part
-            values = asked.where(here).join(rest.where(here), "key").groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
-            found.append(saved(values, f"rare_values_{part}"))
+        groups = max(FEWEST, total // GROUPED)
+        found = [saved(rare_values(scored, rest, part, groups), f"rare_values_{part}") for part in range(PARTS)]
     rare = reduce(DataFrame.union, found).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS}
     return scored.drop("runs").join(rare, "row", "left").select(

@@ -46,3 +46,25 @@ def test_runs_are_looked_up_before_the_result_is_read(spark):
     assert scores.count() == 30
     plan = scores._jdf.queryExecution().optimizedPlan().toString()
     assert "Generate" not in plan and "rare_score" in plan
+
+
+def test_runs_are_put_into_filters_and_looked_up_without_a_row_for_each(spark):
+    """Filters and look-ups shuffle packed hashes, in as many groups as asked for, and find every value."""
+    draw = random.Random(4)
+    keys = [draw.randrange(-(1 << 63), 1 << 63) for _ in range(3000)]
+    values = spark.createDataFrame([(k, 1.0, 2.0, 0.5, float(n)) for n, k in enumerate(keys)], ["key", *suffix_tree.SUMS]).repartition(3)
+    hashes = np.array(keys).view(np.uint64)
+    with suffix_tree.shuffles_removed(spark):
+        bits = suffix_tree.listed(values)
+    assert len(suffix_tree.where_listed(bits, hashes, np.ones(len(keys), bool))) == len(keys)
+    assert len(suffix_tree.where_listed(bits, hashes + np.uint64(1), np.ones(len(keys), bool))) < len(keys) / 10
+    asked = [draw.choices(range(len(keys)), k=n % 7) for n in range(200)]
+    rows = [(n, np.array([keys[i] for i in a] + [n], np.int64).tobytes()) for n, a in enumerate(asked)]
+    scored, sums = spark.createDataFrame(rows, "row bigint, runs binary"), Counter()
+    for part in range(suffix_tree.PARTS):
+        found = suffix_tree.rare_values(scored, values, part, 5)
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        for r in found.collect():
+            sums[r["row"]] += r["known"]
+    assert sums == Counter({n: float(sum(a)) for n, a in enumerate(asked) if a})
+    assert suffix_tree.rare_values(scored.where("row = 0"), values, 0, 5).collect() == []
