@@ -15,10 +15,12 @@ from flatlens.llm.tables import saved
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without any letter, whose language cannot be told, and fills in ``lang`` where it is missing."""
-    found = queries.with_language(docs.select(F.struct(*docs.columns).alias("row"), "text"), docs)
+    # Texts are in one column only, as rows wait in memory for their language.
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    found = queries.with_language(docs.select(others.alias("row"), "text"), docs)
     # As the output of a generator, the language is found once for both the filter and the column.
-    found = found.select("row", F.inline(F.array("detected"))).where(F.col("lang_pred") != language.UNDETERMINED)
-    value = lambda name: F.col("row").getField(name)
+    found = found.select("row", "text", F.inline(F.array("detected"))).where(F.col("lang_pred") != language.UNDETERMINED)
+    value = lambda name: F.col("text") if name == "text" else F.col("row").getField(name)
     told = F.coalesce(value("lang"), "lang_pred")
     return found.select(*[(told if name == "lang" else value(name)).alias(name) for name in docs.columns])
 

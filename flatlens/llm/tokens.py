@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 #: Every document ends with this id.
 END = (2).to_bytes(4, "little")
-#: Texts to encode in one call.
-TOGETHER = 2000
+#: Texts to encode in one call: the words of more take up much of a task's memory.
+TOGETHER = 500
+#: Texts or words to hand to the tokenizer in one call. What it returns is many times larger than the ids.
+AT_ONCE = 200
 #: Latin letters, each with one lower-case form, and the punctuation after them.
 PLAIN = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?]*)$"
 
@@ -27,6 +30,13 @@ def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> Iterator[np.ndarray]:
+    """The ids of each text."""
+    for part in batched(texts, AT_ONCE):
+        for found in tokenizer.encode_batch_fast(list(part), add_special_tokens=False):
+            yield np.array(found.ids, "<u4")
+
+
 class KnownIds:
     """Ids of words, computed once by ``compute`` for many new words together.
 
@@ -44,13 +54,17 @@ class KnownIds:
         if len(self.words) > self.limit:
             self.forget()
         numbered = words.dictionary_encode()
-        place = pc.index_in(numbered.dictionary, self.words)
-        new = numbered.dictionary.filter(place.is_null())
-        if len(new):
-            place = pc.replace_with_mask(place, place.is_null(), pa.array(range(len(self.words), len(self.words) + len(new)), pa.int32()))
+        # The hash table is that of the fewer words asked for, not of all remembered ones.
+        known = pc.index_in(self.words, numbered.dictionary)
+        place = np.full(len(numbered.dictionary), -1)
+        place[known.drop_null().to_numpy()] = np.flatnonzero(known.is_valid())
+        is_new = place < 0
+        if is_new.any():
+            new = numbered.dictionary.filter(pa.array(is_new))
+            place[is_new] = np.arange(len(self.words), len(self.words) + len(new))
             self.words = pa.concat_arrays([self.words, new])
             self.ids = pa.concat_arrays([self.ids, self.compute(new.to_pylist())])
-        return self.ids.take(place.take(numbered.indices))
+        return self.ids.take(pa.array(place).take(numbered.indices))
 
 
 class TextEncoder:
@@ -77,6 +91,12 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; NULL is an empty text."""
+        found = self._encode_texts(texts)
+        # Spark keeps a process for later stages, which would have less memory without what Arrow has spare.
+        pa.default_memory_pool().release_unused()
+        return found
+
+    def _encode_texts(self, texts: pa.Array) -> list[bytes]:
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         numbered = words.flatten().dictionary_encode()
         ids = self._encode_words(numbered.dictionary).take(numbered.indices)
@@ -93,15 +113,14 @@ class TextEncoder:
 
     def _encode_letters(self, words: list[str]) -> pa.Array:
         texts = [" ".join(words[k : k + 100]) for k in range(0, len(words), 100)]
-        ids = np.concatenate([np.array(t.ids, "<u4") for t in self.model.encode_batch_fast(texts, add_special_tokens=False)])
+        ids = np.concatenate([*_ids(self.model, texts)])
         ends = np.append(0, 4 * np.flatnonzero(self.ends_word[ids]) + 4)
         if len(ends) != len(words) + 1:
             raise ValueError("The tokenizer doesn't mark the end of every word")
         return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
     def _encode_others(self, words: list[str]) -> pa.Array:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return pa.array([np.array(t.ids, "<u4").tobytes() for t in found], pa.large_binary())
+        return pa.array([ids.tobytes() for ids in _ids(self.tokenizer, words)], pa.large_binary())
 
 
 @lru_cache(maxsize=1)

@@ -1,5 +1,6 @@
 """What tasks hold and shuffle at once, on texts made up for the tests."""
 
+import os
 import random
 from collections import Counter
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flatlens.llm import suffix_tree
+from flatlens.llm import suffix_tree, tokens
 from flatlens.llm.words import WordMemory
 
 
@@ -68,3 +69,26 @@ def test_runs_are_put_into_filters_and_looked_up_without_a_row_for_each(spark):
             sums[r["row"]] += r["known"]
     assert sums == Counter({n: float(sum(a)) for n, a in enumerate(asked) if a})
     assert suffix_tree.rare_values(scored.where("row = 0"), values, 0, 5).collect() == []
+
+
+def test_few_words_are_with_the_tokenizer_at_once():
+    """New words go to the tokenizer in small parts, and get the ids that it gives to the whole text."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokens.TextEncoder(f.read())
+    sizes = []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    whole = encoder.tokenizer
+    encoder.model, encoder.tokenizer = Watched(encoder.model), Watched(whole)
+    draw = random.Random(5)
+    texts = [" ".join(f"{''.join(draw.choices('abcdeé', k=5))} x{draw.randrange(9999)}" for _ in range(300)) for _ in range(4)]
+    want = [np.array([*whole.encode(t, add_special_tokens=False).ids, 2], "<u4").tobytes() for t in texts]
+    assert encoder.encode(pa.array(texts)) == encoder.encode(pa.array(texts)) == want
+    assert sum(sizes) > 1000 and max(sizes) <= 200
