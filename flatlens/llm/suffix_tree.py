@@ -93,13 +93,20 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def runs(word: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For 1 to ``longest`` words: a hash of the run that ends at each token, and whether it is one.
 
-    A run lies in one text and doesn't end before the text's first word.
+    A run lies in one text and doesn't end before the text's first word. Its hash is that of its
+    last word, combined by XOR with that of the run before it, turned by one bit; see :func:`last_word`.
     """
     place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     run = word
     for length in range(1, longest + 1):
         yield run, place >= max(length - 1, 1)
-        run = word + ODD * np.roll(run, 1)
+        run = np.roll(run, 1)
+        run = word ^ (run << np.uint64(1) | run >> np.uint64(63))
+
+
+def last_word(run: str, context: str) -> Column:
+    """The hash of a run's last word, from the hashes of the run and of its words before the last."""
+    return F.col(run).bitwiseXOR(F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)))
 
 
 def filter_size(number: int) -> int:
@@ -239,6 +246,10 @@ def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -
     found = texts.mapInArrow(count, "key bigint, context bigint, shorter bigint, n bigint")
     if not depth:
         return found.groupBy("key").agg(F.sum("n").alias("n"))
+    if depth == 1:
+        # Two words without the first are the last one, which needn't be shuffled.
+        pairs = found.groupBy("key", "context").agg(F.sum("n").alias("n")).where("n > 1")
+        return pairs.select("key", "context", last_word("key", "context").alias("shorter"), "n")
     return found.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
 
 
@@ -322,14 +333,17 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
     values = saved(known.union(tree.select("key", "n", (F.col("value") / math.log(10)).alias("score"), *nothing)), "run_values")
     scratch.remove()
     often = F.col("n") > common_share * total
-    hot = values.where(often).select("key", *SUMS).toArrow().sort_by("key")
     rest = values.where(~often).drop("n")
-    hot_keys, hot_values = hot["key"].to_numpy(), np.stack([hot[c].to_numpy() for c in SUMS])
-    sent = spark.sparkContext.broadcast((hot_keys, hot_values, listed(values)))
+    # Only single words add to all sums.
+    hot = []
+    for is_word, added in ((1, SUMS), (0, SUMS[:1])):
+        found = values.where(often & (F.col("known") == is_word)).select("key", *added).toArrow().sort_by("key")
+        hot.append((found["key"].to_numpy(), np.stack([found[c].to_numpy() for c in added])))
+    sent = spark.sparkContext.broadcast((*hot, listed(values)))
     kind = docs.schema[0].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_keys, hot_values, filled = sent.value
+        hot_words, hot_runs, filled = sent.value
         row = TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
@@ -340,11 +354,11 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                 for length, (run, inside) in enumerate(runs(word, lengths, DEEPEST + 1), 1):
                     at = where_listed(filled, run, inside)
                     key, of = run[at].view(np.int64), owner[at]
+                    hot_keys, hot_values = hot_words if length == 1 else hot_runs
                     place = np.searchsorted(hot_keys, key)
                     is_hot = np.append(hot_keys, 0)[place] == key
                     is_hot &= place < len(hot_keys)
-                    # Only single words add to the other sums.
-                    for k, value in enumerate(hot_values if length == 1 else hot_values[:1]):
+                    for k, value in enumerate(hot_values):
                         sums[k] += np.bincount(of[is_hot], value[place[is_hot]], number)
                     asked.append(np.stack([of[~is_hot], key[~is_hot]]))
                 of, key = np.concatenate(asked, axis=1)
@@ -365,53 +379,76 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
     return scored, rest, total
 
 
-def in_groups(found: np.ndarray, part: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Those columns of ``found`` whose first number, the hash of a run, is in ``part``: one row of bytes for each group of hashes."""
-    found = found[:, found[0] & np.uint64(PARTS - 1) == part]
-    group = (found[0] // np.uint64(PARTS) % np.uint64(groups)).astype(np.uint32)
-    order = np.argsort(group, kind="stable")
+def in_groups(found: np.ndarray, group: np.ndarray, groups: int) -> pa.RecordBatch:
+    """The columns of ``found``, numbers of 64 bits, as one row of bytes for each ``group``."""
+    order = np.argsort(group.astype(np.uint32), kind="stable")
     found, ends = found[:, order], np.searchsorted(group[order], np.arange(groups + 1))
     filled = np.flatnonzero(np.diff(ends))
     data = [found[:, ends[g] : ends[g + 1]].tobytes() for g in filled]
-    yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(data, pa.binary())], ["group", "numbers"])
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(data, pa.binary())], ["group", "numbers"])
+
+
+def from_groups(numbers: pa.Array | pa.ChunkedArray, height: int) -> np.ndarray:
+    """The ``height`` rows of numbers that :func:`in_groups` turned into bytes."""
+    parts = [np.frombuffer(b.as_buffer(), np.uint64).reshape(height, -1) for b in numbers]
+    return np.concatenate([np.zeros((height, 0), np.uint64), *parts], axis=1)
+
+
+def by_hash(found: np.ndarray, part: int, groups: int) -> pa.RecordBatch:
+    """Those columns of ``found`` whose first number, the hash of a run, is in ``part``, in groups of hashes."""
+    found = found[:, found[0] & np.uint64(PARTS - 1) == part]
+    return in_groups(found, found[0] // np.uint64(PARTS) % np.uint64(groups), groups)
 
 
-def look_up(asked: pa.Table, values: pa.Table) -> pa.Table:
-    """Sums of the ``values`` of one group's runs for each row that asks for them."""
+def row_sums(row: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each ``row`` once, and below it the sums of its ``values``."""
+    rows, owner = np.unique(row, return_inverse=True)
+    sums = [np.bincount(owner, v, len(rows)).astype(float).view(np.uint64) for v in values.view(np.float64)]
+    return np.stack([rows, *sums])
 
-    def numbers(table: pa.Table, height: int) -> np.ndarray:
-        parts = [np.frombuffer(b.as_buffer(), np.uint64).reshape(height, -1) for b in table["numbers"]]
-        return np.concatenate([np.zeros((height, 0), np.uint64), *parts], axis=1)
 
-    known, (key, row) = numbers(values, 1 + len(SUMS)), numbers(asked, 2)
+def look_up(asked: pa.Table, values: pa.Table, groups: int) -> pa.Table:
+    """Sums of the ``values`` of one group's runs for each row that asks for them, in groups of rows."""
+    known, (key, row) = from_groups(values["numbers"], 1 + len(SUMS)), from_groups(asked["numbers"], 2)
     known = known[:, np.argsort(known[0])]
     place = np.searchsorted(known[0], key)
     hit = np.flatnonzero(np.append(known[0], 0)[place] == key)
     hit = hit[place[hit] < known.shape[1]]
-    rows, owner = np.unique(row[hit].view(np.int64), return_inverse=True)
-    sums = [np.bincount(owner, v[place[hit]], len(rows)).astype(float) for v in known[1:].view(np.float64)]
-    return pa.table([rows, *sums], ["row", *SUMS])
+    sums = row_sums(row[hit], known[1:, place[hit]])
+    return pa.Table.from_batches([in_groups(sums, sums[0] % np.uint64(groups), groups)])
 
 
 def rare_values(scored: DataFrame, rest: DataFrame, part: int, groups: int) -> DataFrame:
-    """For each ``row`` of ``scored``, the sums of the values in ``rest`` of its ``runs`` that are in ``part``."""
+    """For each ``row`` of ``scored``, the sums of the values in ``rest`` of its ``runs`` that are in ``part``.
+
+    A row has runs in many groups of hashes. What they add to it is shuffled in packed groups of rows,
+    so the number of shuffled rows follows that of the groups alone.
+    """
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, runs in (b.slice(k, 4 * TOGETHER).columns for b in batches for k in range(0, b.num_rows, 4 * TOGETHER)):
             key = np.frombuffer(b"".join(runs.to_pylist()), np.uint64)
             rows = np.repeat(row.to_numpy(), pc.binary_length(runs).to_numpy() // 8)
-            yield from in_groups(np.stack([key, rows.view(np.uint64)]), part, groups)
+            yield by_hash(np.stack([key, rows.view(np.uint64)]), part, groups)
 
     def given(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in gathered(batches):
-            yield from in_groups(found, part, groups)
+            yield by_hash(found, part, groups)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((1 + len(SUMS), 0), np.uint64)
+        for batch in batches:
+            sums = np.concatenate([sums, from_groups(batch.column(1), len(sums))], axis=1)
+            sums = row_sums(sums[0], sums[1:])
+        columns = [pa.array(sums[0].view(np.int64)), *map(pa.array, sums[1:].view(np.float64))]
+        yield pa.RecordBatch.from_arrays(columns, ["row", *SUMS])
 
     schema = "group int, numbers binary"
     runs = scored.select("row", "runs").mapInArrow(asked, schema)
     known = rest.where(F.col("key").bitwiseAND(F.lit(PARTS - 1)) == part).select("key", *SUMS)
     values = known.mapInArrow(given, schema)
-    found = runs.groupBy("group").cogroup(values.groupBy("group")).applyInArrow(look_up, f"row bigint, {', '.join(f'{c} double' for c in SUMS)}")
-    return found.groupBy("row").agg(*[F.sum(c).alias(c) for c in SUMS])
+    found = runs.groupBy("group").cogroup(values.groupBy("group")).applyInArrow(lambda a, v: look_up(a, v, groups), schema)
+    return found.repartition(groups, "group").mapInArrow(added, f"row bigint, {', '.join(f'{c} double' for c in SUMS)}")
 
 
 def score_texts(
@@ -419,7 +456,7 @@ def score_texts(
     training: Column,
     id_col: str = "doc_id",
     text_col: str = "text",
-    common_share: float = 1e-6,
+    common_share: float = 2e-7,
     least_count: int = 20,
 ) -> DataFrame:
     """One row per document with the model's score and that of single words.

@@ -71,6 +71,28 @@ def test_runs_are_put_into_filters_and_looked_up_without_a_row_for_each(spark):
     assert suffix_tree.rare_values(scored.where("row = 0"), values, 0, 5).collect() == []
 
 
+def test_sums_of_many_texts_are_shuffled_in_few_rows():
+    """What a group of runs adds to thousands of texts is packed, so the shuffled rows don't grow with the texts."""
+    groups, height = 3, 1 + len(suffix_tree.SUMS)
+    keys, rows = np.arange(10, dtype=np.uint64), np.arange(5000, dtype=np.uint64)
+    values = np.vstack([keys, np.ones((height - 1, 10)).view(np.uint64)])
+    packed = lambda found: pa.table({"numbers": pa.array([found.tobytes()], pa.binary())})
+    found = suffix_tree.look_up(packed(np.stack([rows % 20, rows // 2])), packed(values), groups)
+    assert found.num_rows == groups
+    sums = suffix_tree.from_groups(found["numbers"], height)
+    got = dict(zip(sums[0].tolist(), sums[1].view(np.float64).tolist()))
+    assert got == Counter(r // 2 for r in range(5000) if r % 20 < 10)
+
+
+def test_last_word_of_two(spark):
+    """The second of two words is told from the hashes of both and of the first."""
+    word = np.random.default_rng(6).integers(0, 1 << 64, 50, np.uint64)
+    _, (pair, inside) = suffix_tree.runs(word, np.array([50]), 2)
+    found = [*zip(*(c[inside].view(np.int64).tolist() for c in (pair, np.roll(word, 1), word)))]
+    told = spark.createDataFrame(found, "pair bigint, first bigint, second bigint").where(suffix_tree.last_word("pair", "first") == F.col("second"))
+    assert told.count() == len(found) == 49
+
+
 def test_few_words_are_with_the_tokenizer_at_once():
     """New words go to the tokenizer in small parts, and get the ids that it gives to the whole text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
