@@ -16,8 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache, reduce
-from itertools import pairwise
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,61 +31,64 @@ from flatlens.llm.tables import Scratch, saved, shuffles_removed
 #: Words in the longest context.
 DEEPEST = 3
 ODD = np.uint64(0x9E3779B97F4A7C15)
-SPACE = list(b" \t\n\v\f\r")
-#: One number per byte, the same for both cases of an ASCII letter and 0 for white space.
-BYTE_KEYS = np.array([0 if b in SPACE else xxhash.xxh64_intdigest(bytes([b]).lower(), 42) for b in range(256)], np.uint64)
-IS_LETTER = BYTE_KEYS != 0
+#: Masks for the first 0 to 8 of eight bytes.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+#: Words of more bytes are hashed one by one.
+LONG = 32
 #: The token that ends a text, and stands before its first word.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n", 42))
 #: Size of the largest filter of runs that every task gets: 32 MB.
 FILTER_BITS = 1 << 28
 #: What is summed up for each text.
 SUMS = ["score", "word_score", "base_score", "known"]
-#: Texts, and bytes of them, handled together.
-TOGETHER, PIECE = 500, 1 << 20
+#: What is counted for each run of words: hashes of the run, of its words before the last, and of these without the first; 0 for no words.
+COUNTS = ["key", "context", "suffix", "n"]
+#: Texts handled together.
+TOGETHER = 500
 #: Different runs that a task holds before it passes their counts on, and the rows it passes on together.
 HELD, SENT = 1 << 20, 1 << 17
+#: Tokens learned from for each group of runs that is counted at once. A context seen an eighth as often is spread over all groups.
+COUNTED = 1 << 21
 #: Parts of the rarer runs that are looked up one after another; a power of two.
 PARTS = 4
 #: Tokens learned from for each group of runs in such a part, and the fewest groups. A group is looked up in memory.
 GROUPED, FEWEST = 1 << 22, 8
 
 
-@lru_cache(maxsize=2)
-def powers(number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 1 to ``number`` of ``ODD`` and of its inverse, modulo 2^64."""
-    inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
-    return np.cumprod(np.full(number, ODD)), np.cumprod(np.full(number, inverse))
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """The numbers with their bits mixed; different numbers stay different."""
+    keys = (keys ^ keys >> np.uint64(32)) * ODD
+    return keys ^ keys >> np.uint64(29)
 
 
-def word_keys(data: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """A hash of each word of ``data``, given where the words start; ASCII capitals count as lower case.
+def word_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word of ``data``, given where words start and end; ASCII capitals count as lower case.
 
-    It is a polynomial over the word's bytes, so all words are hashed by a few array operations.
+    All words are hashed at once, eight bytes at a time; seven more bytes have to follow the last word.
     """
-    keys = np.empty(len(start), np.uint64)
-    cuts = np.unique(np.append(np.searchsorted(start, np.arange(0, len(data), PIECE)), len(start)))
-    ends = np.append(start, len(data))
-    for a, b in pairwise(cuts.tolist()):
-        piece = BYTE_KEYS[data[ends[a] : ends[b]]]
-        up, down = powers(max(PIECE, 1 << len(piece).bit_length()))
-        at = start[a:b] - start[a]
-        keys[a:b] = np.add.reduceat(piece * up[: len(piece)], at) * down[at]
-    keys = (keys ^ keys >> np.uint64(32)) * ODD
-    return keys ^ keys >> np.uint64(29)
+    data = data | ((data - np.uint8(ord("A"))) < 26).view(np.uint8) << np.uint8(5)
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=(1,))
+    length = end - start
+    keys = mixed(length.astype(np.uint64) * ODD ^ eights[start] & FIRST_BYTES[np.minimum(length, 8)])
+    for done in range(8, LONG, 8):
+        at = np.flatnonzero(length > done)
+        keys[at] = mixed(keys[at] ^ eights[start[at] + done] & FIRST_BYTES[np.minimum(length[at] - done, 8)])
+    for k in np.flatnonzero(length > LONG).tolist():
+        keys[k] = xxhash.xxh64_intdigest(data[start[k] : end[k]], 42)
+    return keys
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For some texts at a time, the hashes of their words, with ``END`` before and after each text, and each text's number of them."""
     for k in range(0, len(texts), TOGETHER):
         part = [t or b"" for t in texts[k : k + TOGETHER].cast(pa.binary()).to_pylist()]
-        data = np.frombuffer(b"\n".join([b"", *part, b""]), np.uint8)
-        letter = IS_LETTER[data]
-        start = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
+        data = np.frombuffer(b"\n".join([b"", *part, b"\n" * 7]), np.uint8)
+        letter = (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4)
+        start, end = np.flatnonzero(letter[1:] > letter[:-1]) + 1, np.flatnonzero(letter[1:] < letter[:-1]) + 1
         text_ends = np.cumsum([len(t) + 1 for t in part])
         words = np.diff(np.searchsorted(start, text_ends), prepend=0)
         found = np.full(len(start) + 2 * len(part), END)
-        found[np.arange(len(start)) + 1 + 2 * np.repeat(np.arange(len(part)), words)] = word_keys(data, start)
+        found[np.arange(len(start)) + 1 + 2 * np.repeat(np.arange(len(part)), words)] = word_keys(data, start, end)
         yield found, words + 2
 
 
@@ -105,7 +107,10 @@ def runs(word: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[
 
 
 def last_word(run: str, context: str) -> Column:
-    """The hash of a run's last word, from the hashes of the run and of its words before the last."""
+    """The hash of a run's last word, from the hashes of the run and of its words before the last.
+
+    The other way round, it is the hash of the run from those of its last word and of the words before.
+    """
     return F.col(run).bitwiseXOR(F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63)))
 
 
@@ -201,13 +206,19 @@ def repeated(texts: DataFrame, depth: int, frequent: np.ndarray, size: int) -> n
     return filled
 
 
+def ascending(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts ``key``, the different keys, and where each of them starts in that order."""
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
+    return order, key[first], first
+
+
 def summed(counts: list[np.ndarray]) -> np.ndarray:
-    """Counts of runs put together: ``[key, context, shorter, n]`` with each key once, in ascending order."""
+    """Counts of runs put together: ``[key, context, suffix, n]`` with each key once, in ascending order."""
     found = np.concatenate(counts, axis=1)
-    order = np.argsort(found[0])
-    key = found[0, order]
-    first = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    return np.vstack([found[:3, order[first]], np.add.reduceat(found[3, order], first)])
+    order, key, first = ascending(found[0])
+    return np.vstack([key, found[1:3, order[first]], np.add.reduceat(found[3, order], first)])
 
 
 def run_counts(batches: Iterator[pa.RecordBatch], depth: int, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -219,14 +230,17 @@ def run_counts(batches: Iterator[pa.RecordBatch], depth: int, wanted: np.ndarray
     def passed_on(held: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         counts = summed(held).view(np.int64)
         for k in range(0, counts.shape[1], SENT):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, counts[:, k : k + SENT])], ["key", "context", "shorter", "n"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counts[:, k : k + SENT])], COUNTS)
 
     held = [np.zeros((4, 0), np.uint64)]
     for batch in batches:
         for word, lengths in tokens(batch.column(0)):
-            *_, (shorter, _), (run, inside) = [(word, None), *runs(word, lengths, depth + 1)]
+            none = (np.zeros(len(word), np.uint64), None)
+            *_, (suffix, _), (context, _), (run, inside) = [none, none, *runs(word, lengths, depth + 1)]
             at = np.flatnonzero(inside if wanted is None else inside & passes(wanted, run))
-            held.append(summed([np.stack([run[at], np.roll(shorter, 1)[at], shorter[at], np.ones(len(at), np.uint64)])]))
+            order, key, first = ascending(run[at])
+            before = at[order[first]] - 1
+            held.append(np.stack([key, context[before], suffix[before], np.diff(first, append=len(at)).astype(np.uint64)]))
             if sum(counts.shape[1] for counts in held) > HELD:
                 held = [summed(held)]
                 if held[0].shape[1] > HELD // 2:
@@ -235,31 +249,54 @@ def run_counts(batches: Iterator[pa.RecordBatch], depth: int, wanted: np.ndarray
     yield from passed_on(held)
 
 
-def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """How often runs of ``depth`` words and the next one occur, of those that the filter ``wanted`` lets pass.
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs: ``key`` and ``n``."""
+    found = texts.mapInArrow(lambda batches: run_counts(batches, 0, None), ", ".join(f"{c} bigint" for c in COUNTS))
+    return found.groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def count_runs(texts: DataFrame, depth: int, wanted: np.ndarray, often: np.ndarray, groups: int) -> DataFrame:
+    """How often runs of ``depth`` words and the next one occur, of those that the filter ``wanted`` lets pass and that occur twice or more.
 
     ``key`` is the whole run, ``context`` the run without its last word, ``shorter``
     the run without its first.
+
+    Runs are counted in ``groups``, which keep those with the same context together. So what is shuffled
+    for a run is little more than its own hash, as the numbers of its context are repeated and compress well.
+    Only runs after the contexts in ``often`` are dealt out one by one.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(wanted)
-    count = lambda batches: run_counts(batches, depth, bits.value)
-    found = texts.mapInArrow(count, "key bigint, context bigint, shorter bigint, n bigint")
-    if not depth:
-        return found.groupBy("key").agg(F.sum("n").alias("n"))
-    if depth == 1:
-        # Two words without the first are the last one, which needn't be shuffled.
-        pairs = found.groupBy("key", "context").agg(F.sum("n").alias("n")).where("n > 1")
-        return pairs.select("key", "context", last_word("key", "context").alias("shorter"), "n")
-    return found.groupBy("key", "context", "shorter").agg(F.sum("n").alias("n")).where("n > 1")
+    sent = texts.sparkSession.sparkContext.broadcast((wanted, often))
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, often = sent.value
+        for found in gathered(run_counts(batches, depth, wanted)):
+            found = found[:, np.argsort(found[1])]
+            dealt = np.where(np.isin(found[1], often), found[0], found[1])
+            yield in_groups(found, (dealt >> np.uint64(32)) % np.uint64(groups), groups)
+
+    def counted(runs: pa.Table) -> pa.Table:
+        counts = summed([from_groups(runs["numbers"], len(COUNTS))])
+        counts = counts[:, counts[3] > 1]
+        return pa.table([*map(pa.array, counts[:, np.argsort(counts[1])].view(np.int64))], COUNTS)
+
+    found = texts.mapInArrow(packed, "group int, numbers binary").groupBy("group")
+    found = found.applyInArrow(counted, ", ".join(f"{c} bigint" for c in COUNTS)).withColumn("last", last_word("key", "context"))
+    return found.select("key", "context", last_word("last", "suffix").alias("shorter"), "n")
+
+
+def with_weights(counts: DataFrame, weights: DataFrame, least_count: int) -> DataFrame:
+    """``counts`` with the ``weight`` of each ``key`` as a context, 0 if it isn't kept; only those seen ``least_count`` times can be."""
+    often = counts.where(F.col("n") >= least_count).join(weights, "key", "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+    return often.unionByName(counts.where(F.col("n") < least_count).withColumn("weight", F.lit(0.0)))
 
 
 def grow(
-    texts: DataFrame, words: DataFrame, size: int, scratch: Scratch, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST
+    texts: DataFrame, words: DataFrame, total: int, scratch: Scratch, least_count: int = 20, least_gain: float = 20.0, depth: int = DEEPEST
 ) -> tuple[DataFrame, DataFrame]:
     """The tree over ``texts``: ``key``, ``n`` and ``value`` of runs of two and more words, and ``key`` and ``weight`` of contexts of one.
 
     ``words`` has ``key``, ``n`` and ``chance``, the natural log-probability, of each word;
-    ``size`` is that of the filters of repeated runs. The tree's tables are in ``scratch``.
+    ``total`` is the number of tokens. The tree's tables are in ``scratch``.
     A context seen ``least_count`` times is kept if its count times the Kullback-Leibler
     divergence of its next words from what its suffix predicts is at least ``least_gain``.
 
@@ -268,12 +305,18 @@ def grow(
     words in proportion to the suffix's prediction.
     """
     before, done, tree, of_words = words, None, [], None
+    size, groups = filter_size(total), max(FEWEST, total // COUNTED)
     for level in range(1, depth + 1):
         step, own_tables = scratch.part(f"step_{level}"), scratch.part(f"level_{level}")
         frequent = before.where(F.col("n") >= least_count).select("key", "n")
         wanted = repeated(texts, level, listed(frequent), size)
-        expected = before.select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
-        found = step.saved(count_runs(texts, level, wanted).join(expected, "shorter").drop("shorter"), "expected_runs")
+        often = frequent.where(F.col("n") > COUNTED // 8).select("key").toArrow()["key"].to_numpy().view(np.uint64)
+        # A table of its own, so that the shuffle files of counting go before the join.
+        counted = scratch.part(f"counted_{level}")
+        found = counted.saved(count_runs(texts, level, wanted, often, groups), "repeated_runs")
+        expected = before.where("n > 1").select(F.col("key").alias("shorter"), F.col("chance").alias("expected"))
+        found = step.saved(found.join(expected, "shorter").drop("shorter"), "expected_runs")
+        counted.remove()
         seen = F.col("n") - 1
         contexts = found.groupBy("context").agg(
             F.sum(seen).alias("repeats"),
@@ -287,7 +330,7 @@ def grow(
         contexts = scratch.saved(contexts.where(gain >= least_gain).select("context", "total", "weight"), f"kept_contexts_{level}")
         weights = contexts.select(F.col("context").alias("key"), "weight")
         if done:
-            both = before.join(weights, "key", "left").select("key", "n", (F.col("value") + F.coalesce("weight", F.lit(0.0))).alias("value"))
+            both = with_weights(before, weights, least_count).select("key", "n", (F.col("value") + F.col("weight")).alias("value"))
             tree.append(scratch.saved(both.where("value <> 0"), f"suffix_tree_{level}"))
             done.remove()
         else:
@@ -305,6 +348,17 @@ def grow(
     return reduce(DataFrame.union, tree), of_words
 
 
+def places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each number of ``asked`` is in ``keys``, and whether it is there.
+
+    Both ascend: a search for numbers in any order takes several times as long, as it reads from all over the memory.
+    """
+    place = np.searchsorted(keys, asked)
+    there = place < len(keys)
+    there[there] = keys[place[there]] == asked[there]
+    return place, there
+
+
 def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_count: int) -> tuple[DataFrame, DataFrame, int]:
     """Learns from ``texts`` and scores ``docs`` by all common words and runs.
 
@@ -312,19 +366,19 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
     """
     spark = docs.sparkSession
     scratch = Scratch(spark)
-    counts = scratch.saved(count_runs(texts, 0), "word_counts")
+    counts = scratch.saved(count_words(texts), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
     total, different, once = sizes.first()
     room, once = total + 0.5 * (different + 1), max(once, 1)
     unknown = np.array([math.log10(once / (total + once))] * 2 + [math.log10(0.5 / room)])
     chance = F.log(F.col("n") / (total + once))
-    tree, weights = grow(texts, counts.select("key", "n", chance.alias("chance")), filter_size(total), scratch, least_count)
+    tree, weights = grow(texts, counts.select("key", "n", chance.alias("chance")), total, scratch, least_count)
     # What a known word and a run of words add to the scores of an unknown word.
     alone = chance / math.log(10) - float(unknown[0])
-    known = counts.join(weights, "key", "left").select(
+    known = with_weights(counts, weights, least_count).select(
         "key",
         "n",
-        (alone + F.coalesce("weight", F.lit(0.0)) / math.log(10)).alias("score"),
+        (alone + F.col("weight") / math.log(10)).alias("score"),
         alone.alias("word_score"),
         (F.log10((F.col("n") + 0.5) / room) - float(unknown[2])).alias("base_score"),
         F.lit(1.0).alias("known"),
@@ -353,11 +407,11 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                 sums, asked = np.outer(np.append(unknown, 0), lengths - 1), [np.zeros((2, 0), np.int64)]
                 for length, (run, inside) in enumerate(runs(word, lengths, DEEPEST + 1), 1):
                     at = where_listed(filled, run, inside)
-                    key, of = run[at].view(np.int64), owner[at]
+                    key = run[at].view(np.int64)
+                    order = np.argsort(key)
+                    key, of = key[order], owner[at[order]]
                     hot_keys, hot_values = hot_words if length == 1 else hot_runs
-                    place = np.searchsorted(hot_keys, key)
-                    is_hot = np.append(hot_keys, 0)[place] == key
-                    is_hot &= place < len(hot_keys)
+                    place, is_hot = places(hot_keys, key)
                     for k, value in enumerate(hot_values):
                         sums[k] += np.bincount(of[is_hot], value[place[is_hot]], number)
                     asked.append(np.stack([of[~is_hot], key[~is_hot]]))
@@ -410,11 +464,9 @@ def row_sums(row: np.ndarray, values: np.ndarray) -> np.ndarray:
 def look_up(asked: pa.Table, values: pa.Table, groups: int) -> pa.Table:
     """Sums of the ``values`` of one group's runs for each row that asks for them, in groups of rows."""
     known, (key, row) = from_groups(values["numbers"], 1 + len(SUMS)), from_groups(asked["numbers"], 2)
-    known = known[:, np.argsort(known[0])]
-    place = np.searchsorted(known[0], key)
-    hit = np.flatnonzero(np.append(known[0], 0)[place] == key)
-    hit = hit[place[hit] < known.shape[1]]
-    sums = row_sums(row[hit], known[1:, place[hit]])
+    known, order = known[:, np.argsort(known[0])], np.argsort(key)
+    place, hit = places(known[0], key[order])
+    sums = row_sums(row[order[hit]], known[1:, place[hit]])
     return pa.Table.from_batches([in_groups(sums, sums[0] % np.uint64(groups), groups)])
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from flatlens.llm import suffix_tree, tokens
@@ -84,6 +85,35 @@ def test_sums_of_many_texts_are_shuffled_in_few_rows():
     assert got == Counter(r // 2 for r in range(5000) if r % 20 < 10)
 
 
+@pytest.mark.parametrize("depth", [1, 2, 3])
+def test_repeated_runs_are_counted_without_shuffling_a_row_for_each(spark, depth):
+    """Runs are shuffled in packed groups, also those after a frequent context, and every repeated one is counted."""
+    draw = random.Random(8)
+    texts = [["the", *draw.choices(["sun", "moon", "river", "x" * 40, "the"], k=draw.randrange(9))] for _ in range(300)]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string").repartition(3)
+    every = np.full(1 << 17, 255, np.uint8)
+    word, lengths = next(suffix_tree.tokens(pa.array(["the"])))
+    often = np.sort(word[1:2])
+    found = suffix_tree.count_runs(docs, depth, every, often, 4)
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = Counter(tuple(t[k : k + depth + 1]) for t in (["\n", *t, "\n"] for t in texts) for k in range(len(t) - depth))
+    want = {run: n for run, n in want.items() if n > 1}
+    rows = found.collect()
+    assert sorted(r["n"] for r in rows) == sorted(want.values())
+    assert len({r["key"] for r in rows}) == len(want)
+    assert Counter(Counter(r["context"] for r in rows).values()) == Counter(Counter(run[:-1] for run in want).values())
+    assert Counter(Counter(r["shorter"] for r in rows).values()) == Counter(Counter(run[1:] for run in want).values())
+
+
+def test_words_are_told_apart_whatever_their_length():
+    """Hashes are equal for the same word in either case, and only then, also for words of more than eight and 32 bytes."""
+    words = [b"x" * n for n in range(1, 70)] + [b"a", b"a\0", b"\0a", b"@", b"`", b"[", b"{", "é".encode(), "É".encode()]
+    (word, lengths), (upper, _) = (next(suffix_tree.tokens(pa.array([b" \t".join(w), None]))) for w in (words, [w.upper() for w in words]))
+    assert lengths.tolist() == [len(words) + 2, 2]
+    assert len(set(word.tolist())) == len(words) + 1
+    assert (word == upper).all()
+
+
 def test_last_word_of_two(spark):
     """The second of two words is told from the hashes of both and of the first."""
     word = np.random.default_rng(6).integers(0, 1 << 64, 50, np.uint64)
