@@ -15,7 +15,7 @@ Words and runs are told apart by 64-bit hashes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -51,6 +51,8 @@ HELD, SENT = 1 << 20, 1 << 17
 COUNTED = 1 << 21
 #: Parts of the rarer runs that are looked up one after another; a power of two.
 PARTS = 4
+#: Shares of the texts that are scored one after another.
+SHARES = 2
 #: Tokens learned from for each group of runs in such a part, and the fewest groups. A group is looked up in memory.
 GROUPED, FEWEST = 1 << 22, 8
 
@@ -359,12 +361,12 @@ def places(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return place, there
 
 
-def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_count: int) -> tuple[DataFrame, DataFrame, int]:
-    """Learns from ``texts`` and scores ``docs`` by all common words and runs.
+def _learned(kind: str, texts: DataFrame, common_share: float, least_count: int) -> tuple[Callable[[DataFrame], DataFrame], DataFrame, int]:
+    """Learns from ``texts``. What it returns first scores documents, with ids of the type ``kind``, by all common words and runs.
 
     Also returns the values of the rarer ones, which are left in ``runs``, and the number of tokens learned from.
     """
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     scratch = Scratch(spark)
     counts = scratch.saved(count_words(texts), "word_counts")
     sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once"))
@@ -394,7 +396,6 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
         found = values.where(often & (F.col("known") == is_word)).select("key", *added).toArrow().sort_by("key")
         hot.append((found["key"].to_numpy(), np.stack([found[c].to_numpy() for c in added])))
     sent = spark.sparkContext.broadcast((*hot, listed(values)))
-    kind = docs.schema[0].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot_words, hot_runs, filled = sent.value
@@ -429,8 +430,7 @@ def _score_common(docs: DataFrame, texts: DataFrame, common_share: float, least_
                 yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", *SUMS, "runs"])
 
     schema = f"row bigint, id {kind}, n_tokens bigint, {', '.join(f'{c} double' for c in SUMS)}, runs binary"
-    scored = saved(docs.mapInArrow(score, schema), "text_scores")
-    return scored, rest, total
+    return lambda docs: docs.mapInArrow(score, schema), rest, total
 
 
 def in_groups(found: np.ndarray, group: np.ndarray, groups: int) -> pa.RecordBatch:
@@ -503,6 +503,17 @@ def rare_values(scored: DataFrame, rest: DataFrame, part: int, groups: int) -> D
     return found.repartition(groups, "group").mapInArrow(added, f"row bigint, {', '.join(f'{c} double' for c in SUMS)}")
 
 
+def with_rare_values(scored: DataFrame, rest: DataFrame, groups: int) -> DataFrame:
+    """``scored`` with the sums of the values in ``rest`` of its ``runs``, which are on disk only until they are looked up."""
+    scratch = Scratch(scored.sparkSession)
+    asked = scratch.saved(scored, "runs_of_texts")
+    found = [saved(rare_values(asked, rest, part, groups), f"rare_values_{part}") for part in range(PARTS)]
+    scored = saved(asked.drop("runs"), "text_scores")
+    scratch.remove()
+    rare = reduce(DataFrame.union, found).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
+    return scored.join(rare, "row", "left")
+
+
 def score_texts(
     docs: DataFrame,
     training: Column,
@@ -529,17 +540,18 @@ def score_texts(
     to every task with their values; rarer ones are looked up in groups of hashes,
     which therefore have no hot key and a size that doesn't grow with the corpus.
     ``PARTS`` parts of the runs are looked up one after another, and the shuffle files
-    of each go before the next one, so they never lie on disk all at once. NULL is an
+    of each go before the next one, so they never lie on disk all at once. For the same
+    reason the texts are scored in ``SHARES`` shares, by a hash of the text. NULL is an
     empty text; repeated rows are scored each on its own; other columns are ignored.
     """
-    spark = docs.sparkSession
-    with shuffles_removed(spark):
-        scored, rest, total = _score_common(docs.select(id_col, text_col), docs.where(training).select(text_col), common_share, least_count)
-        groups = max(FEWEST, total // GROUPED)
-        found = [saved(rare_values(scored, rest, part, groups), f"rare_values_{part}") for part in range(PARTS)]
-    rare = reduce(DataFrame.union, found).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in SUMS])
+    with shuffles_removed(docs.sparkSession):
+        texts, docs = docs.where(training).select(text_col), docs.select(id_col, text_col)
+        score, rest, total = _learned(docs.schema[0].dataType.simpleString(), texts, common_share, least_count)
+        share = F.pmod(F.xxhash64(text_col), F.lit(SHARES))
+        shares = [score(docs.where(share == k)) for k in range(SHARES)]
+        scored = [with_rare_values(s, rest, max(FEWEST, total // GROUPED)) for s in shares]
     both = {c: F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in SUMS}
-    return scored.drop("runs").join(rare, "row", "left").select(
+    return reduce(DataFrame.union, scored).select(
         F.col("id").alias(id_col),
         "n_tokens",
         F.round(both["known"]).cast("bigint").alias("n_known"),
